@@ -1,0 +1,13 @@
+"""Quoting of names and text that come from data or settings and end up in SQL."""
+
+from __future__ import annotations
+
+
+def quoted(name: str) -> str:
+    """Quote a column name so that dots, spaces and backticks in it are plain characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(text: str) -> str:
+    """Write ``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
