@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 def routed_table(file_name: Column) -> Column:
     """Return a file's table: its name without the extension, up to the first underscore."""
-    return F.substring_index(F.regexp_replace(file_name, r"\.[^./]*+\z", ""), "_", 1)
+    head = F.substring_index(file_name, "_", 1)
+    without_extension = F.regexp_replace(file_name, r"\.[^./]*+\z", "")
+    # This runs once per line, and the extension only matters if it can start within the head.
+    return F.when(head.contains("."), F.substring_index(without_extension, "_", 1)).otherwise(head)
 
 
 def join_path(*pieces: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadquay.feeds import feed_records
-from loadquay.operators.cogroup import Side, cogroup
+from loadquay.operators.cogroup import Side, cogroup_pages
 from loadquay.operators.joins import merge_feeds
 from loadquay.sinks.tables import replace_table
 from loadquay.sources.lines import LINE_ORDER, read_lines
@@ -60,12 +60,15 @@ def build_master(
 def store_phone_address_groups(
     spark: SparkSession, phone_path: str, address_path: str, output_table: str
 ) -> None:
-    """Replace a table with one row per name and the sorted lists ``phones`` and ``addresses``."""
+    """Replace a table with one group per name and its sorted lists ``phones`` and ``addresses``.
+
+    A group is one row, unless it is so large that it has to continue on further pages.
+    """
     sides = {
         "phones": Side(_read_feed(spark, phone_path, "phone"), F.struct("phone")),
         "addresses": Side(_read_feed(spark, address_path, "address"), F.struct("address")),
     }
-    replace_table(cogroup(sides, "name"), output_table)
+    replace_table(cogroup_pages(sides, "name"), output_table)
 
 
 def _read_feed(spark: SparkSession, path: str, value: str) -> DataFrame:

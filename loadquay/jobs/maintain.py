@@ -38,6 +38,25 @@ def merge_job_files(spark: SparkSession, input_path: str, table: str) -> None:
     replace_table(apply_changes(spark.table(table), changes, "name"), table)
 
 
+def upsert_files(
+    spark: SparkSession,
+    input_path: str,
+    table: str,
+    schema: str | Schema,
+    key: str,
+    buckets: int | None = None,
+) -> None:
+    """Merge CSV files into a current-state table. See :func:`upsert_lines`."""
+    upsert_lines(read_lines(spark, input_path), table, schema, key, buckets)
+
+
+def backfill_files(
+    spark: SparkSession, input_path: str, table: str, schema: str | Schema, time_column: str
+) -> None:
+    """Add CSV files to a table that is partitioned by day. See :func:`backfill_lines`."""
+    backfill_lines(read_lines(spark, input_path), table, schema, time_column)
+
+
 def upsert_lines(
     lines: DataFrame, table: str, schema: str | Schema, key: str, buckets: int | None = None
 ) -> None:

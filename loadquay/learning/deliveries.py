@@ -2,8 +2,8 @@
 
 A file is summed up in measures: its size, its share of malformed lines, and for every column the
 shares of empty and invalid values and the typical length, magnitude and age of its values. A
-table's baseline is the median and the spread of each measure over its files. Both are robust, so
-the unusual files do not hide themselves by being part of what is learned.
+table's baseline is the median and the spread of each measure over its files. Both hold as long as
+most files are ordinary, so unusual ones do not hide themselves by being part of what is learned.
 """
 
 from __future__ import annotations
@@ -33,12 +33,12 @@ _MEASURES = {
     "age": ("asinh((unix_seconds(exported_at) - unix_seconds(time)) / 86400)", 0.3),
 }
 _LEAST_SIZE_SPREAD = 0.25
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_QUARTILE_RANGE = 1.349
+# The narrowest range that holds half of a normal distribution, in standard deviations.
+_NORMAL_HALF_RANGE = 1.349
 
 
 def unusual_deliveries(
-    lines: DataFrame, registry: DataFrame, threshold: float = 4.0, min_files: int = 5
+    lines: DataFrame, registry: DataFrame, threshold: float = 5.0, min_files: int = 5
 ) -> DataFrame:
     """Learn the baselines from the landed files and judge the same files against them."""
     measures = materialize(file_measures(lines, registry))
@@ -48,7 +48,7 @@ def unusual_deliveries(
 def file_measures(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Return one row per file of a registered table and ``measure``, in one scan.
 
-    ``noise`` is the variance that the ``value`` has by chance, which is large for short files.
+    ``value`` is the mean of ``samples`` observations with the given ``variance``.
     """
     split = computed_once(with_registry_entry(lines, registry), "fields", csv_fields(F.col("line")))
     # Place 0 stands for the line as a whole, and the places after it for its fields.
@@ -65,13 +65,14 @@ def file_measures(lines: DataFrame, registry: DataFrame) -> DataFrame:
         .withColumns({name: F.expr(value) for name, (value, _) in _MEASURES.items()})
     )
     averages = [
-        f"""struct('{name}' AS measure, avg({name}) AS value,
-                   try_divide(var_pop({name}), count({name})) + {least**2}D AS noise)"""
+        f"""struct('{name}' AS measure, avg({name}) AS value, count({name}) AS samples,
+                   var_pop({name}) AS variance, {least}D AS least_spread)"""
         for name, (_, least) in _MEASURES.items()
     ]
     size = f"""struct('size' AS measure,
                       IF(column_name IS NULL, log1p(count(malformed_share)), NULL) AS value,
-                      {_LEAST_SIZE_SPREAD**2}D AS noise)"""
+                      bigint(NULL) AS samples, 0D AS variance,
+                      {_LEAST_SIZE_SPREAD}D AS least_spread)"""
     return (
         cells.groupBy("file_name", "table_name", "column_name")
         .agg(F.expr(f"array({', '.join([size, *averages])}) AS measures"))
@@ -81,29 +82,37 @@ def file_measures(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def learn_baselines(measures: DataFrame, min_files: int = 5) -> DataFrame:
-    """Return the ``usual`` value and the ``spread`` of each measure that enough files have."""
+    """Return the ``usual`` value and the ``spread`` of each measure that enough files have.
+
+    The spread comes from the narrowest range that holds more than half of the files.
+    """
+    twentieths = F.percentile_approx("value", [step / 20 for step in range(21)])
+    narrowest_half = "array_min(transform(sequence(0, 9), step -> steps[step + 11] - steps[step]))"
     return (
         measures.groupBy("table_name", "column_name", "measure")
         .agg(
             F.expr("count(*) AS files"),
-            F.expr("percentile_approx(value, array(0.25, 0.5, 0.75)) AS quartiles"),
+            twentieths.alias("steps"),
+            F.expr("percentile_approx(variance, 0.5) AS usual_variance"),
         )
         .where(F.col("files") >= min_files)
         .selectExpr(
-            "* EXCEPT (files, quartiles)",
-            "quartiles[1] AS usual",
-            f"(quartiles[2] - quartiles[0]) / {_NORMAL_QUARTILE_RANGE}D AS spread",
+            "* EXCEPT (files, steps)",
+            "steps[10] AS usual",
+            f"{narrowest_half} / {_NORMAL_HALF_RANGE}D AS spread",
         )
     )
 
 
-def judge_files(measures: DataFrame, baselines: DataFrame, threshold: float = 4.0) -> DataFrame:
+def judge_files(measures: DataFrame, baselines: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Return one row per file, with the measure on which it lies farthest from its baseline.
 
     ``score`` is that distance in standard deviations, and ``unusual`` tells whether it exceeds
     ``threshold``. A file whose table has no baseline has no score and is not unusual.
     """
-    distance = "abs(value - usual) / sqrt(spread * spread + noise)"
+    # The mean of a short file varies by chance, even if its few values happen to be all alike.
+    chance = "coalesce(greatest(variance, usual_variance, 1 / samples) / samples, 0)"
+    distance = f"abs(value - usual) / sqrt(pow(spread, 2) + pow(least_spread, 2) + {chance})"
     worst = f"""max(IF(usual IS NULL, NULL, struct(
         {_four_decimals(distance)} AS score, measure, column_name,
         {_four_decimals("value")} AS observed, {_four_decimals("usual")} AS usual)))"""

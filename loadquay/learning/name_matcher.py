@@ -2,13 +2,19 @@
 
 Names are compared by their skeletons, which ignore case, accents, spacing and punctuation. An
 unmatched name's candidates are the warehouse skeletons that equal its own or are one typing error
-away. Where both sides have a personal email, that email says whether the candidate is right. A
+away. Where both sides have a personal email, sharing it confirms that the candidate is right. A
 logistic regression learns from those cases which kinds of difference to trust, and then judges
 all candidates by their spelling alone.
+
+People have several emails, so a right candidate is confirmed only some of the time. That rate is
+measured on the equal skeletons and divided out, as in Elkan and Noto, "Learning Classifiers from
+Only Positive and Unlabeled Data" (2008).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -19,7 +25,7 @@ from loadquay.functions.text import skeleton
 from loadquay.operators.joins import one_per_key
 from loadquay.operators.near_match import near_neighbours
 from loadquay.operators.skew import balanced_join
-from loadquay.scratch import materialize
+from loadquay.scratch import checkpoint, materialize
 from loadquay.sources.lines import LINE_KEY
 from loadquay.sources.tables import ENTRY_ORDER
 
@@ -42,6 +48,14 @@ _FEATURES = (
 )
 
 
+@dataclass(frozen=True)
+class Matcher:
+    """A trained model: the chance that an email confirms a candidate, and a right candidate."""
+
+    regression: LogisticRegressionModel
+    confirmation_rate: float
+
+
 def match_missed_records(
     email_lines: DataFrame, people: DataFrame, threshold: float = 0.5
 ) -> DataFrame:
@@ -79,7 +93,7 @@ def warehouse_entries(people: DataFrame) -> DataFrame:
 
 
 def labelled_candidates(missed: DataFrame, entries: DataFrame) -> DataFrame:
-    """Return ``(name, suggestion, evidence, label)`` for every candidate of a missed name.
+    """Return ``(name, suggestion, edit, evidence, label)`` for every candidate of a missed name.
 
     ``label`` is 1 if name and candidate share a personal email, 0 if both have emails but share
     none, and null if the emails cannot tell. An email is personal if one warehouse skeleton has it.
@@ -102,27 +116,37 @@ def labelled_candidates(missed: DataFrame, entries: DataFrame) -> DataFrame:
         .selectExpr(
             "name",
             "suggestion",
+            "edit",
             f"array({', '.join(f'double({feature})' for feature in _FEATURES)}) AS evidence",
             "coalesce(shared, IF(has_email AND known_email, 0D, NULL)) AS label",
         )
     )
 
 
-def train_matcher(candidates: DataFrame) -> LogisticRegressionModel | None:
-    """Fit the model to the labelled candidates. Without any, there is no model."""
-    examples = materialize(candidates.dropna(subset="label").groupBy("evidence", "label").count())
-    if examples.isEmpty():
+def train_matcher(candidates: DataFrame) -> Matcher | None:
+    """Fit the model to the labelled candidates. Without a confirmed one, there is no model."""
+    counted = candidates.dropna(subset="label").groupBy("edit", "evidence", "label").count()
+    examples = checkpoint(counted)
+    confirmed, rate = examples.selectExpr(
+        "sum(label)",
+        "sum(IF(edit = 'same', label * count, NULL)) / sum(IF(edit = 'same', count, NULL))",
+    ).first()
+    if not confirmed:
         return None
     regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-3, maxIter=30)
-    return regression.fit(examples.withColumn("features", array_to_vector("evidence")))
+    fitted = regression.fit(examples.withColumn("features", array_to_vector("evidence")))
+    return Matcher(fitted, rate or 1.0)
 
 
-def score_candidates(candidates: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+def score_candidates(candidates: DataFrame, matcher: Matcher | None) -> DataFrame:
     """Add ``match_probability`` to candidates. Without a model it is null."""
-    if model is None:
+    if matcher is None:
         return candidates.selectExpr("*", "double(NULL) AS match_probability")
-    scored = model.transform(candidates.withColumn("features", array_to_vector("evidence")))
-    probability = vector_to_array("probability")[1].cast("decimal(5,4)").cast("double")
+    scored = matcher.regression.transform(
+        candidates.withColumn("features", array_to_vector("evidence"))
+    )
+    chance = F.least(vector_to_array("probability")[1] / matcher.confirmation_rate, F.lit(1.0))
+    probability = chance.cast("decimal(5,4)").cast("double")
     return scored.select(*candidates.columns, probability.alias("match_probability"))
 
 

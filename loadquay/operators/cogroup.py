@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadquay.operators.joins import union_all
+from loadquay.operators.joins import one_per_key, union_all
 from loadquay.operators.ordered import number_rows
+from loadquay.operators.skew import balanced_join
 from loadquay.quoting import quoted
+from loadquay.scratch import materialize
 
 
 class Side(NamedTuple):
@@ -53,7 +55,8 @@ def cogroup_pages(
     ``page_no`` counts a key's rows from 1. Joining a side's lists in page order gives its complete
     list, and no task ever holds more than a page of one key.
     """
-    places = number_rows(_tagged(sides, on, order_by), on, list(reversed(list(sides))), "_place")
+    # Nulls sort first, so ordering by the last side first puts the first side's rows in front.
+    places = number_rows(_tagged(sides, on, order_by), on, list(sides)[::-1], "_place")
     page_no = F.expr(f"(_place - 1) DIV {page_size} + 1 AS page_no")
     return places.groupBy(on, page_no).agg(*map(_sorted_list, sides))
 
@@ -61,19 +64,33 @@ def cogroup_pages(
 def unnest_first(groups: DataFrame, on: str, source: str, join: str) -> DataFrame:
     """Flatten groups into one row per source record, merged with the first join record.
 
-    Both lists hold structs. The join record overwrites the fields that both have; if the join
-    list is empty, the source record stays as it is and the other fields are null.
+    Both lists hold structs. The join record overwrites the fields that both have; if the group has
+    none, the source record stays as it is and the other fields are null. The groups may come in
+    the pages of :func:`cogroup_pages`.
     """
     # The first join record is picked before the explosion, so no list is copied per output row.
-    pairs = groups.select(on, source, F.get(join, 0).alias("_join")).select(
-        on, "_join", F.explode(source).alias("_source")
-    )
+    heads = groups.withColumn("_join", F.get(join, 0))
+    if "page_no" in groups.columns:
+        heads = _with_first_of_all_pages(heads, on)
+    pairs = heads.select(on, "_join", F.explode(source).alias("_source"))
     merged = {name: f"_source.{name}" for name in _record_fields(groups, source, on)}
     for name in _record_fields(groups, join, on):
         merged[name] = f"IF(_join IS NULL, {merged.get(name, 'NULL')}, _join.{name})"
     return pairs.selectExpr(on, *(f"{value} AS {name}" for name, value in merged.items()))
 
 
+def _with_first_of_all_pages(pages: DataFrame, on: str) -> DataFrame:
+    """Hand a group's first ``_join`` record to all its pages. Few groups have more than one."""
+    long_groups = pages.where("page_no = 2").select(F.col(on).alias("_key"))
+    offers = (
+        pages.where("_join IS NOT NULL")
+        .select(on, "page_no", F.col("_join").alias("_first"))
+        .join(long_groups, F.col(on).eqNullSafe(F.col("_key")), "semi")
+    )
+    firsts = materialize(one_per_key(offers, [on], ["page_no"]).drop("page_no"))
+    return balanced_join(pages, firsts, [on]).withColumn("_join", F.coalesce("_first", "_join"))
+
+
 def _tagged(sides: Mapping[str, Side], on: str, order_by: Sequence[str]) -> DataFrame:
     """Stack the sides, each in a struct column of its own that is null in the others' rows."""
 

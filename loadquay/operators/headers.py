@@ -50,7 +50,8 @@ def bind_by_header(lines: DataFrame, registry: DataFrame) -> HeaderBinding:
         "transform(declared, name -> int(array_position(found, name)) - 1) AS sources",
     )
     registered = with_registry_entry(lines, registry, "semi")
-    judged = split_lines(balanced_join(registered, materialize(bindings), ["file_name"])).selectExpr(
+    with_binding = balanced_join(registered, materialize(bindings), ["file_name"])
+    judged = split_lines(with_binding).selectExpr(
         "*",
         """CASE WHEN sources IS NULL THEN 'no_header'
                 WHEN array_max(sources) < 0 THEN 'no_column_bound'

@@ -8,7 +8,7 @@ all of its pairs, and no neighbour is missed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadquay.operators.skew import shuffle_partitions
@@ -16,6 +16,8 @@ from loadquay.operators.skew import shuffle_partitions
 # ``place`` is the position of the deleted character, or 0 for the whole name.
 _SHORTENED = "IF(place = 0, name, overlay(name, '', place, 1))"
 _SWAPPED = "overlay(name, reverse(substr(name, place, 2)), place, 2)"
+_CAN_SWAP = """place BETWEEN 1 AND length(name) - 1
+               AND substr(name, place, 1) != substr(name, place + 1, 1)"""
 # Deleting any character of a run of equal ones gives the same text; only the first one counts.
 _OPENS_RUN = "place <= 1 OR substr(name, place, 1) != substr(name, place - 1, 1)"
 
@@ -35,29 +37,24 @@ def near_neighbours(names: DataFrame, known: DataFrame, swaps: bool = False) ->
     them as ``suggestion``. A name that is known itself also has a group ``same``, and then counts
     among its own ``replaced`` candidates.
     """
-    probes = _places(names).selectExpr(
-        f"{_compact('name')} AS name_key",
-        f"{_compact(_SHORTENED)} AS variant",
-        "place",
-        f"{_OPENS_RUN} AS opens_run",
-        "false AS swapped",
-    )
+    probes = _variants(_places(names), _SHORTENED).withColumn("swapped", F.lit(False))
     if swaps:
-        probes = probes.unionByName(_swap_probes(names))
+        swapped = _variants(_places(names).where(_CAN_SWAP), _SWAPPED)
+        probes = probes.unionByName(swapped.withColumn("swapped", F.lit(True)))
+    # Few variants occur on both sides. Dropping the others first keeps the aggregation small, and
+    # leaves its input partitioned as the join needs it.
     groups = (
-        _places(known)
-        .groupBy(
-            F.expr(f"{_compact(_SHORTENED)} AS variant"),
-            F.expr("place AS known_place"),
-            F.expr(f"{_OPENS_RUN} AS known_opens_run"),
-        )
-        .agg(F.expr("count(*) AS candidates"), F.expr("min(ascii(substr(name, place, 1))) AS least"))
+        _variants(_places(known), _SHORTENED)
+        .join(probes, "variant", "semi")
+        .withColumnsRenamed({"place": "known_place", "opens_run": "known_opens_run"})
+        .groupBy("variant", "known_place", "known_opens_run")
+        .agg(F.expr("count(*) AS candidates"), F.expr("min(code_point) AS least"))
     )
     hits = probes.join(groups, "variant").selectExpr("*", f"{_EDIT} AS edit").dropna(subset="edit")
 
     # A group differs in one character only, so its least name is rebuilt from that code point.
     character = "decode(unhex(concat('0000FEFF', lpad(hex(least), 8, '0'))), 'UTF-32')"
-    return hits.join(names.selectExpr("name", f"{_compact('name')} AS name_key"), "name_key").selectExpr(
+    return hits.join(names.withColumn("name_key", _compact("name")), "name_key").selectExpr(
         "name",
         "edit",
         "greatest(place, known_place) AS place",
@@ -71,24 +68,20 @@ def near_neighbours(names: DataFrame, known: DataFrame, swaps: bool = False) ->
 def _places(names: DataFrame) -> DataFrame:
     # Spark sizes tasks by their input, which here is a small fraction of what they produce.
     spread = names.repartition(shuffle_partitions(names.sparkSession), "name")
-    return spread.selectExpr("name", "explode(sequence(0, length(name))) AS place")
-
-
-def _swap_probes(names: DataFrame) -> DataFrame:
-    return (
-        _places(names)
-        .where("place BETWEEN 1 AND length(name) - 1")
-        .where("substr(name, place, 1) != substr(name, place + 1, 1)")
-        .selectExpr(
-            f"{_compact('name')} AS name_key",
-            f"{_compact(_SWAPPED)} AS variant",
-            "place",
-            "false AS opens_run",
-            "true AS swapped",
-        )
+    keyed = spread.withColumn("name_key", _compact("name"))
+    return keyed.selectExpr("*", "explode(sequence(0, length(name))) AS place")
+
+
+def _variants(places: DataFrame, changed: str) -> DataFrame:
+    return places.withColumn("variant", F.expr(changed)).select(
+        "name_key",
+        _compact("variant").alias("variant"),
+        "place",
+        F.expr(f"{_OPENS_RUN} AS opens_run"),
+        F.expr("ascii(substr(name, place, 1)) AS code_point"),
     )
 
 
-def _compact(text: str) -> str:
+def _compact(column: str) -> Column:
     """Stand in a digest for long text, so that the shuffle stays linear in a name's length."""
-    return f"IF(length({text}) < 64, {text}, sha2({text}, 256))"
+    return F.expr(f"IF(octet_length({column}) < 64, {column}, sha2({column}, 256))")

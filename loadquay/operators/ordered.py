@@ -96,13 +96,14 @@ def value_periods(rows: DataFrame, key: str, value: str, order_by: Sequence[str]
                 "_repeats": wrapped.eqNullSafe(F.lag(wrapped).over(in_order)),
             }
         )
+        next_place = F.coalesce(F.lead("_place").over(in_order), "_end")
         return marked.where("NOT _repeats").select(
             key,
             F.row_number().over(in_order).cast("bigint").alias("version_no"),
             value,
             F.col(time).alias("valid_from"),
             F.lead(time).over(in_order).alias("valid_to"),
-            (F.coalesce(F.lead("_place").over(in_order), "_end") - F.col("_place")).alias("entries"),
+            (next_place - F.col("_place")).alias("entries"),
             *({_BLOCK} & set(part.columns)),
         )
 

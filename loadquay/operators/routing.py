@@ -73,6 +73,6 @@ def requested_loads(manifest: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def aborted_runs(manifest: DataFrame, registry: DataFrame) -> DataFrame:
-    """Return ``(run_id, blocking_table)`` for the runs that list a file of an unregistered table."""
+    """Return ``(run_id, blocking_table)`` for runs that list a file of an unregistered table."""
     unregistered = with_registry_entry(manifest.select("run_id", "file_name"), registry, "anti")
     return unregistered.groupBy("run_id").agg(F.expr("min(table_name) AS blocking_table"))

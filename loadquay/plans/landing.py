@@ -62,6 +62,16 @@ def repair_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.broken_records(*read_landed(spark, data_dir))
 
 
+def salvage_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the rejected lines that merely use tabs for commas or end in extra commas."""
+    return lines.salvaged_lines(*read_landed(spark, data_dir))
+
+
+def find_repeated_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the headers in the middle of files, which would load as rows of defaults."""
+    return lines.repeated_headers(*read_landed(spark, data_dir))
+
+
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per file what becomes of its lines, in counts that add up to all of them."""
     return lines.reconciliation(*read_landed(spark, data_dir))

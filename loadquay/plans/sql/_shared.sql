@@ -82,7 +82,7 @@ raw_texts AS (
 readings_of_text AS (
     SELECT text,
         regexp_replace(text, '^[\t-\r ]+|[\t-\r ]+$', '', 'g') AS bare,
-        CASE WHEN regexp_full_match(bare, '[+-]?[0-9]+') THEN TRY_CAST(bare AS BIGINT) END AS as_int,
+        CASE WHEN regexp_full_match(bare, '[+-]?\d+') THEN TRY_CAST(bare AS BIGINT) END AS as_int,
         CASE WHEN regexp_full_match(bare, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 OR regexp_full_match(bare, '(?i)[+-]?(nan|inf|infinity)')
             THEN coalesce(TRY_CAST(bare AS DOUBLE), (regexp_extract(bare, '^-?') || 'inf')::DOUBLE)
@@ -106,7 +106,8 @@ cells AS (
 stored_cells AS (
     SELECT file_name, line_no, column_name, table_name,
         CASE WHEN kind = 'STRING' THEN text
-            WHEN kind NOT IN ('INTEGER', 'FLOAT', 'TIMESTAMP', 'DATETIME') THEN '' END AS text_value,
+            WHEN kind NOT IN ('INTEGER', 'FLOAT', 'TIMESTAMP', 'DATETIME') THEN ''
+        END AS text_value,
         CASE WHEN kind = 'INTEGER' THEN coalesce(valid_int, 0) END AS int_value,
         CASE WHEN kind = 'FLOAT' THEN coalesce(valid_float, 0) END AS float_value,
         CASE WHEN kind IN ('TIMESTAMP', 'DATETIME')

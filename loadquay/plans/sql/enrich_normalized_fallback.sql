@@ -1,6 +1,7 @@
 WITH forms AS (
     SELECT name,
-        nullif(trim(regexp_replace(lower(nfc_normalize(name)), '[ \t\xA0]+', ' ', 'g'), ' '), '') AS form
+        nullif(trim(regexp_replace(lower(nfc_normalize(name)), '[ \t\xA0]+', ' ', 'g'), ' '), '')
+            AS form
     FROM (SELECT name FROM people UNION SELECT name FROM feed_records WHERE feed = 'email')
 ),
 by_form AS (

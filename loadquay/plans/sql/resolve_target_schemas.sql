@@ -4,7 +4,8 @@ declared AS (
         unnest(kinds) AS declared_type, 'Field ' || unnest(names) AS description
     FROM reached
     UNION ALL
-    SELECT table_name, len(names) + 1, '_RAWTIMESTAMP', 'TIMESTAMP', 'Injected timestamp' FROM reached
+    SELECT table_name, len(names) + 1, '_RAWTIMESTAMP', 'TIMESTAMP', 'Injected timestamp'
+    FROM reached
 )
 SELECT table_name, place::INTEGER AS column_no, column_name, declared_type,
     CASE declared_type WHEN 'INTEGER' THEN 'bigint' WHEN 'FLOAT' THEN 'double'

@@ -14,8 +14,13 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 
 def statements(folder: Path = SQL_FOLDER) -> dict[str, str]:
     """Return a complete statement for every ``<plan>.sql`` in a folder, by the plan's name."""
-    shared = (SQL_FOLDER / "_shared.sql").read_text(encoding="utf-8")
     return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_shared_relations(path.read_text(encoding="utf-8"))
         for path in sorted(folder.glob("[a-z]*.sql"))
     }
+
+
+def with_shared_relations(select: str) -> str:
+    """Put the definitions of the shared relations in front of a SELECT."""
+    shared = (SQL_FOLDER / "_shared.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{select})"

@@ -46,7 +46,8 @@ def export_people_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the warehouse's names and jobs as JSON lines, and read the dump back."""
     folder = scratch_folder(spark, "query_dump")
-    export.dump_query(spark, f"SELECT name, job FROM {table_view(spark, data_dir, 'people')}", folder)
+    people = table_view(spark, data_dir, "people")
+    export.dump_query(spark, f"SELECT name, job FROM {people}", folder)
     return read_json_lines(spark, folder, "name string, job string")
 
 

@@ -24,8 +24,10 @@ _SIDES = {
 
 
 def rows_per_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Count how often each distinct row occurs in two inputs, as ``left_rows`` and ``right_rows``."""
-    tagged = left.selectExpr("*", "true AS _left").unionByName(right.selectExpr("*", "false AS _left"))
+    """Count each distinct row in two inputs, as ``left_rows`` and ``right_rows``."""
+    tagged = union_all(
+        [left.selectExpr("*", "true AS _left"), right.selectExpr("*", "false AS _left")]
+    )
     return tagged.groupBy(*map(quoted, left.columns)).agg(
         F.expr("count_if(_left) AS left_rows"), F.expr("count_if(NOT _left) AS right_rows")
     )

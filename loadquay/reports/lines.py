@@ -5,10 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadquay.functions.delimited import csv_fields, ends_inside_quotes, plain_fields
+from loadquay.functions.delimited import (
+    csv_fields,
+    ends_inside_quotes,
+    header_fields,
+    plain_fields,
+)
+from loadquay.functions.text import ascii_lower
 from loadquay.operators.coercion import conversion_problem
-from loadquay.operators.parsing import computed_once, split_lines
-from loadquay.operators.routing import WELL_FORMED, registered_lines, with_registry_entry
+from loadquay.operators.parsing import computed_once, data_lines, split_lines
+from loadquay.operators.routing import (
+    WELL_FORMED,
+    registered_lines,
+    with_registry_entry,
+    with_table_name,
+)
+from loadquay.operators.skew import balanced_join
+from loadquay.sources.registry import registered_tables
 
 
 def malformed_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -96,6 +109,48 @@ def broken_records(lines: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def salvaged_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Recover the fields of the malformed lines that a harmless slip of the sender explains.
+
+    ``repair`` names the slip: ``trailing_commas`` if all surplus fields are empty, or
+    ``tab_separated`` if the line has the right number of fields once its tabs count as commas.
+    """
+    malformed = registered_lines(lines, registry).where(f"NOT {WELL_FORMED}")
+    by_tabs = computed_once(malformed, "tab_fields", csv_fields(F.translate("line", "\t", ",")))
+    repair = """CASE WHEN array_max(slice(fields, width + 1, size(fields))) = ''
+                         THEN 'trailing_commas'
+                     WHEN size(tab_fields) = width THEN 'tab_separated' END"""
+    return (
+        by_tabs.selectExpr("*", "size(column_names) AS width")
+        .selectExpr("*", f"{repair} AS repair")
+        .where("repair IS NOT NULL")
+        .selectExpr(
+            "file_name",
+            "line_no",
+            "table_name",
+            "repair",
+            "IF(repair = 'tab_separated', tab_fields, slice(fields, 1, width)) AS field_values",
+        )
+    )
+
+
+def repeated_headers(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """List the data lines that only name their table's columns, in any order and ASCII case.
+
+    They are left where files were joined end to end, and are well-formed, so ingest loads them.
+    """
+    declared = registered_tables(registry).select(
+        "table_name", F.sort_array(F.transform("column_names", ascii_lower)).alias("declared")
+    )
+    routed = balanced_join(with_table_name(data_lines(lines)), declared, ["table_name"], "inner")
+    # Few lines contain a column's name, and only those are worth parsing.
+    is_header = F.when(
+        F.expr("contains(upper(line), upper(declared[0]))"),
+        F.sort_array(header_fields(ascii_lower(F.col("line")))) == F.col("declared"),
+    )
+    return routed.where(is_header).select("file_name", "line_no", "table_name", "line")
+
+
 def split_losses(job_lines: DataFrame) -> DataFrame:
     """List the ``name,job`` lines that the plain split and a quote-aware read load differently."""
     # Both readings agree on a line with no quote and exactly one comma.

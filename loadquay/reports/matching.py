@@ -11,6 +11,7 @@ from loadquay.operators.components import connected_components
 from loadquay.operators.joins import one_per_key, union_all
 from loadquay.operators.near_match import near_neighbours
 from loadquay.operators.ordered import as_of_join
+from loadquay.operators.parsing import computed_once
 from loadquay.operators.skew import balanced_join
 from loadquay.scratch import checkpoint, materialize
 from loadquay.sources.lines import LINE_KEY
@@ -27,10 +28,9 @@ def jobs_by_normal_form(email_lines: DataFrame, people: DataFrame) -> DataFrame:
     entries = people.where("name IS NOT NULL").select("name", "job", *ENTRY_ORDER)
     exact = materialize(one_per_key(entries, ["name"], ENTRY_ORDER))
 
-    form = normal_form(F.col("name"))
-    by_form = one_per_key(exact.withColumn("form", form).drop("name"), ["form"], ENTRY_ORDER)
     unmatched = emails.select("name").distinct().join(exact, "name", "anti")
-    fallback = unmatched.withColumn("form", form).join(by_form, "form").where("form != ''")
+    by_form = one_per_key(_with_normal_form(exact).drop("name"), ["form"], ENTRY_ORDER)
+    fallback = _with_normal_form(unmatched).join(by_form, "form")
 
     dictionary = exact.selectExpr("name", "job", "'exact' AS match_kind").unionByName(
         materialize(fallback.selectExpr("name", "job", "'normalized' AS match_kind"))
@@ -83,6 +83,12 @@ def linked_contacts(email_lines: DataFrame, phone_lines: DataFrame) -> DataFrame
         .distinct()
         .join(linked, "name", "left")
         .selectExpr(
-            "name", "coalesce(group_name, name) AS group_name", "coalesce(group_size, 1) AS group_size"
+            "name",
+            "coalesce(group_name, name) AS group_name",
+            "coalesce(group_size, 1) AS group_size",
         )
     )
+
+
+def _with_normal_form(names: DataFrame) -> DataFrame:
+    return computed_once(names, "form", normal_form(F.col("name"))).where("form != ''")

@@ -74,15 +74,16 @@ def draft_entries(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Propose columns for each unregistered table: its earliest header, typed by its values."""
     unregistered = with_registry_entry(lines, registry, "anti")
     earliest = one_per_key(header_lines(unregistered), ["table_name"], LINE_ORDER)
-    headers = materialize(earliest.select("table_name", header_fields(F.col("line")).alias("header")))
-    valid_counts = [F.count(read_value(F.col("text"), name)).alias(name) for name in _PROPOSED_TYPES]
+    header = header_fields(F.col("line")).alias("header")
+    headers = materialize(earliest.select("table_name", header))
+    valid = [F.count(read_value(F.col("text"), name)).alias(name) for name in _PROPOSED_TYPES]
     evidence = (
         split_lines(balanced_join(with_table_name(lines), headers, ["table_name"], "inner"))
         .where("size(fields) = size(header)")
         .selectExpr("table_name", "posexplode(fields) AS (place, text)")
         .where("text != ''")
         .groupBy("table_name", "place")
-        .agg(F.expr("count(*) AS filled"), *valid_counts)
+        .agg(F.expr("count(*) AS filled"), *valid)
     )
     first_fit = " ".join(f"WHEN `{name}` THEN '{name}'" for name in _PROPOSED_TYPES)
     return (

@@ -26,6 +26,7 @@ class Field:
 
 Schema = Sequence[Field]
 
+# The default description of a column, and the column that holds the time of an ingest.
 DESCRIPTION_PREFIX = "Field "
 LOAD_TIME = Field("_RAWTIMESTAMP", "TIMESTAMP", description="Injected timestamp")
 

@@ -35,7 +35,8 @@ _BUCKETS_PROPERTY = "loadquay.buckets"
 def write_batch(rows: DataFrame, table: str, version: str) -> None:
     """Store rows for a table without showing them yet. :func:`publish_batch` shows them."""
     spark = rows.sparkSession
-    create_table(spark, table, StructType([*rows.schema, StructField(BATCH, StringType())]), [BATCH])
+    with_batch = StructType([*rows.schema, StructField(BATCH, StringType())])
+    create_table(spark, table, with_batch, [BATCH])
     bound = bind_by_name(rows, spark.table(table).drop(BATCH).schema)
     bound.write.parquet(version_folder(spark, table, version))
 
@@ -45,16 +46,20 @@ def publish_batch(spark: SparkSession, table: str, batch: str, version: str) ->
     _add_partitions(spark, table, BATCH, {batch: version_folder(spark, table, version)})
 
 
-def append_once(rows: DataFrame, table: str, batch: str) -> None:
-    """Append rows whole or not at all. If the table already has ``batch``, nothing happens."""
+def append_once(rows: DataFrame, table: str, batch: str) -> bool:
+    """Append rows whole or not at all, unless the table already has ``batch``.
+
+    Returns whether the rows were computed and appended.
+    """
     spark = rows.sparkSession
     if spark.catalog.tableExists(table):
         shown = spark.sql(f"SHOW PARTITIONS {table} PARTITION ({BATCH} = {sql_literal(batch)})")
         if shown.first():
-            return
+            return False
     version = new_version()
     write_batch(rows, table, version)
     publish_batch(spark, table, batch, version)
+    return True
 
 
 def append_missing(
@@ -111,8 +116,8 @@ def upsert(
             stored.where(f"{BUCKET} IN ({', '.join(touched)})")
             .selectExpr("*", "false AS _is_change")
             .unionByName(offered.selectExpr("*", "true AS _is_change"))
-            .withColumn("_slice", F.pmod(key_hash, F.lit(slices)))
-            .repartition("_slice")
+            .withColumn("_slice", F.pmod(key_hash, F.lit(slices)).cast("int"))
+            .repartitionById(slices, "_slice")
         )
         merged = one_per_key(candidates, ["_slice", *keys], [*newest_by, "_is_change"], last=True)
         merged.drop("_slice", "_is_change").write.partitionBy(BUCKET).parquet(folder)

@@ -13,17 +13,22 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from loadquay import storage
 from loadquay.errors import SchemaMismatchError
 from loadquay.quoting import quoted, sql_literal
 from loadquay.scratch import unique_name
+from loadquay.session import temporary_defaults
 
 logger = logging.getLogger(__name__)
 
+_VERSIONS = ".versions/"
+
 
 def new_version() -> str:
     """Return a fresh name for a folder of table data. Names sort by the time they were made."""
@@ -36,8 +41,19 @@ def version_folder(spark: SparkSession, table: str, version: str) -> str:
     database = database or spark.catalog.currentDatabase()
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    location = spark.catalog.getDatabase(database).locationUri
-    return f"{location}/{name.strip('`').lower()}.versions/{version}"
+    location = unquote(spark.catalog.getDatabase(database).locationUri)
+    return f"{location}/{name.strip('`').lower()}{_VERSIONS}{version}"
+
+
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """List the version folders that a table no longer reads, for a retention job to expire.
+
+    Ask only after the table's last job has finished, since its new folder is not read yet either.
+    """
+    in_use = [describe_table(spark, table)["location"], *spark.table(table).inputFiles()]
+    current = {path.rpartition(_VERSIONS)[2].partition("/")[0] for path in in_use}
+    root = version_folder(spark, table, "")
+    return [root + name for name in storage.child_names(spark, root) if name not in current]
 
 
 def describe_table(spark: SparkSession, table: str) -> dict[str, Any]:
@@ -57,7 +73,7 @@ def create_table(
     if spark.catalog.tableExists(table):
         return
     location = location or version_folder(spark, table, new_version())
-    clauses = [f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet"]
+    clauses = [f"CREATE TABLE {table} ({', '.join(map(_column_ddl, schema))}) USING parquet"]
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
     if properties:
@@ -109,10 +125,20 @@ def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
     spark = rows.sparkSession
     create_table(spark, table, rows.schema, partition_by)
     bound = bind_by_name(rows, spark.table(table).schema)
-    if partition_by:
-        # Few files per partition, while a partition that is too large for one task is split.
-        bound = bound.hint("rebalance", *map(F.col, partition_by))
-    bound.write.insertInto(table)
+    if not partition_by:
+        bound.write.insertInto(table)
+        return
+    # Rebalancing gives few files per partition, yet splits one that is too large for a task.
+    # Opening files costs more than filling them, so even a small write is spread over the cores.
+    with temporary_defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        bound.hint("rebalance", *map(F.col, partition_by)).write.insertInto(table)
+
+
+def _column_ddl(field: StructField) -> str:
+    # Spark would write the description too, but without escaping the backslashes in it.
+    column = StructType().add(field.name, field.dataType).toNullable().toDDL()
+    description = field.metadata.get("comment")
+    return f"{column} COMMENT {sql_literal(description)}" if description else column
 
 
 def _has_shape(table: str, rows: DataFrame) -> bool:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from loadquay import storage
 from loadquay.functions.text import DEFAULT_ENCODING, decode_text
 from loadquay.scratch import checkpoint
+from loadquay.session import temporary_defaults
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +30,7 @@ LINE_ORDER = ("exported_at", "file_name", "line_no")
 
 # A split is described by a file name and a few numbers, so this many take about 150 MB.
 _MAX_BROADCAST_SPLITS = 1_000_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
@@ -69,7 +72,11 @@ def _numbered_lines(spark: SparkSession, root: str, paths: list[str], encoding:
     counts the lines of each split; the second adds the lines of the file's earlier splits.
     """
     _pin_split_size(spark)
-    scanned = spark.read.text(paths, recursiveFileLookup=True).selectExpr(
+    # By default Spark starts one task per folder to list it.
+    listers = str(2 * spark.sparkContext.defaultParallelism)
+    with temporary_defaults(spark, {_LISTING_TASKS: listers}):
+        text = spark.read.text(paths, recursiveFileLookup=True)
+    scanned = text.selectExpr(
         "value",
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
@@ -78,7 +85,7 @@ def _numbered_lines(spark: SparkSession, root: str, paths: list[str], encoding:
         "monotonically_increasing_id() AS row_id",
     )
     scanned = scanned.withColumn("split_id", F.xxhash64("uri", "split_start", "split_length"))
-    splits = checkpoint(_describe_splits(scanned, storage.absolute_path(spark, root)))
+    splits = checkpoint(_describe_splits(scanned, storage.full_uri(spark, root)))
     if splits.count() <= _MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     return (
@@ -105,9 +112,9 @@ def _pin_split_size(spark: SparkSession) -> None:
         spark.conf.set(setting, spark.sparkContext.defaultParallelism)
 
 
-def _describe_splits(scanned: DataFrame, root: str) -> DataFrame:
+def _describe_splits(scanned: DataFrame, root_uri: str) -> DataFrame:
     """Return one row per split: its file, its range of row ids and its last line's number."""
-    path = F.col("path")
+    root, path = unquote(urlsplit(root_uri).path), F.col("path")
     below_root = F.nullif(F.substr(path, F.lit(len(root) + 2)), F.lit(""))
     name_label = _folder_label(path, "file_name")
     time_label = _folder_label(path, "exported_at").cast("timestamp")
@@ -134,8 +141,7 @@ def _describe_splits(scanned: DataFrame, root: str) -> DataFrame:
 
 def _folder_label(path: Column, label: str) -> Column:
     """Return the value of a ``label=value`` folder in a path, or null if there is none."""
-    pattern = rf"/{label}=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/"
-    return _unescape(F.get(F.regexp_extract_all(path, F.lit(pattern)), 0))
+    return _unescape(F.get(F.regexp_extract_all(path, F.lit(f"/{label}=([^/]*)/")), 0))
 
 
 def _unescape(text: Column) -> Column:

@@ -28,10 +28,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """Return ``path`` from the root of its store, without scheme, host or final slash."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Return ``path`` as an escaped, absolute URI without a final slash."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath().rstrip("/")
+    return file_system.makeQualified(location).toUri().toASCIIString().rstrip("/")
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names of the entries of a folder, in order."""
+    file_system, location = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

@@ -95,7 +95,9 @@ def stream_new_entries(
     fresh = entries.mapInArrow(without_local_copies, entries.schema).dropDuplicates(["entry_id"])
 
     def write(rows: DataFrame, batch: str) -> None:
-        append_once(rows, output_table, batch)
+        if not append_once(rows, output_table, batch):
+            # A batch that was stored before a stop must still be computed, to save its state.
+            rows.write.format("noop").mode("append").save()
 
     return start_stream(fresh, "append", write, options)
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadquay import storage
+from loadquay.session import temporary_defaults
 
 # State has one entry per name or entry id and never expires, so it belongs on disk, not the heap.
 _STATE_SETTINGS = {
@@ -63,18 +63,6 @@ def start_stream(
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_named).trigger(**trigger)
-    with _state_on_disk(rows.sparkSession):
+    # A query copies the session's settings as it starts.
+    with temporary_defaults(rows.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", options.checkpoint).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -10,6 +10,7 @@ import pytest
 from loadquay.operators.skew import HOT_KEY_ROWS
 from loadquay.scratch import scratch_dataset
 from loadquay.session import build_session
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import settings
 
 
@@ -37,14 +38,30 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def dataset(spark):
     return scratch_dataset(spark, "test")
 
 
-@pytest.fixture(params=["small", "large"])
-def any_size(request, spark):
-    """Run a test twice: as it is, and with nothing broadcast and every repeated key hot."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "2"}
-    with settings(spark, large if request.param == "large" else {}):
+@pytest.fixture
+def large(spark):
+    """Take the paths that large data takes: nothing is broadcast, and repeated keys are hot."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "2"}):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    """Run a test twice, on the paths for small and for large data."""
+    if request.param == "large":
+        request.getfixturevalue("large")

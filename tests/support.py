@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections import Counter
 from contextlib import contextmanager
@@ -9,9 +10,11 @@ from datetime import datetime, timedelta, timezone
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadquay.plans.statements import with_shared_relations
 from loadquay.sources.lines import LINE_SCHEMA
 from loadquay.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -23,11 +26,14 @@ def hours(count):
     return START + timedelta(hours=count)
 
 
+def arrow_table(schema, rows):
+    schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def frame(spark, schema, rows):
     """Build a DataFrame of known size from tuples."""
-    schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def file_rows(name, lines, exported=0, arrived=None):
@@ -93,6 +99,32 @@ def assert_rows(result, expected):
     assert Counter(rows_of(result)) == Counter(map(plain, expected))
 
 
+def largest_share(rows):
+    """Return the share of the rows that the fullest partition holds, with none merged."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        partitions = Counter(rows_of(rows.selectExpr("spark_partition_id()")))
+    return max(partitions.values()) / partitions.total()
+
+
+def read_csv_line(line):
+    return next(csv.reader([line]), [])
+
+
+def table_rows(data_dir, table):
+    return pq.read_table(table_path(data_dir, table)).to_pylist()
+
+
+def feed_pairs(data_dir, table):
+    """Return the ``(name, value)`` of a feed's well-formed lines, as Python's csv reads them."""
+    lines = (row["line"] for row in table_rows(data_dir, table) if row["line_no"] != 1)
+    return [tuple(fields) for fields in map(read_csv_line, lines) if len(fields) == 2]
+
+
+def sql_rows(data_dir, select):
+    """Run a SELECT that may use the shared relations of the plans' statements."""
+    return [plain(row) for row in run_sql(data_dir, with_shared_relations(select)).to_pylist()]
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as database:
         for table in TABLE_SCHEMAS:
