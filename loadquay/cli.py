@@ -57,6 +57,7 @@ _JOBS = (
     contacts.merge_contacts,
     contacts.build_master,
     contacts.store_phone_address_groups,
+    maintain.archive_files,
     maintain.snapshot_people,
     maintain.merge_job_files,
     maintain.upsert_files,

@@ -14,16 +14,21 @@ from loadquay.sources.tables import ENTRY_ORDER
 
 
 def merge_contacts(
-    spark: SparkSession, email_path: str, phone_path: str, address_path: str, output_table: str
+    spark: SparkSession,
+    email_path: str,
+    phone_path: str,
+    address_path: str,
+    output_table: str,
+    headerless: bool = False,
 ) -> None:
     """Replace a table with one row per name, holding its first phone and its first address.
 
     The email files contribute only their names.
     """
     feeds = [
-        _read_feed(spark, email_path, "email").select("name"),
-        _read_feed(spark, phone_path, "phone"),
-        _read_feed(spark, address_path, "address"),
+        _read_feed(spark, email_path, "email", headerless).select("name"),
+        _read_feed(spark, phone_path, "phone", headerless),
+        _read_feed(spark, address_path, "address", headerless),
     ]
     replace_table(merge_feeds(feeds, "name", ["phone", "address"], LINE_ORDER), output_table)
 
@@ -71,5 +76,5 @@ def store_phone_address_groups(
     replace_table(cogroup_pages(sides, "name"), output_table)
 
 
-def _read_feed(spark: SparkSession, path: str, value: str) -> DataFrame:
-    return feed_records(read_lines(spark, path), value)
+def _read_feed(spark: SparkSession, path: str, value: str, headerless: bool = False) -> DataFrame:
+    return feed_records(read_lines(spark, path, headerless=headerless), value)

@@ -79,14 +79,19 @@ def load_and_enrich(
 
 
 def append_email_job_groups(
-    spark: SparkSession, input_path: str, jobs_table: str, output_table: str, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    jobs_table: str,
+    output_table: str,
+    strict: bool = False,
+    headerless: bool = False,
 ) -> None:
     """Append one row per name with all its emails from the files and all its warehouse jobs.
 
     A file with a line that has not exactly one comma is refused whole and listed in
     ``<output_table>_refused``; with ``strict`` it fails the job.
     """
-    split = split_lines(read_lines(spark, input_path), Dialect.VERBATIM)
+    split = split_lines(read_lines(spark, input_path, headerless=headerless), Dialect.VERBATIM)
     accepted = without_refused_files(split, width_problem(2), output_table, strict)
     jobs, _ = query_jobs(spark, jobs_table)
     append_table(email_job_groups(name_fields(accepted, ["name", "email"]), jobs), output_table)

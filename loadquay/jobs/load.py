@@ -20,7 +20,7 @@ from loadquay.operators.conform import (
     value_problem,
 )
 from loadquay.operators.joins import lookup
-from loadquay.operators.parsing import Dialect, split_lines, width_problem
+from loadquay.operators.parsing import Dialect, split_lines, split_rejects, width_problem
 from loadquay.schema import Schema, declare
 from loadquay.sinks.tables import append_table, replace_table
 from loadquay.sources.lines import read_lines
@@ -49,10 +49,9 @@ def load_csv(
     """
     binding = by_position(declare(schema))
     problem = F.coalesce(width_problem(len(binding)), value_problem(binding))
-    judged = split_lines(read_lines(spark, input_path)).withColumn("problem", problem)
-    rejected = judged.where("problem IS NOT NULL").select("file_name", "line_no", "problem", "line")
-    replace_table(rejected, f"{output_table}_quarantine")
-    replace_table(judged.where("problem IS NULL").select(*typed_columns(binding)), output_table)
+    accepted, rejects = split_rejects(split_lines(read_lines(spark, input_path)), problem)
+    replace_table(rejects, f"{output_table}_quarantine")
+    replace_table(accepted.select(*typed_columns(binding)), output_table)
 
 
 def load_whole_files(

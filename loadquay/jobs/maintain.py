@@ -7,20 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadquay import storage
 from loadquay.feeds import feed_records
+from loadquay.functions.text import DEFAULT_ENCODING
 from loadquay.functions.times import is_late, utc_day
 from loadquay.operators.coercion import coerced_columns
 from loadquay.operators.conform import by_position, read_value
 from loadquay.operators.joins import apply_changes, one_per_key
-from loadquay.operators.parsing import split_lines, width_problem
+from loadquay.operators.parsing import split_lines, split_rejects, width_problem
+from loadquay.operators.skew import balanced_join
 from loadquay.quoting import quoted
 from loadquay.schema import Schema, declare
+from loadquay.scratch import materialize
 from loadquay.sinks.incremental import append_missing, upsert
 from loadquay.sinks.tables import replace_table
-from loadquay.sources.lines import LINE_KEY, LINE_ORDER, read_lines
+from loadquay.sources.lines import LINE_KEY, LINE_ORDER, LINE_SCHEMA, read_lines, read_text_files
 from loadquay.sources.tables import ENTRY_ORDER
 
 
+def archive_files(
+    spark: SparkSession, input_path: str, lines_path: str, encoding: str = DEFAULT_ENCODING
+) -> None:
+    """Add the lines of text files that a stored line table lacks, for streams and reports to read.
+
+    Lines are told apart by file name and number, so a rerun adds only what is new.
+    """
+    lines = read_text_files(spark, input_path, encoding)
+    if storage.is_folder(spark, lines_path):
+        archived = spark.read.schema(LINE_SCHEMA).parquet(lines_path).select(*LINE_KEY)
+        offered_files = materialize(lines.select("file_name").distinct())
+        known = balanced_join(archived, offered_files, ["file_name"], "semi")
+        lines = lines.join(known, list(LINE_KEY), "anti")
+    lines.write.mode("append").parquet(lines_path)
+
+
 def snapshot_people(spark: SparkSession, people_table: str, output_table: str) -> None:
     """Start a one-row-per-name table from the latest warehouse entry of every name."""
     named = spark.table(people_table).where("name IS NOT NULL")
@@ -104,7 +124,6 @@ def compact_table(spark: SparkSession, table: str, order_by: Sequence[str] = ENT
 
 def _set_aside(lines: DataFrame, problem: Column, table: str) -> DataFrame:
     """Quarantine the CSV lines that have a problem, each once, and return the others."""
-    judged = split_lines(lines).withColumn("problem", problem)
-    rejected = judged.where("problem IS NOT NULL").select(*LINE_KEY, "problem", "line")
-    append_missing(rejected, f"{table}_quarantine", LINE_KEY)
-    return judged.where("problem IS NULL")
+    accepted, rejects = split_rejects(split_lines(lines), problem)
+    append_missing(rejects, f"{table}_quarantine", LINE_KEY)
+    return accepted

@@ -58,6 +58,7 @@ def ingest_pending(
 ) -> bool:
     """Ingest the loads of a manifest that the ledger does not list yet.
 
+    A listed file that has not landed is finished with no rows; a later run has to list it again.
     With ``max_tables`` the job stops after that many tables, for example to fit a time slot.
     Returns whether all loads are finished.
     """

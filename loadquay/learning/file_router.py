@@ -15,6 +15,15 @@ from loadquay.operators.routing import with_registry_entry
 from loadquay.operators.skew import balanced_join
 from loadquay.scratch import materialize
 
+# The features that each field counts under. The first is common to all, which gives every file a
+# score for every table. The last two still match when columns have moved or been added.
+_VIEWS = (
+    "hash(0)",
+    "hash(1, width)",
+    "hash(2, width, place, shape)",
+    "hash(3, width, shape)",
+    "hash(4, place, shape)",
+)
 # Features are hashed into this many slots, which bounds the model's size per table.
 _FEATURE_SLOTS = 1 << 18
 # The share of its features that a table is assumed to have of one that it never showed.
@@ -32,23 +41,19 @@ def suggest_tables(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def file_features(lines: DataFrame) -> DataFrame:
-    """Return ``(file_name, feature, occurrences)`` from the text of the data lines.
-
-    Each field counts under its shape and position, under its shape alone, so that moved columns
-    are still recognised, under the line's number of fields, and under one feature common to all,
-    which gives every file a score for every table.
-    """
-    shaped = split_lines(lines.withColumn("line", _shape(F.col("line"))))
-    fields = (
-        shaped.selectExpr(
-            "file_name", "size(fields) AS width", "posexplode_outer(fields) AS (place, shape)"
+    """Return ``(file_name, feature, occurrences)`` from the text of the data lines."""
+    # Masking is cheap and makes most fields of a column equal, so few are left to be shaped.
+    masked = split_lines(lines.withColumn("line", F.expr("mask(line, 'A', 'a', '9')")))
+    return (
+        masked.selectExpr(
+            "file_name", "size(fields) AS width", "posexplode_outer(fields) AS (place, masked)"
         )
-        .groupBy("file_name", "width", "place", F.expr("xxhash64(shape) AS shape"))
+        .groupBy("file_name", "width", "place", "masked")
         .count()
-    )
-    views = "array(hash(0), hash(1, width), hash(2, width, shape), hash(3, width, shape, place))"
-    return fields.selectExpr("*", f"explode({views}) AS view").selectExpr(
-        "file_name", f"pmod(view, {_FEATURE_SLOTS}) AS feature", "count AS occurrences"
+        .withColumn("shape", _shape(F.col("masked")))
+        .withColumn("view", F.explode(F.array(*map(F.expr, _VIEWS))))
+        .groupBy("file_name", F.expr(f"pmod(view, {_FEATURE_SLOTS}) AS feature"))
+        .agg(F.expr("sum(count) AS occurrences"))
     )
 
 
@@ -66,7 +71,7 @@ def predict_tables(features: DataFrame, model: DataFrame) -> DataFrame:
     The confidence is the table's probability given one average field of the file. Taken over all
     fields it would be 1 for any long file, even for one that resembles no table.
     """
-    sizes = features.groupBy("file_name").agg(F.expr("sum(occurrences) / 4 AS fields"))
+    sizes = features.groupBy("file_name").agg(F.expr(f"sum(occurrences) / {len(_VIEWS)} AS fields"))
     scores = (
         balanced_join(features, model, ["feature"], "inner")
         .groupBy("file_name", "table_name")
@@ -81,8 +86,7 @@ def predict_tables(features: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def _shape(line: Column) -> Column:
-    """Reduce letters and digits to their kind, and keep the punctuation that splits fields."""
-    shape = F.regexp_replace(line, r"[\p{Ll}\p{Lo}\p{M}]++(?: \p{Ll}++)*+", "a")
-    shape = F.regexp_replace(shape, r"\p{Lu}++", "A")
-    return F.translate(F.regexp_replace(shape, r"\d{5,}+", "9999"), "012345678", "9" * 9)
+def _shape(masked: Column) -> Column:
+    """Shorten runs of words and of capitals to one letter, and long numbers to four digits."""
+    shape = F.regexp_replace(masked, r"[a\p{Lo}\p{M}]++(?: a++)*+", "a")
+    return F.regexp_replace(shape, r"(A)A++|(9999)9++", "$1$2")

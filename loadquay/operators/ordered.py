@@ -152,12 +152,13 @@ def _by_key_in_order(
 
     # The input partition is the last sort column, so that even identical rows can be cut apart.
     # Range bounds come from a sample; the checkpoint lets every reader see the same blocks.
+    tasks = shuffle_partitions(rows.sparkSession)
     blocks = checkpoint(
         rows.where(is_hot)
         .withColumn(_BLOCK, F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order_by, _BLOCK)
+        .repartitionByRange(tasks, key, *order_by, _BLOCK)
         .withColumn(_BLOCK, F.spark_partition_id())
-    )
+    ).repartitionById(tasks, _BLOCK)
     ordinary = within(rows.where(~is_hot), whole_keys)
     in_blocks = within(blocks, Window.partitionBy(key, _BLOCK).orderBy(*order_by))
     hot = across(in_blocks, Window.partitionBy(key).orderBy(_BLOCK))

@@ -70,6 +70,16 @@ def width_problem(width: int) -> Column:
     return F.expr(f"IF(size(fields) = {width}, NULL, {message})")
 
 
+def split_rejects(split: DataFrame, problem: Column) -> tuple[DataFrame, DataFrame]:
+    """Part split lines into those without a ``problem`` and the rejects.
+
+    The rejects have ``file_name``, ``line_no``, ``problem`` and the ``line`` as it stood.
+    """
+    judged = split.withColumn("problem", problem)
+    rejects = judged.where("problem IS NOT NULL").select("file_name", "line_no", "problem", "line")
+    return judged.where("problem IS NULL").drop("problem"), rejects
+
+
 def csv_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return the well-formed CSV records: the data lines with exactly one field per column."""
     return name_fields(split_lines(lines).where(has_width(len(columns))), columns).drop("fields")

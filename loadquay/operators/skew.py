@@ -73,7 +73,13 @@ def balanced_join(
             raise SchemaMismatchError(f"join key {key!r} has a different type on each side")
     if fits_broadcast(right):
         return _null_safe_join(left, F.broadcast(right), keys, how)
-    is_hot = None if left.isStreaming else hot_key_test(left, keys)
+    if left.isStreaming:
+        return _null_safe_join(left, right, keys, how)
+    if fits_broadcast(left):
+        # A small batch against a large table: only the rows with a wanted key leave the scan.
+        wanted = F.broadcast(left.select(*map(quoted, keys)))
+        return _null_safe_join(left, _null_safe_join(right, wanted, keys, "semi"), keys, how)
+    is_hot = hot_key_test(left, keys)
     if is_hot is None:
         return _null_safe_join(left, right, keys, how)
 

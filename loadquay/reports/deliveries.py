@@ -111,7 +111,7 @@ def _fingerprinted_files(lines: DataFrame) -> DataFrame:
 
     # Only where line numbers have gaps do the lines have to be shuffled to learn their places.
     gapped = balanced_join(data_lines(digests), with_gaps, ["file_name"], "semi")
-    renumbered = number_rows(gapped.drop("arrived_at"), "file_name", ["line_no"], "place")
+    renumbered = number_rows(materialize(gapped), "file_name", ["line_no"], "place")
     corrected = with_gaps.join(renumbered.groupBy("file_name").agg(_fingerprint()), "file_name")
     return materialize(files.where("NOT has_gaps").unionByName(corrected))
 

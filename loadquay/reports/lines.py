@@ -59,24 +59,29 @@ def reconciliation(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Count each file's data lines as clean, defaulted, malformed or unregistered."""
     # Headers stay in, with no fate, so that a file without data lines still gets its row.
     routed = with_registry_entry(lines, registry, "left")
-    split = computed_once(routed, "fields", csv_fields(F.col("line")))
-    spoilt = F.exists(
-        F.arrays_zip("fields", "column_types"),
-        lambda cell: F.isnotnull(conversion_problem(cell["fields"], cell["column_types"])),
+    fate = f"""CASE WHEN line_no = 1 THEN NULL WHEN column_names IS NULL THEN 'unregistered'
+                    WHEN {WELL_FORMED} THEN 'loaded' ELSE 'malformed' END"""
+    cells = (
+        computed_once(routed, "fields", csv_fields(F.col("line")))
+        .selectExpr("*", f"{fate} AS fate")
+        .selectExpr("*", "posexplode_outer(IF(fate = 'loaded', fields, NULL)) AS (place, text)")
+        .withColumn("fate", F.expr("IF(place > 0, NULL, fate)"))
+        .withColumn("problem", conversion_problem(F.col("text"), F.expr("column_types[place]")))
     )
-    fate = (
-        F.when(F.expr("line_no = 1"), None)
-        .when(F.isnull("column_names"), "unregistered")
-        .when(F.expr(f"NOT {WELL_FORMED}"), "malformed")
-        .when(spoilt, "defaulted")
-        .otherwise("clean")
+    # A line with several bad cells counts once. Marking it in a word of 64 lines does that without
+    # shuffling a row per line.
+    spoilt = "bit_count(bit_or(IF(problem IS NULL, 0, shiftleft(1L, int(line_no & 63)))))"
+    fates = ("loaded", "malformed", "unregistered")
+    words = cells.groupBy("file_name", "table_name", F.shiftright("line_no", 6)).agg(
+        F.expr(f"{spoilt} AS spoilt"), *(F.expr(f"count_if(fate = '{f}') AS {f}") for f in fates)
+    )
+    return words.groupBy("file_name", "table_name").agg(
+        F.expr("sum(loaded + malformed + unregistered) AS data_lines"),
+        F.expr("sum(loaded - spoilt) AS clean_lines"),
+        F.expr("sum(spoilt) AS defaulted_lines"),
+        F.expr("sum(malformed) AS malformed_lines"),
+        F.expr("sum(unregistered) AS unregistered_lines"),
     )
-    counts = [
-        F.expr(f"count_if(fate = '{name}') AS {name}_lines")
-        for name in ("clean", "defaulted", "malformed", "unregistered")
-    ]
-    judged = computed_once(split, "fate", fate).groupBy("file_name", "table_name")
-    return judged.agg(F.expr("count(fate) AS data_lines"), *counts)
 
 
 def broken_records(lines: DataFrame, registry: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from loadquay.errors import SchemaMismatchError
 from loadquay.operators.joins import one_per_key
 from loadquay.operators.skew import shuffle_partitions
 from loadquay.quoting import sql_literal
@@ -37,7 +38,10 @@ def write_batch(rows: DataFrame, table: str, version: str) -> None:
     spark = rows.sparkSession
     with_batch = StructType([*rows.schema, StructField(BATCH, StringType())])
     create_table(spark, table, with_batch, [BATCH])
-    bound = bind_by_name(rows, spark.table(table).drop(BATCH).schema)
+    stored = spark.table(table)
+    if BATCH not in stored.columns:
+        raise SchemaMismatchError(f"{table} was not created for appending in batches")
+    bound = bind_by_name(rows, stored.drop(BATCH).schema)
     bound.write.parquet(version_folder(spark, table, version))
 
 
@@ -133,7 +137,7 @@ def _bucketed_table(
     create_table(spark, table, with_bucket, [BUCKET], properties=wanted)
     properties = describe_table(spark, table).get("table_properties", {})
     if _BUCKETS_PROPERTY not in properties:
-        raise ValueError(f"{table} was not created for upserts")
+        raise SchemaMismatchError(f"{table} was not created for upserts")
     return int(properties[_BUCKETS_PROPERTY])
 
 

@@ -33,11 +33,18 @@ _MAX_BROADCAST_SPLITS = 1_000_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def read_lines(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """Read text files, or a stored line table if ``path`` ends in ``.parquet``."""
+def read_lines(
+    spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING, headerless: bool = False
+) -> DataFrame:
+    """Read text files, or a stored line table if ``path`` ends in ``.parquet``.
+
+    The lines of ``headerless`` files are numbered from 2, so that none is taken for a header.
+    """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return read_text_files(spark, path, encoding)
+        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
+    else:
+        lines = read_text_files(spark, path, encoding)
+    return lines.withColumn("line_no", F.expr("line_no + 1")) if headerless else lines
 
 
 def read_text_files(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:

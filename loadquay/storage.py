@@ -28,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """Return ``path`` as an escaped, absolute URI without a final slash."""
     file_system, location = _locate(spark, path)

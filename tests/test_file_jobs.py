@@ -149,6 +149,12 @@ def test_contacts_take_the_first_line_of_the_oldest_file(spark, tmp_path, email_
     assert_rows(spark.table(out), expected)
 
 
+def test_the_first_line_of_a_headerless_file_is_data(spark, tmp_path, out):
+    feed = write_files(tmp_path, {"a": "Ada,x\n"})
+    contacts.merge_contacts(spark, feed, feed, feed, out, headerless=True)
+    assert_rows(spark.table(out), [("Ada", "x", "x")])
+
+
 def test_dumped_records_keep_quotes_and_nulls(spark, tmp_path, email_files):
     export.dump_records(spark, email_files, str(tmp_path / "dump"))
     assert_rows(
@@ -206,3 +212,14 @@ def test_the_command_line_runs_jobs(spark, monkeypatch, tmp_path, job_files, out
     assert sorted(rows_of(spark.table(out).select("who"))) == [("Ada",), ("Bo",)]
     assert main(["load-whole-files", *options, "--strict"]) == 1
     assert main(["run-plan", "--name", "absent", "--data-dir", job_files]) == 1
+
+
+def test_archived_files_feed_a_stream_once(spark, monkeypatch, tmp_path, job_files, out):
+    monkeypatch.setattr("loadquay.cli.build_session", lambda name: spark)
+    archive = ["--lines-path", str(tmp_path / "archive")]
+    stream = ["--output-table", out, "--checkpoint", str(tmp_path / "state")]
+    for path in (f"{job_files}/1.csv", job_files):
+        assert main(["archive-files", "--input-path", path, *archive]) == 0
+        assert main(["stream-latest-jobs", *archive, *stream]) == 0
+    stored = spark.table(out).select("name", "job", "line_count")
+    assert_rows(stored, [("Ada", "Pilot, harbour", 1), ("Bo", "", 1)])

@@ -75,7 +75,17 @@ def test_only_a_small_side_is_broadcast(spark):
     rows = spark.range(10).toDF("k")
     assert "Broadcast" in physical_plan(balanced_join(rows, spark.range(10).toDF("k"), ["k"]))
     huge = spark.range(10**9).selectExpr("id AS k", "id AS v")
-    assert "Broadcast" not in physical_plan(balanced_join(rows, huge, ["k"]))
+    large = spark.range(2 * 10**6).toDF("k")
+    assert "Broadcast" not in physical_plan(balanced_join(large, huge, ["k"]))
+
+
+@pytest.mark.parametrize(("how", "count"), [("left", 4), ("inner", 3), ("semi", 3), ("anti", 1)])
+def test_a_small_batch_filters_a_large_table_before_its_shuffle(spark, how, count):
+    batch = frame(spark, "k bigint", [(1,), (1,), (-1,), (None,)])
+    table = spark.range(2 * 10**6).selectExpr("nullif(id, 0) AS k", "id AS v")
+    joined = balanced_join(batch, table, ["k"], how)
+    assert "LeftSemi, BuildRight" in physical_plan(joined)
+    assert len(rows_of(joined)) == count
 
 
 def test_a_key_with_half_of_all_rows_is_spread_over_the_tasks(spark):

@@ -82,6 +82,14 @@ def test_a_batch_is_appended_whole_and_once(spark, dataset):
     assert_rows(spark.table(table).select("id"), ids(0, 1, 0, 1))
 
 
+def test_incremental_writes_refuse_an_ordinary_table(spark, dataset):
+    tables.append_table(spark.range(1), f"{dataset}.t")
+    with pytest.raises(SchemaMismatchError, match="batches"):
+        incremental.write_batch(spark.range(1), f"{dataset}.t", tables.new_version())
+    with pytest.raises(SchemaMismatchError, match="upserts"):
+        incremental.upsert(spark.range(1), f"{dataset}.t", ["id"])
+
+
 def test_only_days_with_missing_rows_get_new_files(spark, dataset):
     table, schema = f"{dataset}.t", "id int, day date"
     old = [(1, date(1, 1, 1)), (2, date(2024, 1, 2)), (3, date(2024, 1, 3))]
