@@ -32,7 +32,7 @@ def run_plan(
     """Run a ready-made plan on a data folder, and store its result or show its first rows."""
     plans = all_plans()
     if name not in plans:
-        raise LoadError(f"there is no plan {name!r}; the plans are {', '.join(sorted(plans))}")
+        raise LoadError(f"there is no plan {name!r}; run-plan --help lists them")
     result = plans[name](spark, data_dir)
     if output_table:
         replace_table(result, output_table)
@@ -107,12 +107,22 @@ def _parser() -> argparse.ArgumentParser:
             job.__name__.replace("_", "-"),
             help=description.splitlines()[0],
             description=description,
+            epilog=_plan_overview() if job is run_plan else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser
 
 
+def _plan_overview() -> str:
+    summaries = (
+        f"  {name}\n      {inspect.getdoc(plan).splitlines()[0]}"
+        for name, plan in sorted(all_plans().items())
+    )
+    return "\n".join(["plans:", *summaries])
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any]) -> None:
     readers = {
         "str": str,

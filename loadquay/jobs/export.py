@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 from loadquay.feeds import split_emails
 from loadquay.jobs.enrich import email_job_groups, query_jobs
+from loadquay.names import quoted
 from loadquay.operators.parsing import Dialect, split_records
 from loadquay.operators.projection import audit_rows
-from loadquay.quoting import quoted
 from loadquay.sinks.files import write_csv, write_json_lines
 from loadquay.sinks.tables import replace_table
 from loadquay.sources.lines import read_lines

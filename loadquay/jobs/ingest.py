@@ -22,6 +22,7 @@ from loadquay.errors import UnregisteredTableError
 from loadquay.functions.notation import DEFAULT_TIME_FORMAT
 from loadquay.functions.text import DEFAULT_ENCODING
 from loadquay.jobs.targets import LINEAGE, Target, find_targets
+from loadquay.names import quoted
 from loadquay.operators.coercion import (
     coerced_columns,
     conversion_problem,
@@ -39,7 +40,6 @@ from loadquay.operators.routing import (
     with_table_name,
 )
 from loadquay.operators.skew import balanced_join
-from loadquay.quoting import quoted
 from loadquay.schema import LOAD_TIME, Schema, declare, field_names
 from loadquay.scratch import materialize, staged
 from loadquay.session import run_together
@@ -54,6 +54,9 @@ REJECTS_TABLE = "ingest_rejects"
 WARNINGS_TABLE = "ingest_warnings"
 ABORTED_TABLE = "ingest_aborted_runs"
 
+# The fields of all columns share one list, for which building a dictionary is wasted effort.
+_STAGING_OPTIONS = {"parquet.enable.dictionary#fields.list.element": "false"}
+
 
 def ingest_files(
     spark: SparkSession,
@@ -157,7 +160,7 @@ def ingest_lines(
     if "run_id" not in lines.columns:
         lines = lines.selectExpr("*", "bigint(NULL) AS run_id")
 
-    with staged(_judge_lines(lines, registry), ["slot"]) as judged:
+    with staged(_judge_lines(lines, registry), ["slot"], **_STAGING_OPTIONS) as judged:
         accepted = judged.where("slot IS NOT NULL")
         if targets is None:
             targets = find_targets(registry, accepted)

@@ -11,12 +11,12 @@ from loadquay import storage
 from loadquay.feeds import feed_records
 from loadquay.functions.text import DEFAULT_ENCODING
 from loadquay.functions.times import is_late, utc_day
+from loadquay.names import quoted
 from loadquay.operators.coercion import coerced_columns
 from loadquay.operators.conform import by_position, read_value
 from loadquay.operators.joins import apply_changes, one_per_key
 from loadquay.operators.parsing import split_lines, split_rejects, width_problem
 from loadquay.operators.skew import balanced_join
-from loadquay.quoting import quoted
 from loadquay.schema import Schema, declare
 from loadquay.scratch import materialize
 from loadquay.sinks.incremental import append_missing, upsert

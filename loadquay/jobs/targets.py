@@ -9,8 +9,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadquay.names import quoted, sql_literal
 from loadquay.operators.joins import union_all
-from loadquay.quoting import quoted, sql_literal
 from loadquay.schema import LOAD_TIME, Field, Schema
 from loadquay.sinks.incremental import BATCH
 from loadquay.sources.registry import registered_tables

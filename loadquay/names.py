@@ -1,7 +1,14 @@
-"""Quoting of names and text that come from data or settings and end up in SQL."""
+"""Fresh names, and the quoting of names and text that come from data and end up in SQL."""
 
 from __future__ import annotations
 
+import uuid
+
+
+def unique_name(purpose: str) -> str:
+    """Return an identifier that no other run uses."""
+    return f"{purpose}_{uuid.uuid4().hex[:16]}"
+
 
 def quoted(name: str) -> str:
     """Quote a column name so that dots, spaces and backticks in it are plain characters."""

@@ -15,8 +15,8 @@ from pyspark.sql.types import BinaryType
 
 from loadquay.functions.notation import DEFAULT_TIME_FORMAT
 from loadquay.functions.text import DEFAULT_ENCODING, decode_text
+from loadquay.names import quoted, sql_literal
 from loadquay.operators.conform import Binding, read_value
-from loadquay.quoting import quoted, sql_literal
 from loadquay.schema import LOAD_TIME, Schema
 
 # The types that are converted, with the Spark type and the default of each. STRING passes

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadquay.names import quoted
 from loadquay.operators.joins import one_per_key, union_all
 from loadquay.operators.ordered import number_rows
 from loadquay.operators.skew import balanced_join
-from loadquay.quoting import quoted
 from loadquay.scratch import materialize
 
 

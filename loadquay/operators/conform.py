@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadquay.errors import SchemaMismatchError
 from loadquay.functions import notation
 from loadquay.functions.notation import DEFAULT_TIME_FORMAT
-from loadquay.quoting import quoted
+from loadquay.names import quoted
 from loadquay.schema import Field, Schema, field_names
 
 # Each declared field, with the text that it is read from.

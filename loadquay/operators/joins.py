@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadquay.names import quoted
 from loadquay.operators.skew import balanced_join
-from loadquay.quoting import quoted
 
 _MATCH = "_match"
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadquay.operators.parsing import computed_once
 from loadquay.operators.skew import shuffle_partitions
+from loadquay.scratch import materialize
 
 # ``place`` is the position of the deleted character, or 0 for the whole name.
 _SHORTENED = "IF(place = 0, name, overlay(name, '', place, 1))"
@@ -41,6 +43,8 @@ def near_neighbours(names: DataFrame, known: DataFrame, swaps: bool = False) ->
     if swaps:
         swapped = _variants(_places(names).where(_CAN_SWAP), _SWAPPED)
         probes = probes.unionByName(swapped.withColumn("swapped", F.lit(True)))
+    # Spark would take the probes to be as small as the names, and might broadcast them unmeasured.
+    probes = materialize(probes)
     # Few variants occur on both sides. Dropping the others first keeps the aggregation small, and
     # leaves its input partitioned as the join needs it.
     groups = (
@@ -73,7 +77,7 @@ def _places(names: DataFrame) -> DataFrame:
 
 
 def _variants(places: DataFrame, changed: str) -> DataFrame:
-    return places.withColumn("variant", F.expr(changed)).select(
+    return computed_once(places, "variant", F.expr(changed)).select(
         "name_key",
         _compact("variant").alias("variant"),
         "place",

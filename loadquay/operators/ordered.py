@@ -12,9 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadquay.names import quoted
 from loadquay.operators.joins import union_all
 from loadquay.operators.skew import hot_key_test, shuffle_partitions
-from loadquay.quoting import quoted
 from loadquay.scratch import checkpoint
 
 _BLOCK = "_block"

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from loadquay.errors import SchemaMismatchError
 from loadquay.functions.delimited import plain_record
-from loadquay.quoting import quoted
+from loadquay.names import quoted
 
 # JSON that loses nothing: nulls are written, and times keep their microseconds.
 LOSSLESS_JSON = {

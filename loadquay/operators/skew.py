@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from loadquay.errors import SchemaMismatchError
-from loadquay.quoting import quoted
+from loadquay.names import quoted
 
 # Session setting: the number of rows from which a key is spread over several tasks.
 HOT_KEY_ROWS = "spark.loadquay.hotKeyRows"

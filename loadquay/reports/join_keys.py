@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadquay.feeds import line_names
+from loadquay.names import quoted, sql_literal
 from loadquay.operators.joins import union_all
-from loadquay.quoting import quoted, sql_literal
+from loadquay.sources.lines import LINE_ORDER
 
 # Sketches of 2**15 entries have a standard error of about 0.6%.
 _THETA_PRECISION = 15
@@ -67,15 +68,15 @@ def lookup_misses(email_lines: DataFrame, people: DataFrame) -> DataFrame:
     """List the names that the warehouse lacks, with their counts and their first line."""
     per_file = (
         line_names(email_lines)
-        .groupBy("name", "file_name", "exported_at")
-        .agg(F.expr("count(*) AS line_count"), F.expr("min(line_no) AS line_no"))
+        .groupBy("name", "file_name")
+        .agg(F.expr("count(*) AS line_count"), F.min(F.struct(*LINE_ORDER)).alias("first"))
     )
     return (
         per_file.groupBy("name")
         .agg(
             F.expr("sum(line_count) AS line_count"),
-            F.expr("count(DISTINCT file_name) AS file_count"),
-            F.expr("min(struct(exported_at, file_name, line_no)) AS first"),
+            F.expr("count(*) AS file_count"),
+            F.expr("min(first) AS first"),
         )
         .join(people.select("name").distinct(), "name", "anti")
         .selectExpr(

@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadquay.functions.delimited import (
-    csv_fields,
-    ends_inside_quotes,
-    header_fields,
-    plain_fields,
-)
+from loadquay.functions.delimited import csv_fields, ends_inside_quotes, header_fields, plain_fields
 from loadquay.functions.text import ascii_lower
 from loadquay.operators.coercion import conversion_problem
 from loadquay.operators.parsing import computed_once, data_lines, split_lines

@@ -6,14 +6,13 @@ Everything is kept in the shared folder that the cluster names in ``spark.checkp
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadquay.errors import LoadError
-from loadquay.quoting import sql_literal
+from loadquay.names import sql_literal, unique_name
 from loadquay.storage import remove_folder
 
 
@@ -30,11 +29,6 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def unique_name(purpose: str) -> str:
-    """Return an identifier that no other run uses."""
-    return f"{purpose}_{uuid.uuid4().hex[:16]}"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return the path of a scratch folder that does not exist yet."""
     return f"{scratch_root(spark)}/{unique_name(purpose)}"
@@ -64,12 +58,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the folder made here is removed when the block ends."""
+def staged(
+    rows: DataFrame, partition_by: Sequence[str] = (), **options: str
+) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the folder made here is removed when the block ends.
+
+    ``options`` go to the Parquet writer.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")
     try:
-        yield _write_and_read(rows, folder, partition_by)
+        yield _write_and_read(rows, folder, partition_by, **options)
     finally:
         remove_folder(spark, folder)
 
@@ -84,6 +83,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+def _write_and_read(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
+    rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,14 +1,17 @@
-"""A Spark session with the settings that suit these jobs, and running actions side by side."""
+"""Spark sessions and their settings, and running actions side by side."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from loadquay.names import unique_name
 
 Result = TypeVar("Result")
 
@@ -30,6 +33,28 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def side_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """Return a new session with the present settings of ``spark``, and ``defaults`` for others."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            # Settings of the application as a whole cannot be changed, and need not be.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    return session
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Continue in ``spark`` with rows of a side session, whose files stay cut by its settings."""
+    view = unique_name("handover")
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session has not set itself."""

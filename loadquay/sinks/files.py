@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadquay.functions.delimited import csv_record
+from loadquay.names import quoted
 from loadquay.operators.projection import LOSSLESS_JSON
-from loadquay.quoting import quoted
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:

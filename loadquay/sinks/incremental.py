@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from loadquay.errors import SchemaMismatchError
+from loadquay.names import sql_literal
 from loadquay.operators.joins import one_per_key
 from loadquay.operators.skew import shuffle_partitions
-from loadquay.quoting import sql_literal
 from loadquay.scratch import cached, staged
 from loadquay.sinks.tables import (
     append_table,

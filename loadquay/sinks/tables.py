@@ -21,8 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from loadquay import storage
 from loadquay.errors import SchemaMismatchError
-from loadquay.quoting import quoted, sql_literal
-from loadquay.scratch import unique_name
+from loadquay.names import quoted, sql_literal, unique_name
 from loadquay.session import temporary_defaults
 
 logger = logging.getLogger(__name__)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadquay import storage
 from loadquay.functions.text import DEFAULT_ENCODING, decode_text
 from loadquay.scratch import checkpoint
-from loadquay.session import temporary_defaults
+from loadquay.session import in_session, side_session
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +30,6 @@ LINE_ORDER = ("exported_at", "file_name", "line_no")
 
 # A split is described by a file name and a few numbers, so this many take about 150 MB.
 _MAX_BROADCAST_SPLITS = 1_000_000
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_lines(
@@ -78,20 +77,7 @@ def _numbered_lines(spark: SparkSession, root: str, paths: list[str], encoding:
     Spark reads a file in splits, and the lines of a split get consecutive row ids. A first scan
     counts the lines of each split; the second adds the lines of the file's earlier splits.
     """
-    _pin_split_size(spark)
-    # By default Spark starts one task per folder to list it.
-    listers = str(2 * spark.sparkContext.defaultParallelism)
-    with temporary_defaults(spark, {_LISTING_TASKS: listers}):
-        text = spark.read.text(paths, recursiveFileLookup=True)
-    scanned = text.selectExpr(
-        "value",
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_block_length AS split_length",
-        "_metadata.file_modification_time AS modified_at",
-        "monotonically_increasing_id() AS row_id",
-    )
-    scanned = scanned.withColumn("split_id", F.xxhash64("uri", "split_start", "split_length"))
+    scanned = _scan(spark, paths)
     splits = checkpoint(_describe_splits(scanned, storage.full_uri(spark, root)))
     if splits.count() <= _MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
@@ -112,11 +98,30 @@ def _numbered_lines(spark: SparkSession, root: str, paths: list[str], encoding:
     )
 
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """Keep two scans from cutting files differently because executors came or went."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Return the lines of files with their split and row id, the same each time they are read.
+
+    How Spark cuts files depends on settings and on the number of executors at that moment. The
+    scan is therefore defined in a session of its own, in which all of that is fixed.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    fixed = {
+        "spark.sql.files.minPartitionNum": str(cores),
+        # Landed files are mostly small. By default a task would read at most 32 or list one folder.
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+    }
+    text = side_session(spark, fixed).read.text(paths, recursiveFileLookup=True)
+    scanned = text.selectExpr(
+        "value",
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split_start",
+        "_metadata.file_block_length AS split_length",
+        "_metadata.file_modification_time AS modified_at",
+        "monotonically_increasing_id() AS row_id",
+    )
+    split_id = F.xxhash64("uri", "split_start", "split_length")
+    return in_session(spark, scanned).withColumn("split_id", split_id)
 
 
 def _describe_splits(scanned: DataFrame, root_uri: str) -> DataFrame:

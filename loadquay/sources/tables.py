@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadquay.names import unique_name
 from loadquay.schema import declare
-from loadquay.scratch import unique_name
 from loadquay.sources.lines import LINE_SCHEMA
 
 PEOPLE_SCHEMA = "entry_id bigint, name string, job string, email string, loaded_at timestamp"

@@ -8,8 +8,8 @@ import pytest
 from loadquay.errors import UnregisteredTableError
 from loadquay.jobs import ingest, resume
 from loadquay.jobs.targets import Target, catalog_name
+from loadquay.names import unique_name
 from loadquay.schema import declare, field_names
-from loadquay.scratch import unique_name
 from loadquay.sources.lines import LINE_SCHEMA
 from tests.support import (
     EPOCH,

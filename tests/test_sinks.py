@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loadquay.errors import SchemaMismatchError
-from loadquay.quoting import sql_literal
+from loadquay.names import sql_literal
 from loadquay.scratch import scratch_root, staged
 from loadquay.sinks import files, incremental, tables
 from tests.support import START, assert_rows, frame, rows_of

@@ -46,11 +46,19 @@ def test_a_long_file_is_read_by_many_tasks_and_not_shuffled(spark, tmp_path):
         assert "hashpartitioning" not in physical_plan(lines)
 
 
-def test_lines_are_never_misnumbered_when_the_splits_change(spark, tmp_path):
+def test_numbering_holds_when_the_session_would_cut_the_files_differently(spark, tmp_path):
+    before = spark.conf.getAll
     lines = read_text_files(spark, write_files(tmp_path, {"a.csv": "line\n" * 500}))
+    assert spark.conf.getAll == before
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        with pytest.raises(Exception, match="changed while it was being read"):
-            lines.collect()
+        assert_rows(lines.select("line_no"), [(no,) for no in range(1, 501)])
+
+
+def test_a_file_that_gains_lines_during_a_job_fails_it(spark, tmp_path):
+    lines = read_text_files(spark, write_files(tmp_path, {"a.csv": "abc\n"}))
+    write_files(tmp_path, {"a.csv": "a\nb\n"})
+    with pytest.raises(Exception, match="changed while it was being read"):
+        lines.collect()
 
 
 def test_parts_of_a_sharded_export_are_one_file(spark, tmp_path):
