@@ -30,7 +30,13 @@ from loadquay.jobs.targets import Target, catalog_name, find_targets
 from loadquay.operators.joins import union_all
 from loadquay.operators.skew import balanced_join
 from loadquay.scratch import materialize
-from loadquay.sinks.incremental import BATCH, append_once, publish_batch, write_batch
+from loadquay.sinks.incremental import (
+    BATCH,
+    append_once,
+    partition_values,
+    publish_batch,
+    write_batch,
+)
 from loadquay.sinks.tables import create_table, new_version, version_folder
 from loadquay.sources.lines import read_lines
 
@@ -123,10 +129,9 @@ def _finish_last_batch(spark: SparkSession, dataset: str) -> int:
     Returns its number, or 0 if the ledger is empty.
     """
     ledger = f"{dataset}.{LEDGER_TABLE}"
-    last = spark.sql(f"SHOW PARTITIONS {ledger}").agg(F.max("partition")).first()[0]
-    if last is None:
+    batch = max(partition_values(spark, ledger), default=None)
+    if batch is None:
         return 0
-    batch = last.partition("=")[2]
     _publish(spark, dataset, _table_names(spark.table(ledger).where(F.col(BATCH) == batch)), batch)
     return int(batch.partition("_")[0])
 

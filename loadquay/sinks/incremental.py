@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from loadquay.errors import SchemaMismatchError
-from loadquay.names import sql_literal
+from loadquay.names import quoted, sql_literal
 from loadquay.operators.joins import one_per_key
 from loadquay.operators.skew import shuffle_partitions
 from loadquay.scratch import cached, staged
@@ -128,6 +128,42 @@ def upsert(
     _point_buckets(spark, table, {bucket: f"{folder}/{BUCKET}={bucket}" for bucket in touched})
 
 
+def upsert_merge_on_read(
+    changes: DataFrame, table: str, keys: Sequence[str], merge_after: int = 100
+) -> None:
+    """Replace or add whole rows, at most one per key, at a cost that follows the changes alone.
+
+    This suits the many small batches of a stream, each of which would touch every bucket of
+    :func:`upsert`. Changes are stored as a batch of ``<table>_rows``, and ``table`` is a view of
+    each key's newest row there. After ``merge_after`` batches, they are merged into one.
+    """
+    spark = changes.sparkSession
+    stored = f"{table}_rows"
+    earlier = partition_values(spark, stored) if spark.catalog.tableExists(stored) else []
+    batch_no = int(earlier[-1]) + 1 if earlier else 0
+    batch, merged_batch = f"{batch_no:09d}", f"{batch_no + 1:09d}"
+    append_once(changes, stored, batch)
+
+    newest_first = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {BATCH} DESC"
+    spark.sql(
+        f"""CREATE VIEW IF NOT EXISTS {table} AS
+            SELECT * EXCEPT ({BATCH}, _place)
+            FROM (SELECT *, row_number() OVER ({newest_first}) AS _place FROM {stored})
+            WHERE _place = 1"""
+    )
+    if len(earlier) >= merge_after:
+        # The merged batch outranks all others, so a stop before they are dropped does no harm.
+        append_once(spark.table(table), stored, merged_batch)
+        superseded = ", ".join(f"PARTITION ({BATCH} = '{name}')" for name in [*earlier, batch])
+        spark.sql(f"ALTER TABLE {stored} DROP {superseded}")
+
+
+def partition_values(spark: SparkSession, table: str) -> list[str]:
+    """Return, from the catalog and in order, the values of a table's one partition column."""
+    partitions = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return sorted(row.partition.partition("=")[2] for row in partitions)
+
+
 def _bucketed_table(
     spark: SparkSession, table: str, schema: StructType, buckets: int | None
 ) -> int:
@@ -142,7 +178,7 @@ def _bucketed_table(
 
 
 def _point_buckets(spark: SparkSession, table: str, folders: Mapping[str, str]) -> None:
-    held = {row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    held = set(partition_values(spark, table))
     for bucket in held & folders.keys():
         location = sql_literal(folders[bucket])
         spark.sql(f"ALTER TABLE {table} PARTITION ({BUCKET} = {bucket}) SET LOCATION {location}")

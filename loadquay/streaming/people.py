@@ -19,7 +19,7 @@ from loadquay.jobs.enrich import query_jobs
 from loadquay.operators.joins import merge_feeds, one_per_key
 from loadquay.operators.skew import balanced_join
 from loadquay.scratch import materialize
-from loadquay.sinks.incremental import append_once, upsert
+from loadquay.sinks.incremental import append_once, upsert_merge_on_read
 from loadquay.sources.lines import LINE_ORDER, LINE_SCHEMA
 from loadquay.sources.tables import PEOPLE_SCHEMA
 from loadquay.streaming.runner import StreamOptions, read_stream, start_stream
@@ -103,7 +103,8 @@ def stream_new_entries(
 
 
 def _upsert_changed_names(rows: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
+    # Spark emits the whole current row of each changed name, so storing it twice does no harm.
     def write(changed: DataFrame, _batch: str) -> None:
-        upsert(changed, table, ["name"])
+        upsert_merge_on_read(changed, table, ["name"])
 
     return start_stream(rows, "update", write, options)

@@ -118,6 +118,18 @@ def test_an_upsert_rewrites_only_touched_buckets_and_keeps_newer_rows(spark, dat
     assert_rows(spark.table(table).drop(incremental.BUCKET), expected)
 
 
+def test_small_upserts_write_only_their_changes_until_they_are_merged(spark, dataset):
+    table, current, stored_rows = f"{dataset}.t", {}, []
+    for no, keys in enumerate([[None, *range(9)], [None], [1, 99], [], [1]]):
+        current.update(dict.fromkeys(keys, no))
+        changes = frame(spark, "k int, v int", [(key, no) for key in keys])
+        incremental.upsert_merge_on_read(changes, table, ["k"], merge_after=3)
+        assert_rows(spark.table(table), current.items())
+        stored_rows.append(spark.table(f"{table}_rows").count())
+    assert stored_rows == [10, 11, 13, 11, 12]
+    assert len(tables.superseded_folders(spark, f"{table}_rows")) == 4
+
+
 def test_json_lines_lose_nothing_and_overwrite_nothing(spark, tmp_path):
     texts = [None, "", " a\r\nb ", '"\\', "\N{GRINNING FACE}\x00"]
     rows = frame(spark, "s string, at timestamp", [(None, None), *((s, START) for s in texts)])

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from loadquay.jobs.ingest import REJECTS_TABLE
 from loadquay.jobs.targets import stored_cells, stored_targets
 from loadquay.plans.statements import statements
-from loadquay.sinks.incremental import BATCH, BUCKET
+from loadquay.sinks.incremental import BATCH
 from loadquay.sources.tables import table_path, table_view
 from loadquay.streaming import landing, people, runner
 from loadquay.streaming.runner import StreamOptions
@@ -54,7 +54,7 @@ def run_in_pieces(spark, monkeypatch, odd_dir, tmp_path):
 
 
 def assert_stored(spark, table, folder, plan):
-    assert_matches_sql(spark.table(table).drop(BATCH, BUCKET), folder, statements()[plan])
+    assert_matches_sql(spark.table(table).drop(BATCH), folder, statements()[plan])
 
 
 def test_ingest_loads_or_rejects_each_line_once(spark, run_in_pieces, odd_dir, dataset):
