@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadquay.feeds import split_emails
 from loadquay.jobs.load import load_plain
 from loadquay.jobs.refusal import without_refused_files
-from loadquay.operators.cogroup import Side, cogroup
+from loadquay.operators.cogroup import Side, cogroup, cogroup_pages
 from loadquay.operators.conform import by_name, typed_or_fail
 from loadquay.operators.joins import left_join_first
 from loadquay.operators.parsing import Dialect, name_fields, split_lines, width_problem
@@ -85,21 +85,30 @@ def append_email_job_groups(
     output_table: str,
     strict: bool = False,
     headerless: bool = False,
+    page_size: int | None = None,
 ) -> None:
     """Append one row per name with all its emails from the files and all its warehouse jobs.
 
     A file with a line that has not exactly one comma is refused whole and listed in
-    ``<output_table>_refused``; with ``strict`` it fails the job.
+    ``<output_table>_refused``; with ``strict`` it fails the job. With ``page_size``, a name with
+    more elements than that continues on further rows.
     """
     split = split_lines(read_lines(spark, input_path, headerless=headerless), Dialect.VERBATIM)
     accepted = without_refused_files(split, width_problem(2), output_table, strict)
     jobs, _ = query_jobs(spark, jobs_table)
-    append_table(email_job_groups(name_fields(accepted, ["name", "email"]), jobs), output_table)
+    emails = name_fields(accepted, ["name", "email"])
+    append_table(email_job_groups(emails, jobs, page_size), output_table)
 
 
-def email_job_groups(emails: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Return ``(name, emails, jobs)`` with both lists complete and sorted."""
-    return cogroup({"emails": Side(emails, "email"), "jobs": Side(jobs, "job")}, "name")
+def email_job_groups(emails: DataFrame, jobs: DataFrame, page_size: int | None = None) -> DataFrame:
+    """Return ``(name, emails, jobs)`` with both lists complete and sorted.
+
+    Where one name's lists could outgrow a task, ``page_size`` spreads them over numbered rows.
+    """
+    sides = {"emails": Side(emails, "email"), "jobs": Side(jobs, "job")}
+    if page_size:
+        return cogroup_pages(sides, "name", page_size=page_size)
+    return cogroup(sides, "name")
 
 
 def _as_declared(enriched: DataFrame, schema: str | Schema) -> DataFrame:

@@ -32,11 +32,20 @@ def dump_query(spark: SparkSession, query: str, output_folder: str) -> None:
     write_json_lines(spark.sql(query), output_folder)
 
 
-def dump_groups(spark: SparkSession, input_path: str, jobs_table: str, output_folder: str) -> None:
-    """Dump each name with all its emails from the files and all its jobs, as one JSON line."""
+def dump_groups(
+    spark: SparkSession,
+    input_path: str,
+    jobs_table: str,
+    output_folder: str,
+    page_size: int | None = None,
+) -> None:
+    """Dump each name with all its emails from the files and all its jobs, as one JSON line.
+
+    With ``page_size``, a name with more elements than that continues on further lines.
+    """
     emails = split_emails(read_lines(spark, input_path), Dialect.VERBATIM)
     jobs, _ = query_jobs(spark, jobs_table)
-    write_json_lines(email_job_groups(emails, jobs), output_folder)
+    write_json_lines(email_job_groups(emails, jobs, page_size), output_folder)
 
 
 def export_csv(

@@ -120,7 +120,7 @@ def ingest_table(
     """Ingest all landed files that route to one table, with a schema given in the call."""
     target = Target(table_name, declare(schema))
     registry = single_entry_registry(spark, table_name, target.schema)
-    lines = lines_of_table(read_lines(spark, landing_path, encoding), table_name)
+    lines = lines_of_table(read_lines(spark, landing_path, encoding, [table_name]), table_name)
     ingest_lines(lines, registry, dataset, [target], time_format, loaded_at)
 
 

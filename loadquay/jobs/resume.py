@@ -77,20 +77,16 @@ def ingest_pending(
     pending = materialize(approved.join(spark.table(ledger), _LOAD_KEY, "anti"))
     open_targets = find_targets(registry, pending)
     due = open_targets[:max_tables]
-    if not due:
-        return not open_targets
 
-    lines = read_lines(spark, landing_path, encoding)
     for start in range(0, len(due), tables_per_batch):
         targets = due[start : start + tables_per_batch]
         table_names = [target.table_name for target in targets]
         loads = pending.where(F.col("table_name").isin(table_names))
+        lines = lines_of_loads(read_lines(spark, landing_path, encoding, table_names), loads)
         batch_no += 1
         batch = f"{batch_no:09d}_{new_version()}"
         store = partial(write_batch, version=batch)
-        ingest_lines(
-            lines_of_loads(lines, loads), registry, dataset, targets, time_format, loaded_at, store
-        )
+        ingest_lines(lines, registry, dataset, targets, time_format, loaded_at, store)
         append_once(_ledger_entries(loads, dataset, targets, batch), ledger, batch)
         _publish(spark, dataset, table_names, batch)
         logger.info("finished batch %s: %s", batch, ", ".join(table_names))

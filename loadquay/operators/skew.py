@@ -77,7 +77,7 @@ def balanced_join(
         return _null_safe_join(left, right, keys, how)
     if fits_broadcast(left):
         # A small batch against a large table: only the rows with a wanted key leave the scan.
-        wanted = F.broadcast(left.select(*map(quoted, keys)))
+        wanted = F.broadcast(left.select(*map(quoted, keys)).distinct())
         return _null_safe_join(left, _null_safe_join(right, wanted, keys, "semi"), keys, how)
     is_hot = hot_key_test(left, keys)
     if is_hot is None:

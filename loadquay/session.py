@@ -21,6 +21,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every Column slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Ingest generates code per table, and a stream would compile it again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _MAX_CONCURRENT_ACTIONS = 8
 

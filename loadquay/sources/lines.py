@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loadquay import storage
 from loadquay.functions.text import DEFAULT_ENCODING, decode_text
+from loadquay.names import sql_literal
 from loadquay.scratch import checkpoint
 from loadquay.session import in_session, side_session
 
@@ -33,20 +35,30 @@ _MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def read_lines(
-    spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING, headerless: bool = False
+    spark: SparkSession,
+    path: str,
+    encoding: str = DEFAULT_ENCODING,
+    name_prefixes: Sequence[str] = (),
+    headerless: bool = False,
 ) -> DataFrame:
     """Read text files, or a stored line table if ``path`` ends in ``.parquet``.
 
-    The lines of ``headerless`` files are numbered from 2, so that none is taken for a header.
+    With ``name_prefixes``, only the files whose name starts with one of them are read. The lines
+    of ``headerless`` files are numbered from 2, so that none is taken for a header.
     """
     if path.rstrip("/").endswith(".parquet"):
-        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
+        lines = spark.read.schema(LINE_SCHEMA).parquet(path).where(_has_prefix(name_prefixes))
     else:
-        lines = read_text_files(spark, path, encoding)
+        lines = read_text_files(spark, path, encoding, name_prefixes)
     return lines.withColumn("line_no", F.expr("line_no + 1")) if headerless else lines
 
 
-def read_text_files(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+def read_text_files(
+    spark: SparkSession,
+    path: str,
+    encoding: str = DEFAULT_ENCODING,
+    name_prefixes: Sequence[str] = (),
+) -> DataFrame:
     """Read a file, a folder or a glob of text files as a line table.
 
     ``file_name`` is the file's path below ``path``, and both times are its modification time.
@@ -54,7 +66,9 @@ def read_text_files(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCO
     a ``file_name`` folder label are the parts of one sharded export: each part starts with the
     header, and their data lines are numbered through in path order.
     """
-    return _numbered_lines(spark, storage.glob_root(path), [path], encoding)
+    scanned = _scan(spark, [path], name_prefixes)
+    lines = _numbered_lines(scanned, storage.glob_root(path), encoding)
+    return lines.where(_has_prefix(name_prefixes))
 
 
 def read_listed_files(
@@ -68,17 +82,21 @@ def read_listed_files(
             paths.append(storage.escape_glob(path))
         else:
             logger.warning("%s is listed but has not landed", path)
-    return _numbered_lines(spark, folder, paths, encoding)
+    return _numbered_lines(_scan(spark, paths), folder, encoding)
+
+
+def _has_prefix(name_prefixes: Sequence[str]) -> str:
+    tests = [f"startswith(file_name, {sql_literal(prefix)})" for prefix in name_prefixes]
+    return " OR ".join(tests) or "true"
 
 
-def _numbered_lines(spark: SparkSession, root: str, paths: list[str], encoding: str) -> DataFrame:
+def _numbered_lines(scanned: DataFrame, root: str, encoding: str) -> DataFrame:
     """Number lines without shuffling them, however long a file is.
 
     Spark reads a file in splits, and the lines of a split get consecutive row ids. A first scan
     counts the lines of each split; the second adds the lines of the file's earlier splits.
     """
-    scanned = _scan(spark, paths)
-    splits = checkpoint(_describe_splits(scanned, storage.full_uri(spark, root)))
+    splits = checkpoint(_describe_splits(scanned, storage.full_uri(scanned.sparkSession, root)))
     if splits.count() <= _MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
     return (
@@ -98,7 +116,7 @@ def _numbered_lines(spark: SparkSession, root: str, paths: list[str], encoding:
     )
 
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], name_prefixes: Sequence[str] = ()) -> DataFrame:
     """Return the lines of files with their split and row id, the same each time they are read.
 
     How Spark cuts files depends on settings and on the number of executors at that moment. The
@@ -112,6 +130,11 @@ def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
     }
     text = side_session(spark, fixed).read.text(paths, recursiveFileLookup=True)
+    if name_prefixes:
+        # Spark does not open the files that fail a test on their path. Paths are escaped, so only
+        # the part of a prefix that no escaping changes is looked for.
+        stems = "|".join(re.match("[A-Za-z0-9]*", prefix)[0] for prefix in name_prefixes)
+        text = text.where(f"_metadata.file_path RLIKE '[/=]({stems})'")
     scanned = text.selectExpr(
         "value",
         "_metadata.file_path AS uri",

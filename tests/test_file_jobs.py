@@ -140,6 +140,13 @@ def test_groups_are_appended_again_by_a_rerun(spark, email_files, people, out):
     assert_rows(spark.table(out), groups * 2)
 
 
+def test_groups_can_be_dumped_in_pages(spark, tmp_path, email_files, people):
+    export.dump_groups(spark, email_files, people, str(tmp_path / "dump"), page_size=2)
+    schema = "name string, page_no int, emails array<string>, jobs array<string>"
+    pages = read_json_lines(spark, str(tmp_path / "dump"), schema).where("name = 'Ada'")
+    assert_rows(pages, [("Ada", 1, ["a@example.com"], [None]), ("Ada", 2, [], ["pilot"])])
+
+
 def test_contacts_take_the_first_line_of_the_oldest_file(spark, tmp_path, email_files, out):
     phones = write_files(tmp_path / "phones", {"a": "h\nAda,new\n", "b": "h\nAda,old\nAda,older\n"})
     os.utime(f"{phones}/b", (0, 0))

@@ -80,6 +80,13 @@ def test_globs_modification_times_and_encodings(spark, tmp_path):
     assert_rows(as_latin, [("caf\N{LATIN SMALL LETTER E WITH ACUTE}",)])
 
 
+def test_files_without_a_wanted_prefix_are_not_opened(spark, tmp_path):
+    # The damaged archive is made up for the test; opening it would fail the read.
+    files = {"meter.v2_1.csv": "x\n", "meter.v3_1.csv": "y\n", "other.csv.gz": "not gzip"}
+    lines = read_text_files(spark, write_files(tmp_path, files), name_prefixes=["meter.v2"])
+    assert_rows(lines.select(*PLACED_TEXT), [("meter.v2_1.csv", 1, "x")])
+
+
 def test_listed_files_are_read_once_and_may_be_missing(spark, tmp_path):
     folder = write_files(tmp_path, {"a[1].csv": "x\n", "a1.csv": "unlisted\n"})
     listed = read_listed_files(spark, folder, ["a[1].csv", "a[1].csv", "never.csv"])
