@@ -97,7 +97,8 @@ def ingest_runs(
 ) -> list[Target]:
     """Ingest all runs of a manifest in one pass over the landed files.
 
-    A file that two runs list is loaded twice. A run with an unregistered table loads nothing and
+    Files are found by their name below ``landing_path``, whatever bucket the manifest records. A
+    file that two runs list is loaded twice. A run with an unregistered table loads nothing and
     does not hold up the others.
     """
     registry = spark.table(registry_table)

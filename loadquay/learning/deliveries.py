@@ -28,7 +28,7 @@ _MEASURES = {
               double(number IS NULL AND time IS NULL), NULL)""",
         0.02,
     ),
-    "length": ("log1p(length(nullif(text, '')))", 0.05),
+    "length": ("IF(declared_type = 'STRING', log1p(length(nullif(text, ''))), NULL)", 0.05),
     "magnitude": ("signum(number) * log1p(abs(number))", 0.1),
     "age": ("asinh((unix_seconds(exported_at) - unix_seconds(time)) / 86400)", 0.3),
 }

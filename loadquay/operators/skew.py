@@ -23,6 +23,7 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 # Any key beyond these holds under 1/2000 of the rows and takes the ordinary path.
 _MAX_HOT_KEYS = 2_000
+_TASKS_PER_GROUP = 1_000
 _SALT = "_salt"
 
 
@@ -37,6 +38,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def task_group() -> Column:
+    """Return a grouping column that puts up to 1,000 neighbouring input partitions together.
+
+    Sketches are merged per group first. Otherwise a single task would have to read one sketch from
+    each of the hundreds of thousands of tasks that scan a very large input.
+    """
+    return F.expr(f"spark_partition_id() DIV {_TASKS_PER_GROUP} AS task_group")
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return a condition on ``keys`` that holds for the hot keys of ``rows``, or None if none is.
 

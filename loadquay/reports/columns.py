@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadquay.functions.notation import finite, to_float, to_integer, to_timestamp
 from loadquay.operators.coercion import conversion_problem
 from loadquay.operators.routing import landed_cells
+from loadquay.operators.skew import task_group
 
 # Sketches of 2**14 registers have a standard error of about 0.8%.
 _HLL_PRECISION = 14
@@ -65,13 +66,17 @@ def column_profiles(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 def distinct_estimates(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Estimate each column's number of distinct values. Only sketches are shuffled."""
-    sketch = f"hll_sketch_agg(nullif(text, ''), {_HLL_PRECISION})"
     return (
         landed_cells(lines, registry)
+        .groupBy("table_name", "column_name", task_group())
+        .agg(
+            F.expr("count_if(text != '') AS filled"),
+            F.expr(f"hll_sketch_agg(nullif(text, ''), {_HLL_PRECISION}) AS sketch"),
+        )
         .groupBy("table_name", "column_name")
         .agg(
-            F.expr("count_if(text != '') AS filled_values"),
-            F.expr(f"hll_sketch_estimate({sketch}) AS distinct_estimate"),
+            F.expr("sum(filled) AS filled_values"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate"),
         )
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadquay.feeds import line_names
 from loadquay.names import quoted, sql_literal
 from loadquay.operators.joins import union_all
+from loadquay.operators.skew import task_group
 from loadquay.sources.lines import LINE_ORDER
 
 # Sketches of 2**15 entries have a standard error of about 0.6%.
@@ -109,9 +110,17 @@ def frequent_names(names: DataFrame, share: float = 0.002) -> DataFrame:
     None of them is missed, and none with under half that share is reported. A frequent-items
     sketch keeps the error below a quarter of the share, in one scan and without a shuffle of names.
     """
-    sketch = f"approx_top_k(name, {math.ceil(2 / share)}, {math.ceil(16 / share)})"
+    tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
-        names.agg(F.expr("count(*) AS total"), F.expr(f"{sketch} AS frequent"))
+        names.groupBy(task_group())
+        .agg(
+            F.expr("count(*) AS total"),
+            F.expr(f"approx_top_k_accumulate(name, {tracked}) AS sketch"),
+        )
+        # With a constant key, empty input gives no row instead of a merge of no sketches.
+        .groupBy(F.lit(True))
+        .agg(F.expr("sum(total) AS total"), F.expr(f"{top} AS frequent"))
         .selectExpr("total", "inline(frequent) AS (name, line_estimate)")
         .where(f"line_estimate >= total * {0.75 * share}D")
         .drop("total")
@@ -137,8 +146,10 @@ def name_overlaps(sources: Mapping[str, DataFrame]) -> DataFrame:
     estimate = "coalesce(theta_sketch_estimate({}), 0)"
     return (
         union_all(hashed)
-        .groupBy("source")
+        .groupBy("source", task_group())
         .agg(F.expr(f"theta_sketch_agg(name_hash, {_THETA_PRECISION}) AS sketch"))
+        .groupBy("source")
+        .agg(F.expr(f"theta_union_agg(sketch, {_THETA_PRECISION}) AS sketch"))
         .agg(F.expr("map_from_entries(collect_list(struct(source, sketch))) AS sketches"))
         .selectExpr("sketches", f"inline(array({', '.join(pairs)}))")
         .selectExpr("source_a", "source_b", "sketches[source_a] AS a", "sketches[source_b] AS b")

@@ -15,6 +15,11 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def several_task_groups(monkeypatch):
+    monkeypatch.setattr("loadquay.operators.skew._TASKS_PER_GROUP", 2)
+
+
 def close(estimate, exact, scale=None):
     return abs(estimate - exact) <= max(2, 0.05 * (exact if scale is None else scale))
 
@@ -51,7 +56,7 @@ def test_hot_names(spark, folder):
         assert counts[name] >= 0.001 * total >= abs(estimate - counts[name])
 
 
-def test_hot_names_among_many_more_names_than_the_sketch_holds(spark):
+def test_hot_names_among_many_more_names_than_the_sketch_holds(spark, several_task_groups):
     name = "CASE WHEN id % 500 = 0 THEN 'hot' WHEN id % 1100 = 1 THEN 'mild' ELSE string(id) END"
     ((found, estimate),) = rows_of(frequent_names(spark.range(500_000).selectExpr(f"{name} name")))
     assert found == "hot" and abs(estimate - 1_000) <= 500
@@ -68,7 +73,7 @@ def test_overlaps(spark, folder):
         assert close(shared, len(names[a] & names[b]), scale=len(names[a] | names[b]))
 
 
-def test_overlaps_of_many_more_names_than_the_sketch_holds(spark):
+def test_overlaps_of_many_more_names_than_the_sketch_holds(spark, several_task_groups):
     ranges = {"a": (0, 300_000), "b": (200_000, 400_000), "none": (0, 0)}
     names = {key: spark.range(*ends).selectExpr("string(id) name") for key, ends in ranges.items()}
     both, without, _ = sorted(rows_of(name_overlaps(names)))

@@ -1,7 +1,9 @@
 """Every plan against its SQL statement, or against Python where SQL cannot state its result."""
 
 import json
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -47,6 +49,11 @@ def test_plan_matches_on_empty_tables(spark, empty_dir, plan):
     assert_matches_sql(PLANS[plan](spark, empty_dir), empty_dir, STATEMENTS[plan])
 
 
+def test_every_plan_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^### (\w+)$", guide, re.MULTILINE)) == PLANS.keys()
+
+
 def test_audited_and_keyed_entries_give_the_entries_back(spark, odd_dir):
     entries = table_rows(odd_dir, "people")
     assert_rows(PLANS["key_people_by_name"](spark, odd_dir), [(e["name"], e) for e in entries])
