@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadquay.operators.joins import union_all
 from loadquay.operators.parsing import computed_once
 from loadquay.operators.skew import shuffle_partitions
 from loadquay.scratch import materialize
@@ -39,6 +40,7 @@ def near_neighbours(names: DataFrame, known: DataFrame, swaps: bool = False) ->
     them as ``suggestion``. A name that is known itself also has a group ``same``, and then counts
     among its own ``replaced`` candidates.
     """
+    names, known = _within_reach(names, known)
     probes = _variants(_places(names), _SHORTENED).withColumn("swapped", F.lit(False))
     if swaps:
         swapped = _variants(_places(names).where(_CAN_SWAP), _SWAPPED)
@@ -69,6 +71,16 @@ def near_neighbours(names: DataFrame, known: DataFrame, swaps: bool = False) ->
     )
 
 
+def _within_reach(names: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Leave out names that are two or more characters longer than all of the other side.
+
+    They can have no neighbour, and a stray text of many pages would be costly to take apart.
+    """
+    longest = [side.selectExpr("max(length(name)) AS longest") for side in (names, known)]
+    reach = union_all(longest).selectExpr("coalesce(min(longest), 0) + 1").first()[0]
+    return names.where(f"length(name) <= {reach}"), known.where(f"length(name) <= {reach}")
+
+
 def _places(names: DataFrame) -> DataFrame:
     # Spark sizes tasks by their input, which here is a small fraction of what they produce.
     spread = names.repartition(shuffle_partitions(names.sparkSession), "name")

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from loadquay.functions.delimited import csv_record, first_field
 from loadquay.jobs import export
+from loadquay.operators.joins import union_all
+from loadquay.operators.parsing import split_lines, split_rejects, width_problem
 from loadquay.operators.projection import join_text_columns
 from loadquay.reports.lines import split_losses, strict_split_check
 from loadquay.scratch import scratch_dataset, scratch_folder
 from loadquay.sinks.files import read_json_lines
+from loadquay.sinks.tables import replace_table
 from loadquay.sources.tables import read_table, table_path, table_view
 
 
@@ -30,6 +33,19 @@ def split_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_losses(read_table(spark, data_dir, "job_lines"))
 
 
+def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the malformed lines of the person feeds, which merges and joins skip."""
+    widths = {"email": 2, "job": 2, "phone": 2, "address": 2, "staff": 3}
+    rejects = []
+    for feed, width in widths.items():
+        split = split_lines(read_table(spark, data_dir, f"{feed}_lines"))
+        _, malformed = split_rejects(split, width_problem(width))
+        rejects.append(malformed.select(F.lit(feed).alias("feed"), "*"))
+    table = f"{scratch_dataset(spark, 'feeds')}.quarantine"
+    replace_table(union_all(rejects), table)
+    return spark.table(table)
+
+
 def select_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each warehouse entry as one unquoted line of its text columns."""
     return join_text_columns(read_table(spark, data_dir, "people"))

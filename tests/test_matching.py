@@ -53,7 +53,7 @@ def test_every_neighbour_is_counted_exactly_once(spark):
 
 
 def test_edits_are_named(spark):
-    names = name_frame(spark, ["Karin", "Kairn", "Karn", "Karrin", "Karen", "Kirna"])
+    names = name_frame(spark, ["Karin", "Kairn", "Karn", "Karrin", "Karen", "Kirna", "K" * 10**6])
     found = near_neighbours(names, name_frame(spark, ["Karin"]), swaps=True)
     assert_rows(
         found.where("name != 'Karin' OR edit = 'same'").drop("candidates"),
