@@ -71,7 +71,9 @@ def create_table(
     """Create a table with the columns and descriptions of ``schema``, unless it exists."""
     if spark.catalog.tableExists(table):
         return
-    location = location or version_folder(spark, table, new_version())
+    if location is None:
+        location = version_folder(spark, table, new_version())
+        storage.make_folder(spark, location)
     clauses = [f"CREATE TABLE {table} ({', '.join(map(_column_ddl, schema))}) USING parquet"]
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")

@@ -46,6 +46,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that the caller made itself."""
     file_system, location = _locate(spark, path)
