@@ -7,34 +7,35 @@ Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions"
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadquay.operators.skew import balanced_join
-from loadquay.scratch import materialize
+from loadquay.scratch import Workspace
 
 
-def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``(node, component)`` for every node on an edge ``(a, b)`` between different nodes.
 
-    ``component`` is one of the component's nodes. The graph is contracted across the cluster until
-    at most ``task_edges`` edges are left, and one task finishes that remainder.
+    ``component`` is one of the component's nodes. The graph is contracted until no edge is left;
+    then each pass, from the last to the first, hands its labels down to the nodes that it merged.
     """
-    edges = materialize(_simple(edges))
-    passes = []
-    while edges.count() > task_edges:
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
-
-    labels = materialize(_finish(edges))
-    for leaders in reversed(passes):
-        labels = materialize(_relabel(leaders, "component", labels))
-    return labels
+    with Workspace(edges.sparkSession) as work:
+        edges = work.store(_simple(edges))
+        passes = []
+        while not passes or not edges.isEmpty():
+            leaders = work.store(_leaders(edges, seed=len(passes)))
+            passes.append(leaders)
+            contracted = work.store(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+            work.release(edges)
+            edges = contracted
+
+        labels = passes.pop()
+        for leaders in reversed(passes):
+            handed_down = work.store(_relabel(leaders, "component", labels))
+            work.release(leaders, labels)
+            labels = handed_down
+        return work.result(labels)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -52,21 +53,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = balanced_join(rows, labels.toDF(column, "_label"), [column])
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = [batch[end] for end in ("a", "b") for batch in batches]
-        coded = pa.concat_arrays(ends).dictionary_encode()
-        a, b = coded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(coded.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": coded.dictionary, "component": coded.dictionary.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

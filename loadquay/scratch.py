@@ -1,11 +1,12 @@
 """Intermediate results that outlive the loss of an executor.
 
-Everything is kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Everything is kept in the shared folder that the cluster names in ``spark.checkpoint.dir``. The
+library never chooses a folder by itself.
 """
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,17 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadquay.errors import LoadError
 from loadquay.names import sql_literal, unique_name
+from loadquay.session import temporary_defaults
 from loadquay.storage import remove_folder
 
+# Environment variable for a local session that was started without ``spark.checkpoint.dir``.
+LOCAL_SCRATCH_VARIABLE = "LOADQUAY_LOCAL_SCRATCH"
+
+# Once rows are stored, nothing reads the shuffle files that led to them.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Small row groups bound a writer's memory and let several tasks share a file of wide rows.
+_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
+
 
 def scratch_root(spark: SparkSession) -> str:
-    """Return the shared scratch folder. Only a local session may do without the setting."""
+    """Return the shared scratch folder that the caller has named."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.partition("[")[0] == "local":
+        root = os.environ.get(LOCAL_SCRATCH_VARIABLE)
     if not root:
-        if context.master.partition("[")[0] != "local":
-            raise LoadError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="loadquay-")
+        raise LoadError("set spark.checkpoint.dir to a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -73,6 +83,39 @@ def staged(
         remove_folder(spark, folder)
 
 
+class Workspace:
+    """The intermediate tables of one job, as a context that removes them when it ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to a new scratch folder, free their shuffle files and read them back."""
+        folder = scratch_folder(self._spark, "work")
+        with temporary_defaults(self._spark, _FREE_SHUFFLES):
+            stored = _write_and_read(rows, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that nothing will read again."""
+        for table in tables:
+            remove_folder(self._spark, self._folders.pop(table))
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, unless they are stored already, so that they outlive the workspace."""
+        stored = rows if rows in self._folders else self.store(rows)
+        del self._folders[stored]
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. Lost partitions are computed again."""
@@ -86,5 +129,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _write_and_read(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
-    rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
+    writer = rows.write.options(**{**_ROW_GROUPS, **options})
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

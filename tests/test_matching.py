@@ -3,12 +3,14 @@
 import itertools
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from loadquay.operators.components import connected_components
 from loadquay.operators.near_match import near_neighbours
 from loadquay.plans.joining import link_contacts_transitively, suggest_near_names
+from loadquay.scratch import scratch_root
 from tests.support import assert_rows, feed_pairs, frame, rows_of, table_rows
 
 
@@ -67,13 +69,12 @@ def test_edits_are_named(spark):
     )
 
 
-@pytest.mark.parametrize("task_edges", [10_000, 40])
-def test_components_of_chains_stars_and_pairs(spark, task_edges):
+def test_components_of_chains_stars_and_pairs(spark):
     nodes = [f"n{no}" for no in random.Random(1).sample(range(400), 400)]
     edges = [*itertools.pairwise(nodes[:150]), *((nodes[150], node) for node in nodes[151:300])]
     edges += [*zip(nodes[300::2], nodes[301::2]), (nodes[1], nodes[0]), (nodes[0], nodes[0])]
     members = defaultdict(set)
-    labels = rows_of(connected_components(frame(spark, "a string, b string", edges), task_edges))
+    labels = rows_of(connected_components(frame(spark, "a string, b string", edges)))
     for node, component in labels:
         members[component].add(node)
     assert len(labels) == len(nodes)
@@ -82,10 +83,17 @@ def test_components_of_chains_stars_and_pairs(spark, task_edges):
 
 def test_contraction_alone_finishes_a_graph(spark, large):
     edges = frame(spark, "a int, b int", [(1, 2), (2, 3), (3, 4), (8, 9)])
-    label = dict(rows_of(connected_components(edges, task_edges=0)))
+    label = dict(rows_of(connected_components(edges)))
     assert label[1] == label[2] == label[3] == label[4] != label[8] == label[9]
 
 
+def test_a_long_chain_leaves_only_its_labels_in_scratch(spark):
+    before = set(Path(scratch_root(spark)).iterdir())
+    labels = connected_components(spark.range(3_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert_rows(labels.selectExpr("count(*)", "count(DISTINCT component)"), [(3_001, 1)])
+    assert len(set(Path(scratch_root(spark)).iterdir()) - before) == 1
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_suggestions_for_unmatched_names(spark, request, folder):
     folder = request.getfixturevalue(folder)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loadquay.errors import LoadError
-from loadquay.scratch import scratch_folder, scratch_root
+from loadquay.scratch import LOCAL_SCRATCH_VARIABLE, scratch_folder, scratch_root
 from loadquay.session import build_session, run_together, side_session, temporary_defaults
 from tests.support import settings
 
@@ -41,7 +41,21 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_on_a_local_folder(master):
+def test_a_cluster_never_falls_back_on_a_local_folder(master, monkeypatch):
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, "/local/disk")
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(LoadError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_needs_a_folder_from_its_caller(monkeypatch):
+    folders = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    monkeypatch.delenv(LOCAL_SCRATCH_VARIABLE, raising=False)
+    with pytest.raises(LoadError, match="spark.checkpoint.dir"):
+        scratch_root(session)
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, "/local/disk")
+    assert [scratch_root(session)] == folders == ["/local/disk"]
