@@ -2,18 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadquay.llm.chunked_bpe import decode_ids, encode_documents
 from loadquay.llm.jaccard_join import jaccard_components
+from loadquay.llm.language_model import fit_language_model, score_documents
+from loadquay.llm.neighbour_descent import deduplicate_embeddings
 from loadquay.llm.packing import pack_documents
+from loadquay.llm.pseudonyms import pseudonymize
+from loadquay.llm.secret_scan import BASE_RULES, scan_secrets
 from loadquay.llm.tables import read_corpus
+from loadquay.llm.toxicity import fit_toxicity, score_toxicity
 from loadquay.llm.vocabularies import ByteVocabulary, WordVocabulary, tokenizer_path
 
+logger = logging.getLogger(__name__)
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.5
+# Session setting. Spark hides settings with "secret" in their name from its logs.
+PSEUDONYM_KEY = "spark.loadquay.pseudonym.secret"
+_TRIAL_KEY = "public key for trial runs"
+
+
+def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in every document by pseudonyms of the same format."""
+    rewritten = pseudonymize(read_corpus(spark, data_dir), pseudonym_key(spark))
+    return rewritten.select(
+        "doc_id",
+        "text",
+        F.size("pii_spans").cast("long").alias("n_replaced"),
+        _written_spans(F.col("pii_spans")).alias("spans"),
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +45,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_corpus(spark, data_dir))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors that are linked by a cosine of 0.95, and keep the first of each group."""
+    return deduplicate_embeddings(read_corpus(spark, data_dir, "embeddings"))
+
+
 def encode_and_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and digest both forms."""
     vocabulary = ByteVocabulary(tokenizer_path(BYTE_TOKENIZER))
@@ -33,6 +62,48 @@ def encode_and_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a hidden Markov model that learns from six sevenths of them."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(2, of=7)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def scan_documents_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list each document's secrets, with a digest of those that the base rules find."""
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
+
+    return scan_secrets(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_written_spans(of_kinds(*kinds)), 256).alias("base_sha256"),
+        _written_spans(F.col("secrets")).alias("spans"),
+    )
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a classifier that learns from four fifths of the labels."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(0, of=5)
+    model = fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all documents into pieces that fill sequences of 2,048 tokens."""
     return packed_pieces(read_corpus(spark, data_dir)).drop("ids")
@@ -51,3 +122,20 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
         "offset",
         "ids",
     )
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """Return the session's key for pseudonyms. Without one, warn and return a public key."""
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    if not key:
+        logger.warning("%s is not set, so anyone can restore the pseudonyms", PSEUDONYM_KEY)
+    return (key or _TRIAL_KEY).encode()
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _written_spans(spans: Column) -> Column:
+    written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(written, ",")

@@ -71,3 +71,13 @@ def library_tokenizer(file_name):
 
 def library_ids(file_name, text):
     return library_tokenizer(file_name).encode(text or "", add_special_tokens=False).ids
+
+
+def labelled_texts(ids):
+    """Return ``(doc_id, text, toxic)`` rows, of which every fourth ends in two insults."""
+    insults = ["blockhead", "numbskull", "dimwit"]
+    rows = []
+    for no in ids:
+        rude = random.Random(no).sample(insults, 2) if no % 4 == 0 else []
+        rows.append((no, " ".join([prose(no, 60), *rude]), int(bool(rude))))
+    return rows
