@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from loadquay.names import quoted
 from loadquay.operators.joins import one_per_key, union_all
-from loadquay.operators.ordered import number_rows
-from loadquay.operators.skew import balanced_join
+from loadquay.operators.ordered import number_rows, ordered_blocks
+from loadquay.operators.skew import balanced_join, hot_key_test
 from loadquay.scratch import materialize
 
 
@@ -42,9 +42,30 @@ def cogroup(sides: Mapping[str, Side], on: str, order_by: Sequence[str] = ()) ->
     """Return one row per key found in any side, with a complete list per side.
 
     Lists ascend by ``order_by``, then by their elements, nulls first. A side without the key has
-    an empty list. Null keys form one group. Any number of sides costs a single shuffle.
+    an empty list. Null keys form one group. Any number of sides costs a single shuffle, except for
+    hot keys. Those are cut into ordered blocks, which many tasks sort and rid of their ``order_by``
+    columns, so that the task with the final row only joins finished lists end to end.
     """
-    return _tagged(sides, on, order_by).groupBy(on).agg(*map(_sorted_list, sides))
+    tagged = _tagged(sides, on, order_by)
+    is_hot = hot_key_test(tagged, [on])
+    if is_hot is None:
+        return tagged.groupBy(on).agg(*map(_sorted_list, sides))
+    names = list(map(quoted, sides))
+    hot = (
+        ordered_blocks(tagged.where(is_hot), on, names)
+        .groupBy(on, "_block")
+        .agg(*map(_sorted_list, sides))
+        .groupBy(on)
+        .agg(F.sort_array(F.collect_list(F.struct("_block", *names))).alias("_blocks"))
+        .select(on, *(F.expr(f"flatten(_blocks.{name}) AS {name}") for name in names))
+    )
+    return tagged.where(~is_hot).groupBy(on).agg(*map(_sorted_list, sides)).union(hot)
+
+
+def cogroup_unordered(sides: Mapping[str, Side], on: str) -> DataFrame:
+    """Like :func:`cogroup`, with lists in any order. They are gathered before the shuffle."""
+    lists = (F.expr(f"collect_list({name})._element AS {name}") for name in map(quoted, sides))
+    return _tagged(sides, on, ()).groupBy(on).agg(*lists)
 
 
 def cogroup_pages(

@@ -20,6 +20,18 @@ from loadquay.scratch import checkpoint
 _BLOCK = "_block"
 
 
+def ordered_blocks(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Cut rows, in the order of ``key`` and ``order_by``, into one numbered ``_block`` per task."""
+    # The input partition is the last sort column, so that even identical rows can be cut apart.
+    # Range bounds come from a sample; the checkpoint lets every reader see the same blocks.
+    tasks = shuffle_partitions(rows.sparkSession)
+    return checkpoint(
+        rows.withColumn(_BLOCK, F.spark_partition_id())
+        .repartitionByRange(tasks, key, *order_by, _BLOCK)
+        .withColumn(_BLOCK, F.spark_partition_id())
+    ).repartitionById(tasks, _BLOCK)
+
+
 def number_rows(rows: DataFrame, key: str, order_by: Sequence[str], into: str) -> DataFrame:
     """Number the rows of each key from 1 in ``order_by`` order, in the new column ``into``."""
 
@@ -150,15 +162,7 @@ def _by_key_in_order(
     if is_hot is None:
         return within(rows, whole_keys)
 
-    # The input partition is the last sort column, so that even identical rows can be cut apart.
-    # Range bounds come from a sample; the checkpoint lets every reader see the same blocks.
-    tasks = shuffle_partitions(rows.sparkSession)
-    blocks = checkpoint(
-        rows.where(is_hot)
-        .withColumn(_BLOCK, F.spark_partition_id())
-        .repartitionByRange(tasks, key, *order_by, _BLOCK)
-        .withColumn(_BLOCK, F.spark_partition_id())
-    ).repartitionById(tasks, _BLOCK)
+    blocks = ordered_blocks(rows.where(is_hot), key, order_by)
     ordinary = within(rows.where(~is_hot), whole_keys)
     in_blocks = within(blocks, Window.partitionBy(key, _BLOCK).orderBy(*order_by))
     hot = across(in_blocks, Window.partitionBy(key).orderBy(_BLOCK))
@@ -167,5 +171,6 @@ def _by_key_in_order(
 
 def _with_summary(blocks: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     # Blocks are ranges of keys, so the summary has at most one row per hot key plus one per block.
-    bounded = F.broadcast(summary.withColumnsRenamed({key: "_key", _BLOCK: "_summed_block"}))
-    return blocks.join(bounded, F.expr(f"{quoted(key)} <=> _key AND {_BLOCK} = _summed_block"))
+    # Spark measures it, and broadcasts it if it is within the session's threshold.
+    renamed = summary.withColumnsRenamed({key: "_key", _BLOCK: "_summed_block"})
+    return blocks.join(renamed, F.expr(f"{quoted(key)} <=> _key AND {_BLOCK} = _summed_block"))

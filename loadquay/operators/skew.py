@@ -16,13 +16,13 @@ from pyspark.sql.types import AtomicType
 from loadquay.errors import SchemaMismatchError
 from loadquay.names import quoted
 
-# Session setting: the number of rows from which a key is spread over several tasks.
+# Session setting: the number of rows from which a key is spread over several tasks. Without it, a
+# key is hot from half of a task's share of the rows, so there are at most two hot keys per task.
 HOT_KEY_ROWS = "spark.loadquay.hotKeyRows"
 
-_DEFAULT_HOT_KEY_ROWS = 20_000
+_MIN_HOT_KEY_ROWS = 20_000
+_HOT_KEYS_PER_TASK = 2
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-# Any key beyond these holds under 1/2000 of the rows and takes the ordinary path.
-_MAX_HOT_KEYS = 2_000
 _TASKS_PER_GROUP = 1_000
 _SALT = "_salt"
 
@@ -32,10 +32,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the size that Spark expects of ``rows``; for a plain scan, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def task_group() -> Column:
@@ -50,22 +54,25 @@ def task_group() -> Column:
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return a condition on ``keys`` that holds for the hot keys of ``rows``, or None if none is.
 
-    This scans the key columns once. Only a bounded list of key hashes leaves the executors.
+    This scans the key columns once, and only the hashes of the hot keys leave the executors.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    chosen_rows = spark.conf.get(HOT_KEY_ROWS, None)
+    hot_rows = int(chosen_rows or _MIN_HOT_KEY_ROWS)
     sampled_rows = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    hottest = (
-        rows.sample(fraction=sampled_rows / hot_rows, seed=0)
-        .groupBy(F.expr(f"{key_hash} AS key_hash"))
-        .count()
-        .where(f"count >= {sampled_rows}")
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    if not hottest:
+    sample = rows.sample(fraction=sampled_rows / hot_rows, seed=0).selectExpr(f"{key_hash} AS key")
+    # The rollup adds the size of the whole sample, which sorts first.
+    frequent = sample.rollup("key").count().where(f"count >= {sampled_rows}")
+    if chosen_rows:
+        hot = frequent.where("key IS NOT NULL").collect()
+    else:
+        shares = _HOT_KEYS_PER_TASK * shuffle_partitions(spark)
+        ranked = frequent.orderBy(F.desc("count"), "key").take(shares + 1)
+        hot = [row for row in ranked[1:] if row["count"] * shares >= ranked[0]["count"]]
+    if not hot:
         return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hottest)})")
+    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key}L' for row in hot)})")
 
 
 def balanced_join(

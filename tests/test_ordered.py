@@ -5,8 +5,10 @@ from itertools import groupby
 
 import pytest
 
-from loadquay.operators.ordered import as_of_join, number_rows, value_periods
-from tests.support import assert_rows, frame, largest_share
+from loadquay.operators.cogroup import Side, cogroup
+from loadquay.operators.ordered import as_of_join, number_rows, ordered_blocks, value_periods
+from loadquay.operators.skew import hot_key_test
+from tests.support import assert_rows, frame, largest_share, physical_plan
 
 SCHEMA = "k string, t int, id int, v string"
 
@@ -59,3 +61,22 @@ def test_one_key_of_identical_rows_is_not_left_to_one_task(spark):
     numbered = number_rows(rows, "k", ["t"], "no")
     assert numbered.select("no").distinct().count() == 100_000
     assert largest_share(numbered.where("no > 0")) < 0.5
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark, large):
+    rows = spark.range(6_001).selectExpr("id DIV 2 AS k")
+    assert_rows(rows.where(~hot_key_test(rows, ["k"])), [(3_000,)])
+
+
+def test_without_a_setting_a_key_is_hot_by_its_share_of_a_task(spark):
+    rows = spark.range(4_000_000).selectExpr("IF(id % 2 = 0, -1, id % 80) AS k")
+    assert_rows(rows.where(hot_key_test(rows, ["k"])).distinct(), [(-1,)])
+
+
+def test_a_name_with_half_of_the_rows_is_sorted_in_blocks(spark):
+    rows = spark.range(0, 80_000, numPartitions=4).selectExpr("IF(id % 2 = 0, 0, id) AS k", "id")
+    sides = {"down": Side(rows.selectExpr("*", "-id AS t"), "id")}
+    assert largest_share(ordered_blocks(rows.where("k = 0"), "k", ["id"]).where("id >= 0")) < 0.25
+    groups = cogroup(sides, "k", ["t"])
+    assert "_block" in physical_plan(groups)
+    assert_rows(groups.where("k < 2"), [(0, list(range(79_998, -1, -2))), (1, [1])])
