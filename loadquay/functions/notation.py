@@ -11,6 +11,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadquay.functions.text import ascii_lower
+
 DEFAULT_TIME_FORMAT = "%Y-%m-%d %H:%M:%S %Z"
 
 # The accepted notations.
@@ -23,19 +25,28 @@ _DATE = rf"{_YEAR}-\d\d?-\d\d?"
 _TIME = r"\d\d?:\d\d?:\d\d?"
 _ZONE = r"(?i:UTC|GMT)"
 
-# What each directive of a time format matches.
+_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+
+# What each directive of a time format matches. Ranges tell apart numbers that touch each other.
 _DIRECTIVES = {
-    "%Y": rf"(?<Y>{_YEAR})",
-    "%m": r"(?<m>\d\d?)",
-    "%d": r"(?<d>\d\d?)",
-    "%H": r"(?<H>\d\d?)",
-    "%M": r"(?<M>\d\d?)",
-    "%S": r"(?<S>\d\d?)",
+    "%Y": _YEAR,
+    "%y": r"\d\d",
+    "%m": r"1[0-2]|0?[1-9]",
+    "%B": f"(?i){'|'.join(_MONTHS)}",
+    "%b": f"(?i){'|'.join(month[:3] for month in _MONTHS)}",
+    "%d": r"3[01]|[12]\d|0?[1-9]",
+    "%j": r"36[0-6]|3[0-5]\d|[12]\d\d|0?[1-9]\d|0{0,2}[1-9]",
+    "%H": r"2[0-3]|[01]?\d",
+    "%I": r"1[0-2]|0?[1-9]",
+    "%p": "(?i)[AP]M",
+    "%M": r"[0-5]?\d",
+    "%S": r"[0-5]?\d",
+    "%f": r"\d{1,6}",
     "%Z": _ZONE,
     "%%": "%",
 }
-# The value of each part of a time that a format leaves out.
-_OMITTED_PARTS = {"Y": "1900", "m": "1", "d": "1", "H": "0", "M": "0", "S": "0"}
 
 
 def to_integer(text: Column) -> Column:
@@ -66,19 +77,22 @@ def year_start(text: Column) -> Column:
 def to_datetime(text: Column, time_format: str = DEFAULT_TIME_FORMAT) -> Column:
     """Read a clock reading without a zone, by the first format that fits the whole text.
 
-    ``time_format`` is tried first, then ``%Y-%m-%d %H:%M:%S``, then ``%Y-%m-%d``. It may use the
-    directives ``%Y %m %d %H %M %S`` and ``%Z``, which stands for UTC or GMT.
+    ``time_format`` is tried first, then ``%Y-%m-%d %H:%M:%S``, then ``%Y-%m-%d``.
     """
     if time_format == DEFAULT_TIME_FORMAT:
         fits = text.rlike(rf"\A{_DATE}(?: {_TIME}(?: {_ZONE})?)?\z")
         return F.when(fits, F.substring_index(text, " ", 2).try_cast("timestamp_ntz"))
-    standard = F.when(text.rlike(rf"\A{_DATE}(?: {_TIME})?\z"), text.try_cast("timestamp_ntz"))
-    return F.coalesce(_formatted_datetime(text, time_format), standard)
+    return F.coalesce(formatted_datetime(text, time_format), standard_datetime(text))
 
 
 def to_timestamp(text: Column, time_format: str = DEFAULT_TIME_FORMAT) -> Column:
     """Read an instant: the clock reading of :func:`to_datetime`, taken as UTC."""
-    since_epoch = to_datetime(text, time_format) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return as_instant(to_datetime(text, time_format))
+
+
+def as_instant(reading: Column) -> Column:
+    """Take a clock reading as UTC."""
+    since_epoch = reading - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_seconds(since_epoch.cast("bigint"))
 
 
@@ -87,16 +101,48 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def _formatted_datetime(text: Column, time_format: str) -> Column:
+def standard_datetime(text: Column) -> Column:
+    """Read ``%Y-%m-%d %H:%M:%S`` or ``%Y-%m-%d``."""
+    return F.when(text.rlike(rf"\A{_DATE}(?: {_TIME})?\z"), text.try_cast("timestamp_ntz"))
+
+
+def formatted_datetime(text: Column, time_format: str) -> Column:
+    """Read a clock reading in one format, in whole seconds.
+
+    The directives ``%Y %y %m %B %b %d %j %H %I %p %M %S %f`` mean what they do for ``strptime``,
+    with English words in any case, and ``%Z`` is UTC or GMT. Other characters match themselves.
+    """
     tokens = re.findall(r"%.?|[^%]+", time_format)
-    unsupported = [token for token in tokens if token[0] == "%" and token not in _DIRECTIVES]
-    if unsupported:
+    directives = [token for token in tokens if token[0] == "%"]
+    if unsupported := [token for token in directives if token not in _DIRECTIVES]:
         raise ValueError(f"time format {time_format!r} has unsupported directives {unsupported}")
-    body = "".join(_DIRECTIVES.get(token) or re.escape(token) for token in tokens)
+    body = "".join(f"({_DIRECTIVES[t]})" if t in _DIRECTIVES else re.escape(t) for t in tokens)
     pattern = rf"\A{body}\z"
-    parts = {
-        part: f"${{{part}}}" if f"%{part}" in tokens else omitted
-        for part, omitted in _OMITTED_PARTS.items()
-    }
-    standard = F.regexp_replace(text, pattern, "{Y}-{m}-{d} {H}:{M}:{S}".format(**parts))
-    return F.when(text.rlike(pattern), standard.try_cast("timestamp_ntz"))
+
+    parts = {"%Y": F.lit(1900), "%m": F.lit(1), "%d": F.lit(1)}
+    parts |= dict.fromkeys(["%H", "%M", "%S", "%p"], F.lit(0))
+    for group, directive in enumerate(directives, start=1):
+        parts |= _time_part(directive, F.regexp_extract(text, pattern, group))
+    hour = parts["%I"] % 12 + parts["%p"] if "%I" in parts else parts["%H"]
+    clock = (hour, parts["%M"], parts["%S"])
+    if "%j" not in parts:
+        reading = F.try_make_timestamp_ntz(parts["%Y"], parts["%m"], parts["%d"], *clock)
+    else:
+        # Days are counted on from 1 January, which must not lead into the next year.
+        new_year = F.try_make_timestamp_ntz(parts["%Y"], F.lit(1), F.lit(1), *clock)
+        last_day = F.dayofyear(F.make_date(parts["%Y"], F.lit(12), F.lit(31)))
+        reading = F.when(parts["%j"] <= last_day, new_year + F.make_dt_interval(parts["%j"] - 1))
+    return F.when(text.rlike(pattern), reading)
+
+
+def _time_part(directive: str, written: Column) -> dict[str, Column]:
+    """Return the number that a directive's text stands for, under the directive of its part."""
+    number = written.try_cast("int")
+    if directive == "%y":
+        return {"%Y": number + F.when(number >= 69, 1900).otherwise(2000)}
+    if directive in ("%B", "%b"):
+        short_names = F.lit([month[:3].lower() for month in _MONTHS])
+        return {"%m": F.array_position(short_names, ascii_lower(written.substr(1, 3))).cast("int")}
+    if directive == "%p":
+        return {"%p": F.when(ascii_lower(written) == "pm", 12).otherwise(0)}
+    return {directive: number}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 import string
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
@@ -26,9 +27,10 @@ _UTF8_SEQUENCES = (
 
 
 def decode_text(raw: Column, encoding: str = DEFAULT_ENCODING) -> Column:
-    """Decode bytes as UTF-8, ISO-8859-1 or ASCII, discarding those that the encoding forbids.
+    """Decode bytes in any encoding that Python knows, discarding those that it forbids.
 
-    A U+FFFD that the sender encoded properly is kept.
+    A U+FFFD that the sender encoded properly is kept. UTF-8 and all code pages with one byte per
+    character are built-in expressions; others, such as Shift JIS, are decoded in Arrow batches.
     """
     codec = codecs.lookup(encoding).name
     one_character_per_byte = F.decode(raw.cast("binary"), "ISO-8859-1")
@@ -36,8 +38,10 @@ def decode_text(raw: Column, encoding: str = DEFAULT_ENCODING) -> Column:
         return one_character_per_byte
     if codec == "ascii":
         return F.regexp_replace(one_character_per_byte, r"[\x80-\xFF]", "")
+    if _is_code_page(codec):
+        return F.translate(one_character_per_byte, *_differences_from_latin(codec))
     if codec != "utf-8":
-        raise ValueError(f"unsupported encoding {encoding!r}: use UTF-8, ISO-8859-1 or ASCII")
+        return _decoded_in_python(raw.cast("binary"), codec)
     text = raw.cast("string")
     sequence_or_stray_byte = rf"({'|'.join(_UTF8_SEQUENCES)})|[\x80-\xFF]"
     well_formed = F.regexp_replace(one_character_per_byte, sequence_or_stray_byte, "$1")
@@ -45,6 +49,26 @@ def decode_text(raw: Column, encoding: str = DEFAULT_ENCODING) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
+def decode_with_fallback(raw: Column, fallback: str) -> Column:
+    """Decode a whole value as UTF-8 if it is well-formed, and else in the encoding ``fallback``.
+
+    The struct has ``used_encoding``, ``text`` and ``discarded_bytes``, which counts the bytes to
+    which the fallback, a code page with one byte per character, assigns none. Null counts as empty.
+    """
+    if not _is_code_page(fallback):
+        raise ValueError(f"{fallback!r} is not a code page with one byte per character")
+    raw = F.coalesce(raw.cast("binary"), F.lit(b""))
+
+    def outcome(encoding: str, text: Column, discarded: Column) -> Column:
+        used = F.lit(encoding).alias("used_encoding")
+        return F.struct(used, text.alias("text"), discarded.alias("discarded_bytes"))
+
+    as_utf8, legacy = raw.cast("string"), decode_text(raw, fallback)
+    return F.when(F.is_valid_utf8(as_utf8), outcome("UTF-8", as_utf8, F.lit(0))).otherwise(
+        outcome(fallback, legacy, F.length(raw) - F.length(legacy))
+    )
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower the letters A to Z and leave all others as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -60,6 +84,27 @@ def skeleton(name: Column) -> Column:
     return F.regexp_replace(_normalized_lower(name, "NFKD"), r"[^\p{L}\p{N}]+", "")
 
 
+def _is_code_page(encoding: str) -> bool:
+    codec = codecs.lookup(encoding)
+    module = sys.modules[codec.incrementaldecoder.__module__]
+    return codec.name in ("ascii", "iso8859-1") or hasattr(module, "decoding_table")
+
+
+def _differences_from_latin(codec: str) -> tuple[str, str]:
+    """Return the arguments of ``translate``, which deletes the characters that it lists last."""
+    decoded = {chr(byte): bytes([byte]).decode(codec, "ignore") for byte in range(256)}
+    changed = sorted((c for c in decoded if decoded[c] != c), key=lambda c: not decoded[c])
+    return "".join(changed), "".join(map(decoded.get, changed))
+
+
+def _decoded_in_python(raw: Column, codec: str) -> Column:
+    @F.pandas_udf("string")
+    def decoded(values: pd.Series) -> pd.Series:
+        return values.map(lambda value: value.decode(codec, "ignore"), na_action="ignore")
+
+    return decoded(raw)
+
+
 def _normalized_lower(text: Column, form: str) -> Column:
     # Spark has no Unicode normalisation. The function is local so that it is shipped by value.
     @F.pandas_udf("string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta, timezone
 
 import duckdb
@@ -96,7 +96,8 @@ def rows_of(result):
 
 
 def assert_rows(result, expected):
-    assert Counter(rows_of(result)) == Counter(map(plain, expected))
+    found, wanted = Counter(rows_of(result)), Counter(map(plain, expected))
+    assert found == wanted, f"extra {list(found - wanted)[:3]}, absent {list(wanted - found)[:3]}"
 
 
 def largest_share(rows):
@@ -110,6 +111,21 @@ def read_csv_line(line):
     return next(csv.reader([line]), [])
 
 
+def read_time(text, formats):
+    """Read a time in whole seconds by the first format that fits, or give None.
+
+    Unlike Python, this keeps white space and a literal T exact, and day 366 within its year.
+    """
+    for time_format in formats:
+        literals = " \tT" if "T" in time_format else " \t"
+        if text.isascii() and all(text.count(c) == time_format.count(c) for c in literals):
+            with suppress(ValueError):
+                moment = datetime.strptime(text, time_format).replace(microsecond=0)
+                if not (time_format.endswith("%j") and text.endswith("366") and moment.month == 1):
+                    return moment
+    return None
+
+
 def table_rows(data_dir, table):
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 

@@ -5,14 +5,14 @@ import io
 import itertools
 import posixpath
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadquay.functions import delimited, notation, paths, text, times
-from tests.support import frame, read_csv_line, rows_of, settings
+from tests.support import frame, read_csv_line, read_time, rows_of, settings
 
 INF, NAN = float("inf"), "NaN"
 ALL_SHORT_LINES = ["".join(c) for size in range(9) for c in itertools.product('a,"', repeat=size)]
@@ -109,11 +109,30 @@ def test_a_given_time_format_replaces_only_the_first_default(spark):
     }
     read = evaluate(spark, lambda value: notation.to_timestamp(value, "%d.%m.%Y (%Hh%M)"), expected)
     assert read == expected
-    with pytest.raises(ValueError, match="%j"):
-        notation.to_timestamp(F.col("value"), "%Y-%j")
+    with pytest.raises(ValueError, match="%U"):
+        notation.to_timestamp(F.col("value"), "%Y-%U")
 
 
-@pytest.mark.parametrize("encoding", ["utf-8", "ISO-8859-1", "ascii"])
+@pytest.mark.parametrize(
+    "time_format",
+    ["%d-%b-%y %I:%M %p", "%B %d, %Y", "%Y-%m-%d_%H:%M:%S.%f", "%Y/%j", "%Y%m%d%H%M%%", "%y %I"],
+)
+def test_time_formats_agree_with_python(spark, time_format):
+    rng = random.Random(0)
+    texts = ["2023/366", "2024/366", "9999/366", "29-feb-00 12:00 am", "May 1, 0000", "69 12", ""]
+    for _ in range(1_000):
+        moment = datetime(1950, 1, 1) + timedelta(days=rng.uniform(0, 50_000))
+        written = rng.choice([str, str.lower, str.upper])(moment.strftime(time_format))
+        place = rng.choice([at for at, character in enumerate(written) if character.isalnum()])
+        texts += [written, written[:place] + rng.choice(["", "0", "3", "x"]) + written[place + 1 :]]
+    expected = {written: read_time(written, [time_format]) for written in texts}
+    read = evaluate(spark, lambda value: notation.formatted_datetime(value, time_format), expected)
+    assert read == expected
+
+
+@pytest.mark.parametrize(
+    "encoding", ["utf-8", "ISO-8859-1", "ascii", "cp1252", "ISO-8859-15", "cp1251", "shift_jis"]
+)
 def test_decoding_discards_the_same_bytes_as_python(spark, encoding):
     rng = random.Random(0)
     alphabet = b"a\n\x00\x80\x8f\x90\x9f\xa0\xbd\xbf\xc0\xc2\xe0\xe2\xed\xef\xf0\xf4\xf5\xff"
