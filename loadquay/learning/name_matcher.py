@@ -2,58 +2,49 @@
 
 Names are compared by their skeletons, which ignore case, accents, spacing and punctuation. An
 unmatched name's candidates are the warehouse skeletons that equal its own or are one typing error
-away. Where both sides have a personal email, sharing it confirms that the candidate is right. A
-logistic regression learns from those cases which kinds of difference to trust, and then judges
-all candidates by their spelling alone.
-
-People have several emails, so a right candidate is confirmed only some of the time. That rate is
-measured on the equal skeletons and divided out, as in Elkan and Noto, "Learning Classifiers from
-Only Positive and Unlabeled Data" (2008).
+away. An email that only one warehouse skeleton has is personal, and tells whose name a spelling is.
+So a spelling with such an email is a right example with that owner, and a wrong one with every
+other candidate. Close names within the warehouse that have different owners are wrong examples too.
+A logistic regression learns from these which differences are slips, and scores every candidate by
+its spelling alone.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadquay.feeds import feed_records
 from loadquay.functions.text import skeleton
 from loadquay.operators.joins import one_per_key
-from loadquay.operators.near_match import near_neighbours
+from loadquay.operators.near_match import near_pairs
 from loadquay.operators.skew import balanced_join
 from loadquay.scratch import checkpoint, materialize
 from loadquay.sources.lines import LINE_KEY
 from loadquay.sources.tables import ENTRY_ORDER
 
 _EMAIL = "nullif(lower(trim(email)), '')"
+_TYPED = "IF(edit IN ('added', 'replaced'), substr(skeleton, place, 1), '')"
+_MEANT = "IF(edit IN ('dropped', 'replaced'), substr(suggestion, place, 1), '')"
 
 # What the model knows about a candidate. All values are coarse, so that training examples can be
 # counted instead of listed.
-_FEATURES = (
-    "edit = 'same'",
-    "edit = 'swapped'",
-    "edit = 'added'",
-    "edit = 'dropped'",
-    "edit = 'added' AND substr(skeleton, place, 1) = substr(skeleton, place + 1, 1)",
-    "edit != 'same' AND place <= 3",
-    "edit != 'same' AND place > length(skeleton) - 3",
-    "substr(skeleton, place, sign(place)) BETWEEN '0' AND '9'",
-    "rivals > 0",
-    "floor(log2(length(skeleton)))",
-    "floor(log2(line_count))",
-)
-
-
-@dataclass(frozen=True)
-class Matcher:
-    """A trained model: the chance that an email confirms a candidate, and a right candidate."""
-
-    regression: LogisticRegressionModel
-    confirmation_rate: float
+_FEATURES = {
+    "edit": "edit",
+    "typed": f"concat(edit, {_TYPED})",
+    "meant": f"concat(edit, {_MEANT})",
+    "doubled": f"edit = 'added' AND {_TYPED} = substr(skeleton, place + 1, 1)",
+    "digit": f"concat({_TYPED}, {_MEANT}) RLIKE '[0-9]'",
+    "near_start": "edit != 'same' AND place <= 3",
+    "near_end": "edit != 'same' AND place > length(skeleton) - 3",
+    "length": "floor(log2(length(skeleton)))",
+    "rarity": "floor(log2(entry_count))",
+}
+_FEATURE_SLOTS = 1 << 12
 
 
 def match_missed_records(
@@ -61,23 +52,24 @@ def match_missed_records(
 ) -> DataFrame:
     """Enrich the email records whose exact name the warehouse lacks.
 
-    Every such record is returned. Where its best candidate is at least as likely as
-    ``threshold``, ``matched_name``, ``job`` and ``match_probability`` are set; else they are null.
+    Every such record is returned. Where its best candidate scores at least ``threshold``,
+    ``matched_name``, ``job`` and ``match_score`` are set; else they are null. The score lies
+    between 0 and 1, but reflects the mix of the examples and is no calibrated probability.
     """
     missed, entries = missed_records(email_lines, people), warehouse_entries(people)
     candidates = materialize(labelled_candidates(missed, entries))
-    scored = score_candidates(candidates, train_matcher(candidates))
-    likely = scored.where(F.col("match_probability") >= threshold).select(
-        "name", "suggestion", "match_probability"
+    scored = score_candidates(candidates.where("is_missed"), train_matcher(candidates))
+    likely = scored.where(F.col("match_score") >= threshold).selectExpr(
+        "skeleton", "suggestion", "match_score", "edit = 'same' AS is_same"
     )
-    best = one_per_key(likely, ["name"], ["match_probability"], last=True)
+    best = one_per_key(likely, ["skeleton"], ["is_same", "match_score"], last=True)
     firsts = one_per_key(entries.drop("email"), ["skeleton"], ENTRY_ORDER).selectExpr(
         "skeleton AS suggestion", "name AS matched_name", "job"
     )
     matches = best.join(firsts, "suggestion").select(
-        "name", "matched_name", "job", "match_probability"
+        "skeleton", "matched_name", "job", "match_score"
     )
-    return balanced_join(missed.drop("skeleton"), materialize(matches), ["name"])
+    return balanced_join(missed, materialize(matches), ["skeleton"]).drop("skeleton")
 
 
 def missed_records(email_lines: DataFrame, people: DataFrame) -> DataFrame:
@@ -93,81 +85,73 @@ def warehouse_entries(people: DataFrame) -> DataFrame:
 
 
 def labelled_candidates(missed: DataFrame, entries: DataFrame) -> DataFrame:
-    """Return ``(name, suggestion, edit, evidence, label)`` for every candidate of a missed name.
+    """Return every candidate ``suggestion`` of every missed or warehouse ``skeleton``.
 
-    ``label`` is 1 if name and candidate share a personal email, 0 if both have emails but share
-    none, and null if the emails cannot tell. An email is personal if one warehouse skeleton has it.
+    ``is_missed`` tells whether a missed record has the skeleton, and ``edit`` and ``evidence``
+    describe the difference. ``label`` is 1 if the candidate owns one of the skeleton's emails, 0 if
+    only others do, and null if the emails cannot tell.
     """
+    uses = materialize(
+        missed.selectExpr("skeleton", f"{_EMAIL} AS email", "true AS is_missed")
+        .union(entries.selectExpr("skeleton", _EMAIL, "false"))
+        .where("skeleton != ''")
+        .groupBy("skeleton", "email")
+        .agg(F.expr("any(is_missed) AS is_missed"), F.expr("count_if(NOT is_missed) AS entries"))
+    )
     owners = materialize(
-        entries.groupBy(F.expr(f"{_EMAIL} AS email"))
-        .agg(F.expr("min(skeleton) AS suggestion"), F.expr("max(skeleton) AS other"))
-        .where("email IS NOT NULL AND suggestion = other")
-        .drop("other")
+        uses.where("entries > 0 AND email IS NOT NULL")
+        .groupBy("email")
+        .agg(F.expr("min(skeleton) AS suggestion"), F.expr("count(*) AS holders"))
+        .where("holders = 1")
     )
-    used = missed.selectExpr("name", f"{_EMAIL} AS email").distinct()
-    confirmed = balanced_join(used, owners, ["email"], "inner").selectExpr(
-        "name", "suggestion", "1D AS shared"
+    owned = balanced_join(uses, owners, ["email"], "inner").select("skeleton", "suggestion")
+    confirmed = materialize(owned.distinct().selectExpr("*", "1D AS shared"))
+    skeletons = materialize(
+        uses.groupBy("skeleton")
+        .agg(F.expr("any(is_missed) AS is_missed"), F.expr("sum(entries) AS entry_count"))
+        .join(confirmed.selectExpr("skeleton", "true AS has_owner").distinct(), "skeleton", "left")
     )
-    with_email = owners.selectExpr("suggestion", "true AS known_email").distinct()
+    known = skeletons.where("entry_count > 0").selectExpr("skeleton AS suggestion", "entry_count")
+    pairs = near_pairs(
+        skeletons.selectExpr("skeleton AS name"), known.selectExpr("suggestion AS name"), swaps=True
+    )
+    evidence = ", ".join(f"concat('{name}=', {value})" for name, value in _FEATURES.items())
     return (
-        _candidates(missed, entries)
-        .join(confirmed.distinct(), ["name", "suggestion"], "left")
-        .join(with_email, "suggestion", "left")
+        pairs.withColumnRenamed("name", "skeleton")
+        .join(skeletons.drop("entry_count"), "skeleton")
+        .where("IF(edit = 'same', is_missed, skeleton != suggestion)")
+        .join(known, "suggestion")
+        .join(confirmed, ["skeleton", "suggestion"], "left")
         .selectExpr(
-            "name",
+            "skeleton",
             "suggestion",
+            "is_missed",
             "edit",
-            f"array({', '.join(f'double({feature})' for feature in _FEATURES)}) AS evidence",
-            "coalesce(shared, IF(has_email AND known_email, 0D, NULL)) AS label",
+            f"array({evidence}) AS evidence",
+            "coalesce(shared, IF(has_owner, 0D, NULL)) AS label",
         )
     )
 
 
-def train_matcher(candidates: DataFrame) -> Matcher | None:
-    """Fit the model to the labelled candidates. Without a confirmed one, there is no model."""
-    counted = candidates.dropna(subset="label").groupBy("edit", "evidence", "label").count()
-    examples = checkpoint(counted)
-    confirmed, rate = examples.selectExpr(
-        "sum(label)",
-        "sum(IF(edit = 'same', label * count, NULL)) / sum(IF(edit = 'same', count, NULL))",
-    ).first()
-    if not confirmed:
-        return None
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-3, maxIter=30)
-    fitted = regression.fit(examples.withColumn("features", array_to_vector("evidence")))
-    return Matcher(fitted, rate or 1.0)
-
+def train_matcher(candidates: DataFrame) -> PipelineModel | None:
+    """Fit the model to the labelled candidates. Without a right example, there is no model.
 
-def score_candidates(candidates: DataFrame, matcher: Matcher | None) -> DataFrame:
-    """Add ``match_probability`` to candidates. Without a model it is null."""
-    if matcher is None:
-        return candidates.selectExpr("*", "double(NULL) AS match_probability")
-    scored = matcher.regression.transform(
-        candidates.withColumn("features", array_to_vector("evidence"))
+    Right and wrong examples weigh the same in total, however many close names the warehouse has.
+    """
+    counted = candidates.dropna(subset="label").groupBy("evidence", "label").count()
+    examples = checkpoint(counted.selectExpr("*", "count / sum(count) OVER (PARTITION BY label) w"))
+    if examples.where("label = 1").isEmpty():
+        return None
+    slots = HashingTF(inputCol="evidence", outputCol="features", numFeatures=_FEATURE_SLOTS)
+    regression = LogisticRegression(
+        weightCol="w", regParam=1e-3, standardization=False, tol=1e-3, maxIter=30
     )
-    chance = F.least(vector_to_array("probability")[1] / matcher.confirmation_rate, F.lit(1.0))
-    probability = chance.cast("decimal(5,4)").cast("double")
-    return scored.select(*candidates.columns, probability.alias("match_probability"))
+    return Pipeline(stages=[slots, regression]).fit(examples)
 
 
-def _candidates(missed: DataFrame, entries: DataFrame) -> DataFrame:
-    spellings = (
-        missed.where("skeleton != ''")
-        .groupBy("name", "skeleton")
-        .agg(F.expr("count(*) AS line_count"), F.expr(f"count({_EMAIL}) > 0 AS has_email"))
-    )
-    wanted, known = (
-        rows.where("skeleton != ''").selectExpr("skeleton AS name").distinct()
-        for rows in (missed, entries)
-    )
-    # An equal skeleton outranks all near ones. Several candidates that differ in the same place
-    # cannot be told apart by spelling, so they count as rivals and none of them is proposed.
-    neighbours = (
-        near_neighbours(wanted, known, swaps=True)
-        .withColumnRenamed("name", "skeleton")
-        .selectExpr("*", "bool_or(edit = 'same') OVER (PARTITION BY skeleton) AS has_equal")
-        .where("edit = 'same' OR NOT has_equal")
-        .selectExpr("*", "sum(candidates) OVER (PARTITION BY skeleton) - 1 AS rivals")
-        .where("candidates = 1")
-    )
-    return spellings.join(neighbours, "skeleton")
+def score_candidates(candidates: DataFrame, matcher: PipelineModel | None) -> DataFrame:
+    """Add ``match_score`` to candidates. Without a model it is null."""
+    if matcher is None:
+        return candidates.selectExpr("*", "double(NULL) AS match_score")
+    score = F.round(vector_to_array("probability")[1], 4)
+    return matcher.transform(candidates).select(*candidates.columns, score.alias("match_score"))

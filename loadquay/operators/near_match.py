@@ -4,25 +4,35 @@ Two texts are one edit apart only if deleting at most one character from each ma
 Each name is therefore listed under itself and under each of its deletions. Known names are
 counted per deletion and position before the join, so a family of similar names never produces
 all of its pairs, and no neighbour is missed.
+
+A variant is known by a 128-bit hash that adds up one term per character and position. Running sums
+from both ends then give the hashes of all deletions in time that is linear in a name's length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadquay.operators.joins import union_all
-from loadquay.operators.parsing import computed_once
 from loadquay.operators.skew import shuffle_partitions
 from loadquay.scratch import materialize
 
 # ``place`` is the position of the deleted character, or 0 for the whole name.
 _SHORTENED = "IF(place = 0, name, overlay(name, '', place, 1))"
 _SWAPPED = "overlay(name, reverse(substr(name, place, 2)), place, 2)"
-_CAN_SWAP = """place BETWEEN 1 AND length(name) - 1
-               AND substr(name, place, 1) != substr(name, place + 1, 1)"""
-# Deleting any character of a run of equal ones gives the same text; only the first one counts.
-_OPENS_RUN = "place <= 1 OR substr(name, place, 1) != substr(name, place - 1, 1)"
+# A digest stands in for a long name, so that the shuffle stays linear in its length.
+_NAME_KEY = "IF(octet_length(name) < 64, name, sha2(name, 256)) AS name_key"
+_VARIANT = ["high", "low"]
+_VARIANT_SCHEMA = (
+    "name_key string, high long, low long, place int, opens_run boolean, code_point int, "
+    "swapped boolean"
+)
+_CHARACTERS_PER_SLICE = 200_000
 
 # How the name differs from the known one, or null if the shared deletion means two edits.
 _EDIT = """CASE WHEN swapped THEN IF(known_place = 0, 'swapped', NULL)
@@ -40,27 +50,35 @@ def near_neighbours(names: DataFrame, known: DataFrame, swaps: bool = False) ->
     them as ``suggestion``. A name that is known itself also has a group ``same``, and then counts
     among its own ``replaced`` candidates.
     """
+    return _neighbours(names, known, swaps, apart_by=[])
+
+
+def near_pairs(names: DataFrame, known: DataFrame, swaps: bool = False) -> DataFrame:
+    """Like :func:`near_neighbours`, with every candidate as the ``suggestion`` of its own row.
+
+    A name has at most two rows per place and letter of the alphabet.
+    """
+    return _neighbours(names, known, swaps, apart_by=["code_point"]).drop("candidates")
+
+
+def _neighbours(names: DataFrame, known: DataFrame, swaps: bool, apart_by: list[str]) -> DataFrame:
     names, known = _within_reach(names, known)
-    probes = _variants(_places(names), _SHORTENED).withColumn("swapped", F.lit(False))
-    if swaps:
-        swapped = _variants(_places(names).where(_CAN_SWAP), _SWAPPED)
-        probes = probes.unionByName(swapped.withColumn("swapped", F.lit(True)))
     # Spark would take the probes to be as small as the names, and might broadcast them unmeasured.
-    probes = materialize(probes)
+    probes = materialize(_variants(names, swaps).drop("code_point"))
     # Few variants occur on both sides. Dropping the others first keeps the aggregation small, and
     # leaves its input partitioned as the join needs it.
     groups = (
-        _variants(_places(known), _SHORTENED)
-        .join(probes, "variant", "semi")
+        _variants(known, swaps=False)
+        .join(probes, _VARIANT, "semi")
         .withColumnsRenamed({"place": "known_place", "opens_run": "known_opens_run"})
-        .groupBy("variant", "known_place", "known_opens_run")
+        .groupBy(*_VARIANT, "known_place", "known_opens_run", *apart_by)
         .agg(F.expr("count(*) AS candidates"), F.expr("min(code_point) AS least"))
     )
-    hits = probes.join(groups, "variant").selectExpr("*", f"{_EDIT} AS edit").dropna(subset="edit")
+    hits = probes.join(groups, _VARIANT).selectExpr("*", f"{_EDIT} AS edit").dropna(subset="edit")
 
     # A group differs in one character only, so its least name is rebuilt from that code point.
     character = "decode(unhex(concat('0000FEFF', lpad(hex(least), 8, '0'))), 'UTF-32')"
-    return hits.join(names.withColumn("name_key", _compact("name")), "name_key").selectExpr(
+    return hits.join(names.selectExpr("name", _NAME_KEY), "name_key").selectExpr(
         "name",
         "edit",
         "greatest(place, known_place) AS place",
@@ -81,23 +99,54 @@ def _within_reach(names: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFr
     return names.where(f"length(name) <= {reach}"), known.where(f"length(name) <= {reach}")
 
 
-def _places(names: DataFrame) -> DataFrame:
+def _variants(names: DataFrame, swaps: bool) -> DataFrame:
+    """List each name whole, with each character deleted and, if wanted, with each pair swapped."""
+
+    # The functions are local so that they are shipped by value.
+    def terms(points: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Mix each character with its position into two words, as SplitMix64 does."""
+        seeds = (places << 22 | points << 1 | np.arange(2)[:, None]).astype(np.uint64)
+        mixed = seeds * 0x9E3779B97F4A7C15
+        mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+        mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+        return (mixed ^ mixed >> 31).view(np.int64) * (places > 0)
+
+    def of_slice(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        # Each name is led by a placeholder at place 0, whose deletion leaves the name whole.
+        texts = [f" {name}" for name in batch["name"].to_pylist()]
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.array([len(text) for text in texts])
+        rows = np.repeat(np.arange(len(texts)), sizes)
+        last = (sizes.cumsum() - 1)[rows]
+        first = last - sizes[rows] + 1
+        places = np.arange(len(points)) - first
+        own = terms(points, places)
+        staying, moved_up = own.cumsum(axis=1), terms(points, places - 1).cumsum(axis=1)
+        # Deleting any character of a run of equal ones gives the same text; the first one counts.
+        opens_run = (places <= 1) | (points != np.roll(points, 1))
+
+        def listed(hashes: np.ndarray, swapped: bool) -> pa.RecordBatch:
+            numbers = places.astype(np.int32), opens_run, points.astype(np.int32)
+            columns = [batch["name_key"].take(rows), *hashes, *numbers, np.full(len(rows), swapped)]
+            return pa.record_batch(columns, [c.split()[0] for c in _VARIANT_SCHEMA.split(", ")])
+
+        whole = staying[:, last] - staying[:, first]
+        before, after = staying - own - staying[:, first], moved_up[:, last] - moved_up
+        yield listed(np.where(places == 0, whole, before + after), False)
+        if swaps:
+            following = np.roll(points, -1)
+            others = whole - own - np.roll(own, -1, axis=1)
+            exchanged = listed(others + terms(following, places) + terms(points, places + 1), True)
+            yield exchanged.filter((places > 0) & (places < last - first) & (points != following))
+
+    def take_apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slices = batch["size"].to_numpy().cumsum() // _CHARACTERS_PER_SLICE
+            _, starts, counts = np.unique(slices, return_index=True, return_counts=True)
+            for start, count in zip(starts, counts):
+                yield from of_slice(batch.slice(start, count))
+
     # Spark sizes tasks by their input, which here is a small fraction of what they produce.
     spread = names.repartition(shuffle_partitions(names.sparkSession), "name")
-    keyed = spread.withColumn("name_key", _compact("name"))
-    return keyed.selectExpr("*", "explode(sequence(0, length(name))) AS place")
-
-
-def _variants(places: DataFrame, changed: str) -> DataFrame:
-    return computed_once(places, "variant", F.expr(changed)).select(
-        "name_key",
-        _compact("variant").alias("variant"),
-        "place",
-        F.expr(f"{_OPENS_RUN} AS opens_run"),
-        F.expr("ascii(substr(name, place, 1)) AS code_point"),
-    )
-
-
-def _compact(column: str) -> Column:
-    """Stand in a digest for long text, so that the shuffle stays linear in a name's length."""
-    return F.expr(f"IF(octet_length({column}) < 64, {column}, sha2({column}, 256))")
+    keyed = spread.selectExpr("name", _NAME_KEY, "length(name) AS size")
+    return keyed.mapInArrow(take_apart, _VARIANT_SCHEMA)

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from collections import Counter
 
 import pytest
 
@@ -10,7 +11,7 @@ from loadquay.learning import deliveries, file_router, name_matcher
 from loadquay.operators.routing import with_registry_entry
 from loadquay.plans import learned
 from loadquay.scratch import materialize
-from loadquay.sources.tables import PEOPLE_SCHEMA, read_landed
+from loadquay.sources.tables import PEOPLE_SCHEMA, read_landed, read_tables
 from tests.support import START, assert_rows, file_rows, frame, line_table, registry_of, rows_of
 
 
@@ -44,6 +45,8 @@ def test_the_matcher_learns_which_differences_mean_another_person(spark):
     for no in range(240):
         stem = "".join(rng.sample(string.ascii_lowercase, 10))
         people.append((no, f"{stem} 1", f"job {no}", f"{stem}@example.com", START))
+        if no % 5 == 0:
+            people.append((-no - 1, f"{stem} {3 + no % 7}", "other", f"{-no}@example.org", START))
         spelt = [f"{stem.upper()}  1", f"{stem[:5]}{stem[4:]} 1", f"{stem} 2"][no % 3]
         same_person, held_out = no % 3 != 2, no >= 150
         email = "" if held_out else f"{stem if same_person else no}@example.com"
@@ -54,10 +57,24 @@ def test_the_matcher_learns_which_differences_mean_another_person(spark):
     matched = name_matcher.match_missed_records(
         line_table(spark, file_rows("emails.csv", lines)), frame(spark, PEOPLE_SCHEMA, people)
     )
-    assert matched.count() == len(people)
+    assert matched.count() == 240
     assert_rows(matched.where("email = ''").select("name", "job"), expected)
 
 
+def test_held_out_candidates_are_judged_better_than_by_accepting_all(spark, data_dir):
+    emails, people = read_tables(spark, data_dir, "email_lines", "people")
+    missed = name_matcher.missed_records(emails, people)
+    labelled = name_matcher.labelled_candidates(missed, name_matcher.warehouse_entries(people))
+    labelled = materialize(labelled.dropna(subset="label"))
+    # A pair of warehouse names occurs in both directions, which have to be held out together.
+    held_out = "crc32(least(skeleton, suggestion)) % 3 = 0"
+    model = name_matcher.train_matcher(labelled.where(f"NOT {held_out}"))
+    scored = name_matcher.score_candidates(labelled.where(f"{held_out} AND edit != 'same'"), model)
+    outcomes = Counter(rows_of(scored.selectExpr("label = 1", "match_score >= 0.5")))
+    assert outcomes[True, True] >= max(5, 4 * outcomes[True, False])
+    assert outcomes[False, False] >= max(5, 19 * outcomes[False, True])
+
+
 def test_new_deliveries_are_judged_by_what_earlier_ones_were_like(spark):
     rng = random.Random(0)
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from loadquay.operators.components import connected_components
-from loadquay.operators.near_match import near_neighbours
+from loadquay.operators.near_match import near_neighbours, near_pairs
 from loadquay.plans.joining import link_contacts_transitively, suggest_near_names
 from loadquay.scratch import scratch_root
 from tests.support import assert_rows, feed_pairs, frame, rows_of, table_rows
@@ -69,6 +69,18 @@ def test_edits_are_named(spark):
     )
 
 
+def test_pairs_list_all_candidates_that_differ_in_one_place(spark):
+    known = name_frame(spark, ["Karin", "Karen", "Karun", "Katen"])
+    found = near_pairs(name_frame(spark, ["Karan"]), known).select("suggestion", "place")
+    assert_rows(found, [("Karin", 4), ("Karen", 4), ("Karun", 4)])
+
+
+def test_names_of_a_quarter_million_characters_are_compared_in_linear_time(spark):
+    name = "".join(random.Random(0).choices("abc\N{GRINNING FACE}", k=250_000))
+    found = near_neighbours(name_frame(spark, [f"{name}x"]), name_frame(spark, [f"{name}y"]))
+    assert_rows(found.select("edit", "place"), [("replaced", 250_001)])
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     nodes = [f"n{no}" for no in random.Random(1).sample(range(400), 400)]
     edges = [*itertools.pairwise(nodes[:150]), *((nodes[150], node) for node in nodes[151:300])]
