@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadquay.functions.notation import finite, to_float, to_integer, to_timestamp
@@ -14,8 +14,9 @@ from loadquay.operators.skew import task_group
 
 # Sketches of 2**14 registers have a standard error of about 0.8%.
 _HLL_PRECISION = 14
-# A percentile is off by at most this fraction of the values: 1/2000.
+# A percentile is off by at most 1/2000 of the values for its summary, and 1/500 for the merging.
 _PERCENTILE_ACCURACY = 2_000
+_PERCENTILE_POINTS = 500
 
 
 def cell_number() -> Column:
@@ -84,22 +85,29 @@ def distinct_estimates(lines: DataFrame, registry: DataFrame) -> DataFrame:
 def float_percentiles(
     lines: DataFrame, registry: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Estimate percentiles of the valid, finite values of each FLOAT column."""
+    """Estimate percentiles of the valid, finite values of each FLOAT column.
+
+    Each group of tasks boils its values down to evenly spaced points, which stand for equal shares
+    of them. The percentiles are read off the weighted points of all groups.
+    """
     floats = landed_cells(lines, registry).where("declared_type = 'FLOAT'")
-    fractions = [percent / 100 for percent in percents]
+    fractions = [(point + 1) / _PERCENTILE_POINTS for point in range(_PERCENTILE_POINTS)]
+    of_column = Window.partitionBy("table_name", "column_name")
     return (
         floats.withColumn("value", finite(to_float(F.col("text"))))
-        .groupBy("table_name", "column_name")
+        .groupBy("table_name", "column_name", task_group())
         .agg(
-            F.expr("count(value) AS value_count"),
-            F.percentile_approx("value", fractions, _PERCENTILE_ACCURACY).alias("estimates"),
+            F.expr("count(value) AS weight"),
+            F.percentile_approx("value", fractions, _PERCENTILE_ACCURACY).alias("points"),
         )
-        .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
-        .select(
-            "table_name",
-            "column_name",
-            F.get(F.lit(list(percents)), "place").alias("pct"),
-            "value_count",
-            "estimate",
+        .selectExpr("table_name", "column_name", "weight", "explode(points) AS point")
+        .withColumn("reached", F.sum("weight").over(of_column.orderBy("point")))
+        .withColumn("total", F.sum("weight").over(of_column))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where("reached / total >= pct / 100")
+        .groupBy("table_name", "column_name", "pct")
+        .agg(
+            F.expr(f"min(total) DIV {_PERCENTILE_POINTS} AS value_count"),
+            F.expr("min(point) AS estimate"),
         )
     )
