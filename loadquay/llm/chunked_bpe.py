@@ -55,7 +55,7 @@ def encode_documents(
         id_type = _narrow_id_type(vocabulary)
         results = []
         for text, chunks in zip(_decompressed(batch), batch["chunks"].to_pylist()):
-            known = {chunk["digest"]: np.frombuffer(chunk["ids"], id_type) for chunk in chunks or ()}
+            known = {c["digest"]: np.frombuffer(c["ids"], id_type) for c in chunks or ()}
             results.append(encode_with_reuse(text, known, vocabulary, chunk_bytes))
         return {
             "doc_id": batch["doc_id"],

@@ -72,7 +72,9 @@ def deduplicate_embeddings(
         raise ValueError("threshold must lie between 0 and 1")
     usable = """forall(embedding, x -> coalesce(abs(x) < double('inf'), false))
                 AND exists(embedding, x -> x != 0)"""
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"IF({usable}, embedding, NULL) vector")
+    rows = embeddings.selectExpr(
+        "bigint(vec_id) AS vec_id", f"IF({usable}, embedding, NULL) AS vector"
+    )
     with Workspace(embeddings.sparkSession) as work:
         nodes = work.store(
             rows.where("vector IS NOT NULL")
@@ -121,7 +123,8 @@ class _Search:
         depth = 1 + math.log2(max(self.count / descent.leaf_size, 1))
         same_leaf = (1 - math.acos(threshold) / math.pi) ** depth
         trees = math.ceil(math.log(_TREE_MISS_RATE) / math.log1p(-same_leaf))
-        planes = np.random.default_rng([descent.seed, number]).normal(size=(trees, width, _CODE_BITS))
+        chance = np.random.default_rng([descent.seed, number])
+        planes = chance.normal(size=(trees, width, _CODE_BITS))
 
         def place(batch: pa.RecordBatch) -> dict:
             sides = _unit_rows(batch["vector"], width) @ planes > 0
@@ -149,7 +152,8 @@ class _Search:
         """Compare each node with what its pivots list and it does not. Links are pivots first."""
         width = self.width
         turn = F.struct(~self.is_link, F.xxhash64("node", "other", F.lit(number)), "other")
-        lists = graph.groupBy("node").agg(F.sort_array(F.collect_list(turn))["other"].alias("known"))
+        in_turn = F.sort_array(F.collect_list(turn))["other"]
+        lists = graph.groupBy("node").agg(in_turn.alias("known"))
         candidates = (
             lists.selectExpr("node", f"explode(slice(known, 1, {self.descent.pivots})) AS pivot")
             .join(lists.toDF("pivot", "reached"), "pivot")

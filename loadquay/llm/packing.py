@@ -42,11 +42,12 @@ def pack_documents(
     # One row of two numbers per task of the first pass: some megabytes for a million tasks.
     starts = F.broadcast(_partition_starts(tokenized))
     size = f"{sequence_length}L"
+    spanned = F.expr(f"sequence(head DIV {size}, (tail - 1) DIV {size})")
     return (
         tokenized.join(starts, "partition")
         .withColumn("head", F.expr("partition_start + local_start"))
         .withColumn("tail", F.expr("head + doc_tokens"))
-        .withColumn("sequence_id", F.expr(f"explode(sequence(head DIV {size}, (tail - 1) DIV {size}))"))
+        .withColumn("sequence_id", F.explode(spanned))
         .withColumn("start", F.expr(f"greatest(sequence_id * {size} - head, 0)"))
         .withColumn("length", F.expr(f"least(tail, (sequence_id + 1) * {size}) - head - start"))
         .selectExpr(

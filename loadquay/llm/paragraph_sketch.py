@@ -83,7 +83,8 @@ def reconcile(old: Column, new: Column, cells: int = DEFAULT_CELLS) -> Column:
     """
 
     def attempt(size: Column) -> Column:
-        larger = _merge(F.concat(_entries(old["digests"], 1, size), _entries(new["digests"], -1, size)))
+        entries = _entries(old["digests"], 1, size), _entries(new["digests"], -1, size)
+        larger = _merge(F.concat(*entries))
         difference = F.when(size == cells, subtract(old["sketch"], new["sketch"])).otherwise(larger)
         return F.struct(peel(difference, size).alias("peeled"), size.alias("cells"))
 
@@ -107,7 +108,8 @@ def reconcile(old: Column, new: Column, cells: int = DEFAULT_CELLS) -> Column:
     sizes = F.lit([cells * _GROWTH**number for number in range(_ATTEMPTS)])
     cell = "struct<cell long, count int, digests long, checks int>"
     peeled = f"struct<removed array<long>, added array<long>, rest array<{cell}>>"
-    return F.aggregate(sizes, F.lit(None).cast(f"struct<peeled {peeled}, cells long>"), retry, finish)
+    no_attempt = F.lit(None).cast(f"struct<peeled {peeled}, cells long>")
+    return F.aggregate(sizes, no_attempt, retry, finish)
 
 
 def fingerprint(text: Column | str, cells: int = DEFAULT_CELLS) -> Column:

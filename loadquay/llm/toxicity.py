@@ -85,7 +85,8 @@ def fit_toxicity(
         known.where(F.col("toxic") == label).orderBy(by_chance).limit(training.rows_per_class)
         for label in (0, 1)
     )
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(by_chance))
+    of_class = Window.partitionBy("toxic").orderBy(by_chance)
+    bytes_so_far = F.sum(F.octet_length("text")).over(of_class)
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(clean.union(toxic)), "doc_id")

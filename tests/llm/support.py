@@ -28,7 +28,8 @@ ODD_TEXTS = [
 
 def prose(seed, words):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    syllables = (chance.choices(_SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(text, seed, edits):

@@ -43,8 +43,8 @@ def test_a_passage_keeps_its_inner_chunks_when_it_moves():
 
 def test_shared_passages_and_odd_rows(spark, vocabulary, any_size):
     passage, unspaced = prose(1, 400), prose(2, 900).replace(" ", "語")
-    texts = [passage, f"{prose(3, 70)} {passage} {prose(4, 9)}", edited(passage, 5, 3), prose(6, 99)]
-    rows = [*enumerate([*texts, unspaced, f"x{unspaced}"]), *odd_rows()]
+    texts = [passage, f"{prose(3, 70)} {passage} {prose(4, 9)}", edited(passage, 5, 3)]
+    rows = [*enumerate([*texts, prose(6, 99), unspaced, f"x{unspaced}"]), *odd_rows()]
     docs = documents(spark, rows, clashing=["ids", "row_key", "digest"])
     encoded = encode_documents(docs, vocabulary, chunk_bytes=64)
     found = encoded.select("doc_id", "ids", decode_ids("ids", vocabulary))

@@ -58,7 +58,8 @@ def test_copies_and_odd_rows(spark, large):
     rows = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (4, [3.0]), (None, [1.0, 0.1]), (6, [1.0, -0.0])]
     rows += [(7, [0.0, 1e-30]), (8, [-1.0, 0.0]), *enumerate(unusable * 2, 10)]
     table = frame(spark, SCHEMA, rows).selectExpr("*", "1 AS node", "2 AS vector", "3 AS kept")
-    expected = [(no, 4, 4, no == 4) for no, _ in rows[:5]] + [(no, 0, no, True) for no, _ in rows[5:]]
+    expected = [(no, 4, 4, no == 4) for no, _ in rows[:5]]
+    expected += [(no, 0, no, True) for no, _ in rows[5:]]
     assert_rows(deduplicate_embeddings(table).drop("audited_recall"), expected)
 
 

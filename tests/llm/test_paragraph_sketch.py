@@ -57,7 +57,8 @@ def test_stored_sketches_alone_tell_a_small_difference_and_admit_a_large_one(spa
 
 def test_equal_texts_have_equal_fingerprints(spark):
     texts = frame(spark, "text string", [("a\nb",), ("a\nb",), ("a\nc",), ("",), (None,)])
-    written = [text for (text,) in rows_of(texts.select(sketch_to_text(fingerprint("text").sketch)))]
+    fingerprints = texts.select(sketch_to_text(fingerprint("text")["sketch"]))
+    written = [text for (text,) in rows_of(fingerprints)]
     assert written[0] == written[1] != written[2] and written[3:] == ["48", "48"]
 
 

@@ -49,7 +49,8 @@ def test_a_stage_on_odd_rows(spark, tmp_path, name):
     rows = as_documents(odd_rows())
     clashing = (f"1 AS {column}" for column in ("toxicity", "place", "pii_spans", "start"))
     docs = frame(spark, CORPUS_SCHEMAS["documents"], rows).selectExpr("*", *clashing)
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_folder(tmp_path, LABELLED, LABELLED))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, docs, data_folder(tmp_path, LABELLED, LABELLED))
     if name == "packing":
         assert_rows(result.where("start = 0").select("doc_id"), [row[:1] for row in rows])
     elif name == "near_duplicates":

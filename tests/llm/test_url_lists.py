@@ -3,7 +3,7 @@
 import random
 from datetime import date, timedelta
 
-from loadquay.llm.url_lists import evaluate_captures, validity_intervals
+from loadquay.llm.url_lists import ACTIONS, evaluate_captures, validity_intervals
 from tests.support import assert_rows, frame, hours, physical_plan
 
 CAPTURES = "page_id bigint, url string, fetched_at timestamp"
@@ -75,8 +75,8 @@ def replayed(entries, url, fetched_on):
     for name, pattern, action, on in sorted(entries, key=lambda e: (e[3], strength(e[2]))):
         host, _, path = pattern.partition("/")
         own_host, _, own_path = url.partition("/")
-        covers = f".{own_host}".endswith(f".{host}") and (not path or f"{own_path}/".startswith(f"{path}/"))
-        if covers and on <= fetched_on:
+        is_below = not path or f"{own_path}/".startswith(f"{path}/")
+        if f".{own_host}".endswith(f".{host}") and is_below and on <= fetched_on:
             state[name, pattern] = (len(host), len(path), action)
     active = [entry for entry in state.values() if entry[2] != "delist"]
     return f"{max(active)[2]}ed" if active else "unlisted", len(active)
@@ -86,7 +86,7 @@ def test_random_logs_against_a_replay(spark, any_size):
     pick = random.Random(1).choice
     hosts, paths = ["a.test", "x.a.test", "y.x.a.test", "b.test"], ["", "/p", "/p/q", "/r"]
     entries = [
-        (pick("LM"), pick(hosts) + pick(paths), pick(["delist", "allow", "block"]), day(pick(range(20))))
+        (pick("LM"), pick(hosts) + pick(paths), pick(ACTIONS), day(pick(range(20))))
         for _ in range(80)
     ]
     rows = [(no, pick(hosts) + pick(paths), hours(pick(range(-24, 500)))) for no in range(400)]
@@ -97,5 +97,6 @@ def test_random_logs_against_a_replay(spark, any_size):
 
 def test_empty_tables(spark):
     one = frame(spark, CAPTURES, [(1, "http://bad.test/a", hours(50))])
-    assert_rows(evaluate_captures(one, frame(spark, ENTRIES, [])).select("verdict"), [("unlisted",)])
+    without_entries = evaluate_captures(one, frame(spark, ENTRIES, []))
+    assert_rows(without_entries.select("verdict"), [("unlisted",)])
     assert_rows(evaluate_captures(frame(spark, CAPTURES, []), frame(spark, ENTRIES, LOG)), [])
