@@ -17,7 +17,7 @@ from loadquay.llm.tables import read_corpus
 from loadquay.llm.toxicity import fit_toxicity, score_toxicity
 from loadquay.scratch import Workspace
 
-# A stage drops any other column, and a null in these passes through unless the stage says otherwise.
+# A stage drops any other column. A null in these passes through unless the stage says otherwise.
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
