@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from loadquay.errors import LoadError
-from loadquay.jobs import contacts, enrich, export, ingest, load, maintain, resume
+from loadquay.jobs import contacts, enrich, export, ingest, load, maintain, replay, resume
 from loadquay.plans.catalog import all_plans
 from loadquay.session import build_session
 from loadquay.sinks.tables import replace_table
@@ -48,8 +48,10 @@ _JOBS = (
     load.append_conformed,
     ingest.ingest_files,
     ingest.ingest_runs,
+    ingest.ingest_folder,
     ingest.ingest_table,
     resume.ingest_pending,
+    replay.replay_rejects,
     enrich.enrich_first_match,
     enrich.enrich_in_place,
     enrich.load_and_enrich,

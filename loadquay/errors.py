@@ -15,3 +15,7 @@ class UnregisteredTableError(LoadError):
 
 class RefusedInputError(LoadError):
     """A job in strict mode met input that it would otherwise have set aside."""
+
+
+class UnreadableInputError(LoadError):
+    """An input holds no text, or holds files that would be skipped without a trace."""

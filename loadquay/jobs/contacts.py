@@ -9,7 +9,7 @@ from loadquay.feeds import feed_records
 from loadquay.operators.cogroup import Side, cogroup_pages
 from loadquay.operators.joins import merge_feeds
 from loadquay.sinks.tables import replace_table
-from loadquay.sources.lines import LINE_ORDER, read_lines
+from loadquay.sources.lines import LINE_ORDER, scan_lines
 from loadquay.sources.tables import ENTRY_ORDER
 
 
@@ -63,18 +63,22 @@ def build_master(
 
 
 def store_phone_address_groups(
-    spark: SparkSession, phone_path: str, address_path: str, output_table: str
+    spark: SparkSession,
+    phone_path: str,
+    address_path: str,
+    output_table: str,
+    page_size: int = 10_000,
 ) -> None:
     """Replace a table with one group per name and its sorted lists ``phones`` and ``addresses``.
 
-    A group is one row, unless it is so large that it has to continue on further pages.
+    A group is one row, unless it has over ``page_size`` elements and continues on further pages.
     """
     sides = {
         "phones": Side(_read_feed(spark, phone_path, "phone"), F.struct("phone")),
         "addresses": Side(_read_feed(spark, address_path, "address"), F.struct("address")),
     }
-    replace_table(cogroup_pages(sides, "name"), output_table)
+    replace_table(cogroup_pages(sides, "name", page_size=page_size), output_table)
 
 
 def _read_feed(spark: SparkSession, path: str, value: str, headerless: bool = False) -> DataFrame:
-    return feed_records(read_lines(spark, path, headerless=headerless), value)
+    return feed_records(scan_lines(spark, path, headerless=headerless), value)

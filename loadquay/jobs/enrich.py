@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 from loadquay.feeds import split_emails
 from loadquay.jobs.load import load_plain
 from loadquay.jobs.refusal import without_refused_files
-from loadquay.operators.cogroup import Side, cogroup, cogroup_pages
+from loadquay.operators.cogroup import Side, cogroup, cogroup_pages, cogroup_unordered
 from loadquay.operators.conform import by_name, typed_or_fail
 from loadquay.operators.joins import left_join_first
 from loadquay.operators.parsing import Dialect, name_fields, split_lines, width_problem
+from loadquay.operators.skew import fits_broadcast
 from loadquay.schema import Schema, declare
-from loadquay.scratch import cached
+from loadquay.scratch import cached, staged
 from loadquay.sinks.tables import append_table, replace_table
-from loadquay.sources.lines import read_lines
+from loadquay.sources.lines import numbered_lines, scan_lines
 from loadquay.sources.tables import ENTRY_ORDER
 
 ENRICHED_SCHEMA = """[
@@ -42,9 +44,11 @@ def enrich_first_match(
 ) -> None:
     """Give every email record the job of its name's first warehouse entry, if there is one."""
     jobs, order_by = query_jobs(spark, jobs_table)
-    emails = split_emails(read_lines(spark, input_path)).select("name", "email")
-    enriched = left_join_first(emails, jobs, "name", order_by, values=["job"])
-    replace_table(_as_declared(enriched, ENRICHED_SCHEMA), output_table)
+    parsed = split_emails(scan_lines(spark, input_path)).select("name", "email")
+    # A shuffled join first looks for hot names, which should not scan the text a second time.
+    with nullcontext(parsed) if fits_broadcast(jobs) else staged(parsed) as emails:
+        enriched = left_join_first(emails, jobs, "name", order_by, values=["job"])
+        replace_table(_as_declared(enriched, ENRICHED_SCHEMA), output_table)
 
 
 def enrich_in_place(
@@ -60,14 +64,14 @@ def enrich_in_place(
     With ``strict`` it fails the job, and the table stays as it is.
     """
     jobs, order_by = query_jobs(spark, table)
-    emails = split_emails(read_lines(spark, input_path))
-    looked_up = left_join_first(
-        emails, jobs, "name", order_by, last=True, matched="found", values=["job"]
-    )
     miss = F.expr("IF(found, NULL, format_string('no entry for the name \"%s\"', name))")
-    with cached(looked_up):
-        accepted = without_refused_files(looked_up, miss, table, strict)
-        replace_table(_as_declared(accepted, schema), table)
+    with numbered_lines(spark, input_path) as lines:
+        looked_up = left_join_first(
+            split_emails(lines), jobs, "name", order_by, last=True, matched="found", values=["job"]
+        )
+        with cached(looked_up):
+            accepted = without_refused_files(looked_up, miss, table, strict)
+            replace_table(_as_declared(accepted, schema), table)
 
 
 def load_and_enrich(
@@ -93,22 +97,25 @@ def append_email_job_groups(
     ``<output_table>_refused``; with ``strict`` it fails the job. With ``page_size``, a name with
     more elements than that continues on further rows.
     """
-    split = split_lines(read_lines(spark, input_path, headerless=headerless), Dialect.VERBATIM)
-    accepted = without_refused_files(split, width_problem(2), output_table, strict)
     jobs, _ = query_jobs(spark, jobs_table)
-    emails = name_fields(accepted, ["name", "email"])
-    append_table(email_job_groups(emails, jobs, page_size), output_table)
+    with numbered_lines(spark, input_path, headerless=headerless) as lines:
+        split = split_lines(lines, Dialect.VERBATIM)
+        accepted = without_refused_files(split, width_problem(2), output_table, strict)
+        emails = name_fields(accepted, ["name", "email"])
+        append_table(email_job_groups(emails, jobs, page_size), output_table)
 
 
-def email_job_groups(emails: DataFrame, jobs: DataFrame, page_size: int | None = None) -> DataFrame:
-    """Return ``(name, emails, jobs)`` with both lists complete and sorted.
+def email_job_groups(
+    emails: DataFrame, jobs: DataFrame, page_size: int | None = None, in_order: bool = True
+) -> DataFrame:
+    """Return ``(name, emails, jobs)`` with both lists complete, and sorted if ``in_order``.
 
     Where one name's lists could outgrow a task, ``page_size`` spreads them over numbered rows.
     """
     sides = {"emails": Side(emails, "email"), "jobs": Side(jobs, "job")}
     if page_size:
         return cogroup_pages(sides, "name", page_size=page_size)
-    return cogroup(sides, "name")
+    return cogroup(sides, "name") if in_order else cogroup_unordered(sides, "name")
 
 
 def _as_declared(enriched: DataFrame, schema: str | Schema) -> DataFrame:

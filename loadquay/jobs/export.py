@@ -13,7 +13,7 @@ from loadquay.operators.parsing import Dialect, split_records
 from loadquay.operators.projection import audit_rows
 from loadquay.sinks.files import write_csv, write_json_lines
 from loadquay.sinks.tables import replace_table
-from loadquay.sources.lines import read_lines
+from loadquay.sources.lines import scan_lines
 
 
 def dump_records(
@@ -23,7 +23,7 @@ def dump_records(
     columns: Sequence[str] = ("name", "email"),
 ) -> None:
     """Cut every data line at its commas, keeping quotes, and dump the records as JSON lines."""
-    records = split_records(read_lines(spark, input_path), columns, Dialect.VERBATIM)
+    records = split_records(scan_lines(spark, input_path), columns, Dialect.VERBATIM)
     write_json_lines(records.select(*map(quoted, columns)), output_folder)
 
 
@@ -43,9 +43,9 @@ def dump_groups(
 
     With ``page_size``, a name with more elements than that continues on further lines.
     """
-    emails = split_emails(read_lines(spark, input_path), Dialect.VERBATIM)
+    emails = split_emails(scan_lines(spark, input_path), Dialect.VERBATIM)
     jobs, _ = query_jobs(spark, jobs_table)
-    write_json_lines(email_job_groups(emails, jobs, page_size), output_folder)
+    write_json_lines(email_job_groups(emails, jobs, page_size, in_order=False), output_folder)
 
 
 def export_csv(

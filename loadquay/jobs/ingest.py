@@ -9,53 +9,38 @@ must happen exactly once, see :mod:`loadquay.jobs.resume`.
 from __future__ import annotations
 
 import logging
-import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from loadquay import storage
 from loadquay.errors import UnregisteredTableError
 from loadquay.functions.notation import DEFAULT_TIME_FORMAT
 from loadquay.functions.text import DEFAULT_ENCODING
-from loadquay.jobs.targets import LINEAGE, Target, find_targets
-from loadquay.names import quoted
-from loadquay.operators.coercion import (
-    coerced_columns,
-    conversion_problem,
-    load_time,
-    stamp_load_time,
-)
-from loadquay.operators.conform import by_position
-from loadquay.operators.parsing import split_lines
+from loadquay.jobs.batches import Conversion, ingest_lines
+from loadquay.jobs.targets import Target
 from loadquay.operators.routing import (
-    WELL_FORMED,
     aborted_runs,
-    explode_cells,
     lines_of_table,
+    route_files,
     with_registry_entry,
-    with_table_name,
 )
 from loadquay.operators.skew import balanced_join
-from loadquay.schema import LOAD_TIME, Schema, declare, field_names
-from loadquay.scratch import materialize, staged
-from loadquay.session import run_together
-from loadquay.sinks.tables import append_table, replace_table
-from loadquay.sources.lines import read_lines, read_listed_files
-from loadquay.sources.registry import registered_tables, single_entry_registry
+from loadquay.schema import Schema, declare
+from loadquay.scratch import materialize
+from loadquay.session import local_rows
+from loadquay.sinks.tables import replace_table
+from loadquay.sources.lines import scan_files, scan_lines
+from loadquay.sources.registry import single_entry_registry
 
 logger = logging.getLogger(__name__)
 
-# Routed names hold no underscore, so these cannot clash with a target table.
-REJECTS_TABLE = "ingest_rejects"
-WARNINGS_TABLE = "ingest_warnings"
+# Each job replaces these two reports with what it could not load.
 ABORTED_TABLE = "ingest_aborted_runs"
+MISSING_TABLE = "ingest_missing_files"
 
-# The fields of all columns share one list, for which building a dictionary is wasted effort.
-_STAGING_OPTIONS = {"parquet.enable.dictionary#fields.list.element": "false"}
+MANIFEST_SCHEMA = "run_id bigint, file_name string, input_bucket string, input_path string"
 
 
 def ingest_files(
@@ -74,38 +59,59 @@ def ingest_files(
     If any file routes to a table that is not registered, nothing is written.
     """
     registry = spark.table(registry_table)
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(files, pa.string())}))
-    unregistered = with_registry_entry(listed, registry, "anti").first()
+    manifest = local_rows(spark, [(None, name, bucket, folder) for name in files], MANIFEST_SCHEMA)
+    unregistered = with_registry_entry(manifest, registry, "anti").first()
     if unregistered:
         raise UnregisteredTableError(
             f"{unregistered.file_name} routes to the unregistered table {unregistered.table_name!r}"
         )
-    lines = read_listed_files(spark, posixpath.join(bucket, folder or ""), files, encoding)
-    targets = find_targets(registry, with_table_name(listed))
-    return ingest_lines(lines, registry, dataset, targets, time_format, loaded_at)
+    lines = lines_of_loads(landed_loads(route_files(manifest), dataset), encoding=encoding)
+    return ingest_lines(lines, registry, dataset, Conversion(time_format, loaded_at))
 
 
 def ingest_runs(
     spark: SparkSession,
     manifest_table: str,
-    landing_path: str,
     registry_table: str,
     dataset: str,
+    archive: str | None = None,
     encoding: str = DEFAULT_ENCODING,
     time_format: str = DEFAULT_TIME_FORMAT,
     loaded_at: datetime | None = None,
 ) -> list[Target]:
-    """Ingest all runs of a manifest in one pass over the landed files.
+    """Ingest all runs of a manifest in one pass, each file from its own bucket and folder.
 
-    Files are found by their name below ``landing_path``, whatever bucket the manifest records. A
-    file that two runs list is loaded twice. A run with an unregistered table loads nothing and
-    does not hold up the others.
+    With ``archive``, files are taken by name from that stored line table instead. A file that two
+    runs list is loaded twice, and unlisted files are not opened. A run with an unregistered table
+    loads nothing and does not hold up the others.
     """
     registry = spark.table(registry_table)
-    loads = materialize(approved_loads(spark.table(manifest_table), registry, dataset))
-    lines = lines_of_loads(read_lines(spark, landing_path, encoding), loads)
-    targets = find_targets(registry, loads)
-    return ingest_lines(lines, registry, dataset, targets, time_format, loaded_at)
+    approved = approved_loads(spark.table(manifest_table), registry, dataset)
+    lines = lines_of_loads(landed_loads(approved, dataset, archive), archive, encoding)
+    return ingest_lines(lines, registry, dataset, Conversion(time_format, loaded_at))
+
+
+def ingest_folder(
+    spark: SparkSession,
+    landing_path: str,
+    registry_table: str,
+    dataset: str,
+    run_id: int | None = None,
+    skip_conflicts: bool = False,
+    encoding: str = DEFAULT_ENCODING,
+    time_format: str = DEFAULT_TIME_FORMAT,
+    loaded_at: datetime | None = None,
+) -> list[Target]:
+    """Ingest everything that has landed at a path, by the registry as it is now.
+
+    Lines of unregistered tables are quarantined. A table that cannot follow its changed registry
+    entry fails the load, or with ``skip_conflicts`` is reported and left out.
+    """
+    lines = scan_lines(spark, landing_path, encoding, allow_empty=True)
+    if run_id is not None:
+        lines = lines.selectExpr("*", f"{run_id}L AS run_id")
+    conversion = Conversion(time_format, loaded_at, skip_conflicts)
+    return ingest_lines(lines, spark.table(registry_table), dataset, conversion)
 
 
 def ingest_table(
@@ -121,105 +127,59 @@ def ingest_table(
     """Ingest all landed files that route to one table, with a schema given in the call."""
     target = Target(table_name, declare(schema))
     registry = single_entry_registry(spark, table_name, target.schema)
-    lines = lines_of_table(read_lines(spark, landing_path, encoding, [table_name]), table_name)
-    ingest_lines(lines, registry, dataset, [target], time_format, loaded_at)
+    landed = scan_lines(spark, landing_path, encoding, [table_name], allow_empty=True)
+    conversion = Conversion(time_format, loaded_at)
+    ingest_lines(lines_of_table(landed, table_name), registry, dataset, conversion, always=[target])
 
 
 def approved_loads(manifest: DataFrame, registry: DataFrame, dataset: str) -> DataFrame:
-    """Return ``(run_id, file_name, table_name)`` for the runs whose tables are all registered.
+    """Return ``(run_id, file_name, table_name, path)`` for runs whose tables are all registered.
 
     The other runs replace the rows of ``<dataset>.ingest_aborted_runs``.
     """
     report_table = f"{dataset}.{ABORTED_TABLE}"
     replace_table(aborted_runs(manifest, registry), report_table)
     aborted = manifest.sparkSession.table(report_table).select("run_id")
-    listed = manifest.select("run_id", "file_name").distinct()
-    return with_table_name(balanced_join(listed, aborted, ["run_id"], "anti"))
-
+    return balanced_join(route_files(manifest), aborted, ["run_id"], "anti")
 
-def lines_of_loads(lines: DataFrame, loads: DataFrame) -> DataFrame:
-    """Return each line once per run that loads its file, with that ``run_id``."""
-    return balanced_join(lines, loads.select("file_name", "run_id"), ["file_name"], "inner")
 
+def landed_loads(loads: DataFrame, dataset: str, archive: str | None = None) -> DataFrame:
+    """Keep the loads whose file is there, and add the ``source`` that it is read from.
 
-def ingest_lines(
-    lines: DataFrame,
-    registry: DataFrame,
-    dataset: str,
-    targets: Sequence[Target] | None = None,
-    time_format: str = DEFAULT_TIME_FORMAT,
-    loaded_at: datetime | None = None,
-    write: Callable[[DataFrame, str], None] = append_table,
-) -> list[Target]:
-    """Route, check, convert and stamp lines, and hand each table's rows to ``write``.
-
-    The lines are parsed once, without a shuffle, into a scratch table with one partition per
-    target. Every target then reads only its own partition, so the input is not scanned once per
-    table. ``targets`` defaults to the tables that the lines reach, and is returned.
+    The other loads replace the rows of ``<dataset>.ingest_missing_files``.
     """
-    loaded_at = load_time(loaded_at)
-    if "run_id" not in lines.columns:
-        lines = lines.selectExpr("*", "bigint(NULL) AS run_id")
-
-    with staged(_judge_lines(lines, registry), ["slot"], **_STAGING_OPTIONS) as judged:
-        accepted = judged.where("slot IS NOT NULL")
-        if targets is None:
-            targets = find_targets(registry, accepted)
-
-        def write_target(target: Target) -> None:
-            rows = _typed_rows(accepted, target, time_format, loaded_at)
-            write(rows, target.in_dataset(dataset))
-
-        def write_rejects() -> None:
-            rejects = judged.where("slot IS NULL").select(*LINEAGE, "table_name", "reject.*")
-            write(stamp_load_time(rejects, loaded_at), f"{dataset}.{REJECTS_TABLE}")
-
-        def write_warnings() -> None:
-            warnings = _warnings(accepted, registry, time_format)
-            write(stamp_load_time(warnings, loaded_at), f"{dataset}.{WARNINGS_TABLE}")
-
-        writes = [write_warnings, *(partial(write_target, t) for t in targets), write_rejects]
-        run_together(lines.sparkSession, writes)
-    logger.info("ingested %d tables into %s", len(targets), dataset)
-    return list(targets)
-
-
-def _judge_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give accepted lines their ``fields`` and their table's ``slot``, and others a ``reject``."""
-    return split_lines(with_registry_entry(lines, registry, "left")).selectExpr(
-        *LINEAGE,
-        "table_name",
-        f"IF({WELL_FORMED}, fields, NULL) AS fields",
-        f"""IF({WELL_FORMED}, NULL, struct(
-                IF(column_names IS NULL, 'unregistered', 'malformed') AS reason,
-                array_size(column_names) AS expected_fields,
-                size(fields) AS found_fields,
-                line
-            )) AS reject""",
-        f"IF({WELL_FORMED}, xxhash64(table_name), NULL) AS slot",
-    )
-
-
-def _typed_rows(
-    accepted: DataFrame, target: Target, time_format: str, loaded_at: datetime
+    spark = loads.sparkSession
+    if archive:
+        held = scan_lines(spark, archive).selectExpr("file_name", "file_name AS source").distinct()
+        located = materialize(loads.join(held, "file_name", "left"))
+    else:
+        # Spark plans a scan from a list of its files on the driver, so the paths have to go there.
+        listed = loads.collect()
+        sources = storage.existing_paths(spark, [load.path for load in listed])
+        rows = [(*load, source) for load, source in zip(listed, sources)]
+        located = local_rows(spark, rows, f"{loads.schema.toDDL()}, source string")
+    missing = located.where("source IS NULL").select(*loads.columns)
+    replace_table(missing, f"{dataset}.{MISSING_TABLE}")
+    if example := missing.first():
+        logger.warning("%s has not landed; %s lists all such files", example.path, MISSING_TABLE)
+    return located.where("source IS NOT NULL")
+
+
+def lines_of_loads(
+    loads: DataFrame,
+    archive: str | None = None,
+    encoding: str = DEFAULT_ENCODING,
+    table_names: Sequence[str] = (),
 ) -> DataFrame:
-    name = F.lit(target.table_name)
-    own = accepted.where((F.col("slot") == F.xxhash64(name)) & (F.col("table_name") == name))
-    schema = target.stored_schema
-    lineage = [F.expr(f"{column} AS {stored}") for column, stored in LINEAGE.items()]
-    typed = own.select(*coerced_columns(by_position(schema), time_format), *lineage)
-    in_order = [*map(quoted, field_names(schema)), LOAD_TIME.name, *LINEAGE.values()]
-    return stamp_load_time(typed, loaded_at).selectExpr(*in_order)
-
-
-def _warnings(accepted: DataFrame, registry: DataFrame, time_format: str) -> DataFrame:
-    declared = balanced_join(accepted, registered_tables(registry), ["table_name"], "inner")
-    reason = conversion_problem(F.col("text"), F.col("declared_type"), time_format)
-    return (
-        explode_cells(declared)
-        .withColumn("reason", reason)
-        .where("reason IS NOT NULL")
-        .selectExpr(
-            *LINEAGE, "table_name", "column_name", "declared_type", "text AS raw_value", "reason"
-        )
-    )
+    """Read the files of :func:`landed_loads`, giving each line once per run that loads it.
+
+    Naming the loads' tables lets the scan of an archive skip the others.
+    """
+    spark = loads.sparkSession
+    if archive:
+        lines = scan_lines(spark, archive, encoding, table_names)
+        return balanced_join(lines, loads.select("file_name", "run_id"), ["file_name"], "inner")
+    lines = scan_files(spark, [row.source for row in loads.select("source").collect()], encoding)
+    runs = loads.select("source", "run_id", "file_name")
+    # No aggregation follows, so Spark itself splits the partition of a very long file.
+    return lines.drop("file_name").join(runs, "source")

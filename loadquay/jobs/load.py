@@ -1,8 +1,8 @@
 """Loads of one input into one table with a declared schema.
 
 The three file loads differ in what a bad line does: it is loaded as far as it goes, it is set
-aside, or it keeps its whole file out. All replace the table's rows, and a failed run leaves the
-old rows in place.
+aside, or it keeps its whole file out. All read their text once and replace the table's rows. A
+failed run, or an input without any text, leaves the old rows in place.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from loadquay.operators.joins import lookup
 from loadquay.operators.parsing import Dialect, split_lines, split_rejects, width_problem
 from loadquay.schema import Schema, declare
 from loadquay.sinks.tables import append_table, replace_table
-from loadquay.sources.lines import read_lines
+from loadquay.sources.lines import numbered_lines, scan_lines
 
 JOB_SCHEMA = "name:STRING,job:STRING"
 STAFF_SCHEMA = "id:NUMERIC,name:STRING,job:STRING"
@@ -36,7 +36,7 @@ def load_plain(
 
     Missing fields are null and extra ones are dropped, so a quoted value ends at its first comma.
     """
-    split = split_lines(read_lines(spark, input_path), Dialect.PLAIN)
+    split = split_lines(scan_lines(spark, input_path), Dialect.PLAIN)
     replace_table(typed_or_fail(split, by_position(declare(schema))), output_table)
 
 
@@ -49,9 +49,10 @@ def load_csv(
     """
     binding = by_position(declare(schema))
     problem = F.coalesce(width_problem(len(binding)), value_problem(binding))
-    accepted, rejects = split_rejects(split_lines(read_lines(spark, input_path)), problem)
-    replace_table(rejects, f"{output_table}_quarantine")
-    replace_table(accepted.select(*typed_columns(binding)), output_table)
+    with numbered_lines(spark, input_path) as lines:
+        accepted, rejects = split_rejects(split_lines(lines), problem)
+        replace_table(rejects, f"{output_table}_quarantine")
+        replace_table(accepted.select(*typed_columns(binding)), output_table)
 
 
 def load_whole_files(
@@ -67,9 +68,10 @@ def load_whole_files(
     """
     binding = by_position(declare(schema))
     problem = F.coalesce(width_problem(len(binding)), value_problem(binding))
-    split = split_lines(read_lines(spark, input_path), Dialect.PLAIN)
-    accepted = without_refused_files(split, problem, output_table, strict)
-    replace_table(accepted.select(*typed_columns(binding)), output_table)
+    with numbered_lines(spark, input_path) as lines:
+        split = split_lines(lines, Dialect.PLAIN)
+        accepted = without_refused_files(split, problem, output_table, strict)
+        replace_table(accepted.select(*typed_columns(binding)), output_table)
 
 
 def load_birth_counts(

@@ -19,9 +19,15 @@ from loadquay.operators.parsing import split_lines, split_rejects, width_problem
 from loadquay.operators.skew import balanced_join
 from loadquay.schema import Schema, declare
 from loadquay.scratch import materialize
-from loadquay.sinks.incremental import append_missing, upsert
+from loadquay.sinks.incremental import append_missing, unseen_rows, upsert
 from loadquay.sinks.tables import replace_table
-from loadquay.sources.lines import LINE_KEY, LINE_ORDER, LINE_SCHEMA, read_lines, read_text_files
+from loadquay.sources.lines import (
+    LINE_IDENTITY,
+    LINE_ORDER,
+    numbered_lines,
+    scan_lines,
+    stored_lines,
+)
 from loadquay.sources.tables import ENTRY_ORDER
 
 
@@ -30,15 +36,16 @@ def archive_files(
 ) -> None:
     """Add the lines of text files that a stored line table lacks, for streams and reports to read.
 
-    Lines are told apart by file name and number, so a rerun adds only what is new.
+    A line is known by its file's full path and its number, so a rerun adds only what is new. A
+    known line that comes back with other text fails the job, and nothing is added.
     """
-    lines = read_text_files(spark, input_path, encoding)
-    if storage.is_folder(spark, lines_path):
-        archived = spark.read.schema(LINE_SCHEMA).parquet(lines_path).select(*LINE_KEY)
-        offered_files = materialize(lines.select("file_name").distinct())
-        known = balanced_join(archived, offered_files, ["file_name"], "semi")
-        lines = lines.join(known, list(LINE_KEY), "anti")
-    lines.write.mode("append").parquet(lines_path)
+    with numbered_lines(spark, input_path, encoding=encoding, allow_empty=True) as lines:
+        if storage.is_folder(spark, lines_path):
+            archived = spark.read.schema(lines.schema).parquet(lines_path)
+            offered_files = materialize(lines.select("source").distinct())
+            known = balanced_join(archived, offered_files, ["source"], "semi")
+            lines = unseen_rows(lines, known, LINE_IDENTITY, content="line")
+        lines.write.mode("append").parquet(lines_path)
 
 
 def snapshot_people(spark: SparkSession, people_table: str, output_table: str) -> None:
@@ -53,7 +60,7 @@ def merge_job_files(spark: SparkSession, input_path: str, table: str) -> None:
 
     New names are added and all other columns stay. ``outcome`` records what the merge did.
     """
-    records = feed_records(read_lines(spark, input_path), "job")
+    records = feed_records(scan_lines(spark, input_path), "job")
     changes = one_per_key(records, ["name"], LINE_ORDER, last=True).select("name", "job")
     replace_table(apply_changes(spark.table(table), changes, "name"), table)
 
@@ -67,14 +74,16 @@ def upsert_files(
     buckets: int | None = None,
 ) -> None:
     """Merge CSV files into a current-state table. See :func:`upsert_lines`."""
-    upsert_lines(read_lines(spark, input_path), table, schema, key, buckets)
+    with numbered_lines(spark, input_path, allow_empty=True) as lines:
+        upsert_lines(lines, table, schema, key, buckets)
 
 
 def backfill_files(
     spark: SparkSession, input_path: str, table: str, schema: str | Schema, time_column: str
 ) -> None:
     """Add CSV files to a table that is partitioned by day. See :func:`backfill_lines`."""
-    backfill_lines(read_lines(spark, input_path), table, schema, time_column)
+    with numbered_lines(spark, input_path, allow_empty=True) as lines:
+        backfill_lines(lines, table, schema, time_column)
 
 
 def upsert_lines(
@@ -96,15 +105,21 @@ def upsert_lines(
 def backfill_lines(lines: DataFrame, table: str, schema: str | Schema, time_column: str) -> None:
     """Add CSV lines to a table that is partitioned by ``<time_column>_day``.
 
-    Lines that the table already holds are skipped, and days without new lines are not touched.
+    A line is known by its file's full path and its number. Known lines are skipped, one that comes
+    back for the same day with other text fails the job, and days without new lines are not touched.
     ``late`` marks the rows that were delivered late. Malformed lines go to ``<table>_quarantine``.
     """
     binding = by_position(declare(schema))
     day = f"{time_column}_day"
     rows = _set_aside(lines, width_problem(len(binding)), table).select(
-        *coerced_columns(binding), *LINE_KEY, is_late("exported_at", "arrived_at").alias("late")
+        *coerced_columns(binding),
+        "file_name",
+        *LINE_IDENTITY,
+        F.xxhash64("line").alias("line_hash"),
+        is_late("exported_at", "arrived_at").alias("late"),
     )
-    append_missing(rows.withColumn(day, utc_day(time_column)), table, LINE_KEY, day)
+    rows = rows.withColumn(day, utc_day(time_column))
+    append_missing(rows, table, LINE_IDENTITY, day, content="line_hash")
 
 
 def compact_table(spark: SparkSession, table: str, order_by: Sequence[str] = ENTRY_ORDER) -> None:
@@ -124,6 +139,7 @@ def compact_table(spark: SparkSession, table: str, order_by: Sequence[str] = ENT
 
 def _set_aside(lines: DataFrame, problem: Column, table: str) -> DataFrame:
     """Quarantine the CSV lines that have a problem, each once, and return the others."""
-    accepted, rejects = split_rejects(split_lines(lines), problem)
-    append_missing(rejects, f"{table}_quarantine", LINE_KEY)
+    split = split_lines(stored_lines(lines))
+    accepted, rejects = split_rejects(split, problem, ["file_name", *LINE_IDENTITY])
+    append_missing(rejects, f"{table}_quarantine", LINE_IDENTITY, content="line")
     return accepted

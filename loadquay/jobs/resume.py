@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,62 +18,49 @@ from pyspark.sql.types import StructType
 
 from loadquay.functions.notation import DEFAULT_TIME_FORMAT
 from loadquay.functions.text import DEFAULT_ENCODING
-from loadquay.jobs.ingest import (
-    REJECTS_TABLE,
-    WARNINGS_TABLE,
-    approved_loads,
-    ingest_lines,
-    lines_of_loads,
-)
-from loadquay.jobs.targets import Target, catalog_name, find_targets
-from loadquay.operators.joins import union_all
+from loadquay.jobs.batches import Conversion, batch_tables, publish, store_lines
+from loadquay.jobs.ingest import MISSING_TABLE, approved_loads, landed_loads, lines_of_loads
+from loadquay.jobs.targets import Target, find_targets, stored_lineage
 from loadquay.operators.skew import balanced_join
-from loadquay.scratch import materialize
-from loadquay.sinks.incremental import (
-    BATCH,
-    append_once,
-    partition_values,
-    publish_batch,
-    write_batch,
-)
+from loadquay.sinks.incremental import BATCH, append_once
 from loadquay.sinks.tables import create_table, new_version, version_folder
-from loadquay.sources.lines import read_lines
 
 logger = logging.getLogger(__name__)
 
 LEDGER_TABLE = "ingest_ledger"
 
 _LEDGER_SCHEMA = (
-    f"run_id bigint, file_name string, table_name string, rows_appended bigint, {BATCH} string"
+    "run_id bigint, file_name string, table_name string, path string, rows_appended bigint, "
+    f"{BATCH} string"
 )
-_LOAD_KEY = ["run_id", "file_name"]
+_LOAD_KEY = ["run_id", "file_name", "path"]
 
 
 def ingest_pending(
     spark: SparkSession,
     manifest_table: str,
-    landing_path: str,
     registry_table: str,
     dataset: str,
+    archive: str | None = None,
     tables_per_batch: int = 16,
     max_tables: int | None = None,
     encoding: str = DEFAULT_ENCODING,
     time_format: str = DEFAULT_TIME_FORMAT,
     loaded_at: datetime | None = None,
 ) -> bool:
-    """Ingest the loads of a manifest that the ledger does not list yet.
+    """Ingest the loads of a manifest that the ledger does not list yet, opening no other file.
 
-    A listed file that has not landed is finished with no rows; a later run has to list it again.
-    With ``max_tables`` the job stops after that many tables, for example to fit a time slot.
-    Returns whether all loads are finished.
+    Files are read from their own bucket and folder, or by name from the line table ``archive``. A
+    file that has not landed is reported and stays pending. With ``max_tables`` the job stops after
+    that many tables, for example to fit a time slot. Returns whether all that has landed is loaded.
     """
     ledger = f"{dataset}.{LEDGER_TABLE}"
     create_table(spark, ledger, StructType.fromDDL(_LEDGER_SCHEMA), [BATCH])
     batch_no = _finish_last_batch(spark, dataset)
 
-    registry = spark.table(registry_table)
+    registry, conversion = spark.table(registry_table), Conversion(time_format, loaded_at)
     approved = approved_loads(spark.table(manifest_table), registry, dataset)
-    pending = materialize(approved.join(spark.table(ledger), _LOAD_KEY, "anti"))
+    pending = landed_loads(approved.join(spark.table(ledger), _LOAD_KEY, "anti"), dataset, archive)
     open_targets = find_targets(registry, pending)
     due = open_targets[:max_tables]
 
@@ -82,39 +68,40 @@ def ingest_pending(
         targets = due[start : start + tables_per_batch]
         table_names = [target.table_name for target in targets]
         loads = pending.where(F.col("table_name").isin(table_names))
-        lines = lines_of_loads(read_lines(spark, landing_path, encoding, table_names), loads)
+        lines = lines_of_loads(loads, archive, encoding, table_names)
         batch_no += 1
         batch = f"{batch_no:09d}_{new_version()}"
-        store = partial(write_batch, version=batch)
-        ingest_lines(lines, registry, dataset, targets, time_format, loaded_at, store)
-        append_once(_ledger_entries(loads, dataset, targets, batch), ledger, batch)
-        _publish(spark, dataset, table_names, batch)
+        store_lines(lines, registry, dataset, batch, conversion, always=targets)
+        identity = ["run_id", "file_name"] if archive else ["run_id", "file_name", "source"]
+        append_once(_ledger_entries(loads, identity, dataset, targets, batch), ledger, batch)
+        publish(spark, batch_tables(dataset, table_names), batch, version=batch)
         logger.info("finished batch %s: %s", batch, ", ".join(table_names))
     return len(due) == len(open_targets)
 
 
 def ledger_with_table_sizes(spark: SparkSession, dataset: str) -> DataFrame:
-    """Return the ledger with ``table_rows``, the rows that each load's table really holds."""
-    ledger = spark.table(f"{dataset}.{LEDGER_TABLE}").drop(BATCH)
-    stored_rows = [
-        spark.table(f"{dataset}.{catalog_name(name)}").select(F.lit(name).alias("table_name"))
-        for name in _table_names(ledger)
-    ]
-    sizes = union_all([ledger.select("table_name").limit(0), *stored_rows]).groupBy("table_name")
-    return balanced_join(ledger, sizes.count(), ["table_name"]).selectExpr(
-        *ledger.columns, "coalesce(count, 0) AS table_rows"
+    """Return the ledger with ``table_rows``, the rows that each load's table really holds.
+
+    The files that are still missing are listed too, with no rows appended.
+    """
+    missing = spark.table(f"{dataset}.{MISSING_TABLE}").selectExpr("*", "0L AS rows_appended")
+    loads = spark.table(f"{dataset}.{LEDGER_TABLE}").drop(BATCH).unionByName(missing).drop("path")
+    sizes = stored_lineage(spark, dataset, _table_names(loads)).groupBy("table_name").count()
+    return balanced_join(loads, sizes, ["table_name"]).selectExpr(
+        *loads.columns, "coalesce(count, 0) AS table_rows"
     )
 
 
 def _ledger_entries(
-    loads: DataFrame, dataset: str, targets: Sequence[Target], batch: str
+    loads: DataFrame, identity: list[str], dataset: str, targets: Sequence[Target], batch: str
 ) -> DataFrame:
     """Count, in the stored files of a batch, the rows of each of its loads."""
     spark = loads.sparkSession
     folders = [version_folder(spark, target.in_dataset(dataset), batch) for target in targets]
-    stored = spark.read.schema("_run_id bigint, _file_name string").parquet(*folders)
-    counts = stored.toDF(*_LOAD_KEY).groupBy(*_LOAD_KEY).count()
-    return loads.join(counts, _LOAD_KEY, "left").selectExpr(
+    lineage = "_run_id bigint, _file_name string, _source string"
+    stored = spark.read.schema(lineage).parquet(*folders)
+    counts = stored.toDF("run_id", "file_name", "source").groupBy(*identity).count()
+    return loads.join(counts, identity, "left").selectExpr(
         *_LOAD_KEY, "table_name", "coalesce(count, 0) AS rows_appended"
     )
 
@@ -124,19 +111,15 @@ def _finish_last_batch(spark: SparkSession, dataset: str) -> int:
 
     Returns its number, or 0 if the ledger is empty.
     """
-    ledger = f"{dataset}.{LEDGER_TABLE}"
-    batch = max(partition_values(spark, ledger), default=None)
+    ledger = spark.table(f"{dataset}.{LEDGER_TABLE}")
+    batch = ledger.agg(F.max(BATCH)).first()[0]
     if batch is None:
         return 0
-    _publish(spark, dataset, _table_names(spark.table(ledger).where(F.col(BATCH) == batch)), batch)
+    table_names = _table_names(ledger.where(F.col(BATCH) == batch))
+    publish(spark, batch_tables(dataset, table_names), batch, version=batch)
     return int(batch.partition("_")[0])
 
 
-def _publish(spark: SparkSession, dataset: str, table_names: Sequence[str], batch: str) -> None:
-    for table in [*map(catalog_name, table_names), REJECTS_TABLE, WARNINGS_TABLE]:
-        publish_batch(spark, f"{dataset}.{table}", batch, version=batch)
-
-
 def _table_names(ledger: DataFrame) -> list[str]:
     # Only registered tables reach the ledger, so the registry bounds this list.
     return [row.table_name for row in ledger.select("table_name").distinct().collect()]

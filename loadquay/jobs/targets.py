@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadquay.errors import SchemaMismatchError
 from loadquay.names import quoted, sql_literal
 from loadquay.operators.joins import union_all
-from loadquay.schema import LOAD_TIME, Field, Schema
+from loadquay.schema import DESCRIPTION_PREFIX, LOAD_TIME, Field, Schema
 from loadquay.sinks.incremental import BATCH
+from loadquay.sinks.tables import table_exists, table_properties
 from loadquay.sources.registry import registered_tables
 
 # The columns that trace a stored row to its load, and what they are called in a target table.
-LINEAGE = {"run_id": "_run_id", "file_name": "_file_name", "line_no": "_line_no"}
+LINEAGE = {name: f"_{name}" for name in ("run_id", "file_name", "line_no", "source")}
+# A column of the stored files, but not of the table, with each row's conversion warnings.
+WARNINGS = "_warnings"
+# The table property that remembers how the stored columns were declared.
+COLUMNS_PROPERTY = "loadquay.columns"
 
 # Where the value of each declared type goes in the cell form of a table; others are text.
 _CELL_VALUES = {
@@ -41,6 +50,19 @@ _CELL_TYPES = {
 }
 
 
+class StoredColumn(NamedTuple):
+    """A column's declared name and type name, and the name that it is stored by."""
+
+    name: str
+    type: str
+    stored_name: str
+
+    @property
+    def field(self) -> Field:
+        """The column as its table holds it."""
+        return Field(self.stored_name, self.type, description=f"{DESCRIPTION_PREFIX}{self.name}")
+
+
 @dataclass(frozen=True)
 class Target:
     """A registered table: the name that files route to, and its declared fields."""
@@ -52,22 +74,21 @@ class Target:
         """Return the full catalog name of the table."""
         return f"{dataset}.{catalog_name(self.table_name)}"
 
-    @property
-    def stored_schema(self) -> Schema:
-        """The fields under the names they are stored by.
+    def columns(self, existing: Sequence[StoredColumn] = ()) -> list[StoredColumn]:
+        """Give the fields the names that they are stored by, next to the ``existing`` columns.
 
-        Spark ignores the case of column names. A field whose name is empty, or is taken by an
-        earlier field or a bookkeeping column, gets its position appended.
+        Spark ignores the case of column names. A new field whose name is empty, or is taken by
+        another field or a bookkeeping column, gets its position appended.
         """
-        taken = {"", BATCH, LOAD_TIME.name.lower(), *LINEAGE.values()}
-        fields = []
+        stored_names = {column.name: column.stored_name for column in existing}
+        taken = {"", BATCH, WARNINGS, LOAD_TIME.name.lower(), *LINEAGE.values()}
+        taken.update(name.lower() for name in stored_names.values())
         for position, field in enumerate(self.schema, start=1):
             name = field.name
             while name.lower() in taken:
                 name = f"{name}_{position}"
-            taken.add(name.lower())
-            fields.append(replace(field, name=name, description=field.metadata["comment"]))
-        return fields
+            taken.add(stored_names.setdefault(field.name, name).lower())
+        return [StoredColumn(f.name, f.type, stored_names[f.name]) for f in self.schema]
 
 
 def catalog_name(table_name: str) -> str:
@@ -82,6 +103,22 @@ def catalog_name(table_name: str) -> str:
     return "_".join(["t", *re.findall(r"[a-z0-9]+", table_name.lower()), digest])
 
 
+def stored_columns(spark: SparkSession, table: str) -> tuple[StoredColumn, ...]:
+    """Return the declared columns of a target table, or none if it is absent."""
+    if not table_exists(spark, table):
+        return ()
+    declared = table_properties(spark, table).get(COLUMNS_PROPERTY)
+    if declared is None:
+        raise SchemaMismatchError(f"{table} was not created by an ingest")
+    return tuple(StoredColumn(*column) for column in json.loads(bytes.fromhex(declared)))
+
+
+def columns_property(columns: Iterable[StoredColumn]) -> dict[str, str]:
+    """Return the table property that :func:`stored_columns` reads."""
+    # In hexadecimal, since Spark would hide a value that mentions a "token" or a "password".
+    return {COLUMNS_PROPERTY: json.dumps(list(columns)).encode().hex()}
+
+
 def find_targets(registry: DataFrame, routed: DataFrame) -> list[Target]:
     """Return the registered tables among the ``table_name`` values of ``routed``."""
     reached = routed.select("table_name").distinct()
@@ -106,6 +143,18 @@ def stored_cells(spark: SparkSession, dataset: str, targets: Sequence[Target]) -
     return union_all([nothing, *(_table_cells(spark, dataset, target) for target in targets)])
 
 
+def stored_lineage(spark: SparkSession, dataset: str, table_names: Iterable[str]) -> DataFrame:
+    """Return the ``table_name``, ``run_id``, ``file_name`` and ``source`` of every stored row."""
+    kinds = {"run_id": "bigint", "file_name": "string", "source": "string"}
+    nulls = (f"{kind}(NULL) AS {name}" for name, kind in kinds.items())
+    stored = [spark.range(0).selectExpr("'' AS table_name", *nulls)]
+    for table_name in table_names:
+        if table_exists(spark, table := f"{dataset}.{catalog_name(table_name)}"):
+            lineage = spark.table(table).selectExpr(*(f"{LINEAGE[n]} AS {n}" for n in kinds))
+            stored.append(lineage.withColumn("table_name", F.lit(table_name)))
+    return union_all(stored)
+
+
 def _as_targets(entries: DataFrame) -> list[Target]:
     # Each target needs a write of its own, so the list has to leave the executors. It holds
     # settings, not data, and is never longer than the registry.
@@ -116,15 +165,15 @@ def _as_targets(entries: DataFrame) -> list[Target]:
 
 
 def _table_cells(spark: SparkSession, dataset: str, target: Target) -> DataFrame:
-    cells = []
-    for declared, stored in zip(target.schema, target.stored_schema):
+    cells, columns = [], stored_columns(spark, target.in_dataset(dataset))
+    for column in columns:
         values = {name: f"{kind}(NULL)" for name, kind in _VALUE_TYPES.items()}
-        name, template = _CELL_VALUES.get(declared.type, ("text_value", "{}"))
-        values[name] = template.format(quoted(stored.name))
-        cells += [sql_literal(declared.name), *values.values()]
+        name, template = _CELL_VALUES.get(column.type, ("text_value", "{}"))
+        values[name] = template.format(quoted(column.stored_name))
+        cells += [sql_literal(column.name), *values.values()]
     names = ", ".join(["column_name", *_VALUE_TYPES])
     return spark.table(target.in_dataset(dataset)).selectExpr(
-        *(f"{stored} AS {name}" for name, stored in LINEAGE.items()),
-        f"stack({len(target.schema)}, {', '.join(cells)}) AS ({names})",
+        *(f"{stored} AS {name}" for name, stored in LINEAGE.items() if name in _CELL_TYPES),
+        f"stack({len(columns)}, {', '.join(cells)}) AS ({names})",
         f"{sql_literal(target.table_name)} AS table_name",
     )

@@ -34,6 +34,7 @@ _DEFAULTS = {
     "DATETIME": "TIMESTAMP_NTZ '1970-01-01 00:00:00'",
     "STRING": "''",
 }
+WARNING_TYPE = "struct<column_name string, declared_type string, raw_value string, reason string>"
 
 
 def coerced(text: Column, declared_type: str, time_format: str = DEFAULT_TIME_FORMAT) -> Column:
@@ -52,6 +53,35 @@ def coerced_columns(binding: Binding, time_format: str = DEFAULT_TIME_FORMAT) ->
     ]
 
 
+def coerce_with_warnings(
+    rows: DataFrame,
+    binding: Binding,
+    labels: Sequence[str],
+    keep: Sequence[str],
+    into: str,
+    time_format: str = DEFAULT_TIME_FORMAT,
+) -> DataFrame:
+    """Return the declared columns, those to ``keep``, and each row's warnings in the list ``into``.
+
+    Each value is read once, for its column and its warning. ``labels`` name the columns there.
+    """
+    readings, columns, warnings = [], [], []
+    for place, ((field, text), label) in enumerate(zip(binding, labels, strict=True)):
+        raw, value, is_known = f"_raw_{place}", f"_value_{place}", field.type in _DEFAULTS
+        read = read_value(text, field.type, time_format) if is_known else F.expr("string(NULL)")
+        readings += [text.alias(raw), read.alias(value)]
+        default = _DEFAULTS[field.type if is_known else "STRING"]
+        column = F.expr(f"coalesce({value}, {default})")
+        columns.append(column.alias(field.name, metadata=field.metadata))
+        if field.type != "STRING":
+            reason = "invalid" if is_known else "unknown_type"
+            warning = f"struct({sql_literal(label)}, {sql_literal(field.type)}, {raw}, '{reason}')"
+            warnings.append(f"IF({value} IS NULL AND {raw} != '', array({warning}), array())")
+    lists = ", ".join(f"CAST({one} AS array<{WARNING_TYPE}>)" for one in warnings or ["array()"])
+    listed = F.expr(f"concat({lists}) AS {into}")
+    return rows.select(*readings, *keep).select(*columns, *keep, listed)
+
+
 def coerce_types(
     rows: DataFrame,
     schema: Schema,

@@ -70,13 +70,15 @@ def width_problem(width: int) -> Column:
     return F.expr(f"IF(size(fields) = {width}, NULL, {message})")
 
 
-def split_rejects(split: DataFrame, problem: Column) -> tuple[DataFrame, DataFrame]:
+def split_rejects(
+    split: DataFrame, problem: Column, keep: Sequence[str] = ("file_name", "line_no")
+) -> tuple[DataFrame, DataFrame]:
     """Part split lines into those without a ``problem`` and the rejects.
 
-    The rejects have ``file_name``, ``line_no``, ``problem`` and the ``line`` as it stood.
+    The rejects have the columns ``keep``, the ``problem`` and the ``line`` as it stood.
     """
     judged = split.withColumn("problem", problem)
-    rejects = judged.where("problem IS NOT NULL").select("file_name", "line_no", "problem", "line")
+    rejects = judged.where("problem IS NOT NULL").select(*keep, "problem", "line")
     return judged.where("problem IS NULL").drop("problem"), rejects
 
 

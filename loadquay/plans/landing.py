@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadquay.jobs.batches import REJECTS_TABLE
+from loadquay.jobs.ingest import ingest_folder
+from loadquay.jobs.replay import replay_rejects
 from loadquay.jobs.resume import ingest_pending, ledger_with_table_sizes
+from loadquay.jobs.targets import stored_cells
 from loadquay.operators.headers import bind_by_header
 from loadquay.operators.routing import route_files
-from loadquay.reports import deliveries, lines, schemas
-from loadquay.scratch import scratch_dataset
+from loadquay.reports import deliveries, lines, loads, schemas
+from loadquay.scratch import materialize, scratch_dataset
 from loadquay.sinks.tables import replace_table
 from loadquay.sources.tables import read_landed, read_table, read_tables, table_path, table_view
 
@@ -105,10 +109,39 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = scratch_dataset(spark, "resumed")
     job = (
         table_view(spark, data_dir, "file_manifest"),
-        table_path(data_dir, "landing_lines"),
         table_view(spark, data_dir, "schema_registry"),
         dataset,
+        table_path(data_dir, "landing_lines"),
     )
     ingest_pending(spark, *job, max_tables=1)
     ingest_pending(spark, *job)
     return ledger_with_table_sizes(spark, dataset)
+
+
+def evolve_target_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed files, then the revised ones under the revised registry.
+
+    Returns every value of the final tables. A table that cannot follow its new entry keeps only
+    its first load.
+    """
+    dataset, targets = scratch_dataset(spark, "evolved"), {}
+    inputs = [("landing_lines", "schema_registry"), ("revised_lines", "revised_registry")]
+    for load_no, (files, registry) in enumerate(inputs, start=1):
+        path, registry_view = table_path(data_dir, files), table_view(spark, data_dir, registry)
+        loaded = ingest_folder(spark, path, registry_view, dataset, load_no, skip_conflicts=True)
+        targets |= {target.table_name: target for target in loaded}
+    cells = stored_cells(spark, dataset, list(targets.values()))
+    return cells.selectExpr("int(run_id) AS load_no", "* EXCEPT (run_id)")
+
+
+def replay_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine what the registry rejects, replay it under the revised one, and show each fate.
+
+    The lines go to a dataset of their own, since revised types may conflict with stored columns.
+    """
+    landed, replayed = scratch_dataset(spark, "landed"), scratch_dataset(spark, "replayed")
+    first, revised = (table_view(spark, data_dir, f"{v}_registry") for v in ("schema", "revised"))
+    ingest_folder(spark, table_path(data_dir, "landing_lines"), first, landed)
+    quarantined = materialize(spark.table(f"{landed}.{REJECTS_TABLE}"))
+    replay_rejects(spark, revised, landed, replayed)
+    return loads.replay_outcomes(quarantined, landed, replayed)

@@ -6,6 +6,8 @@ WITH all_lines AS NOT MATERIALIZED (
     UNION ALL SELECT 'phone', * FROM phone_lines
     UNION ALL SELECT 'address', * FROM address_lines
     UNION ALL SELECT 'staff', * FROM staff_lines
+    UNION ALL SELECT 'revised', * FROM revised_lines
+    UNION ALL BY NAME SELECT 'daily' AS feed, * FROM daily_lines
 ),
 split_lines AS NOT MATERIALIZED (
     SELECT *,

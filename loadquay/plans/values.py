@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadquay.functions.text import decode_with_fallback
 from loadquay.jobs.load import append_conformed, load_birth_counts
 from loadquay.operators.coercion import coerce_types, conversion_warnings
+from loadquay.operators.time_formats import convert_by_detected_format
 from loadquay.reports import columns
 from loadquay.schema import declare
 from loadquay.scratch import scratch_dataset
-from loadquay.sources.tables import read_landed, read_table, table_view
+from loadquay.sources.tables import read_landed, read_table, read_tables, table_view
 
 RAW_READING_SCHEMA = declare(
     "id_text:INTEGER,label_bytes:STRING,score_text:FLOAT,seen_text:TIMESTAMP,"
@@ -19,6 +22,17 @@ BIRTH_SCHEMA = declare(
     "name:STRING,state:STRING,gender:STRING,year:INTEGER,number:NUMERIC,"
     "created_date:STRING,remark:STRING"
 )
+LEGACY_CODE_PAGES = ("windows-1252", "ISO-8859-15")
+# The time formats that senders are known to use. Where several fit a file, the earlier one wins.
+SENDER_TIME_FORMATS = (
+    "%Y-%m-%d %H:%M:%S %Z",
+    "%d-%b-%y %I:%M %p",
+    "%B %d, %Y",
+    "%Y-%m-%dT%H:%M:%S.%f",
+    "%Y/%j",
+    "%m/%d/%Y",
+    "%d/%m/%Y",
+)
 
 
 def coerce_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +48,25 @@ def coerce_custom_format_encoding(spark: SparkSession, data_dir: str) -> DataFra
     return typed.selectExpr("record_id", "label_bytes AS label", "seen_text AS seen")
 
 
+def decode_mixed_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each label as UTF-8 where it is that, and else under each legacy code page."""
+    trials = (
+        decode_with_fallback(F.col("label_bytes"), name).withField("fallback", F.lit(name))
+        for name in LEGACY_CODE_PAGES
+    )
+    raw = read_table(spark, data_dir, "raw_readings")
+    return raw.select("record_id", F.inline(F.array(*trials))).selectExpr(
+        "record_id", "fallback", "used_encoding", "text AS label", "discarded_bytes"
+    )
+
+
+def detect_file_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the times of each daily file by the format that most of them are written in."""
+    lines, registry = read_tables(spark, data_dir, "daily_lines", "schema_registry")
+    file_key = ["bucket", "folder", "file_name"]
+    return convert_by_detected_format(lines, registry, SENDER_TIME_FORMATS, file_key)
+
+
 def coercion_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the original text behind every default that stands for an unreadable value."""
     raw = read_table(spark, data_dir, "raw_readings")

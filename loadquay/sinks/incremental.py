@@ -23,6 +23,9 @@ from loadquay.sinks.tables import (
     create_table,
     describe_table,
     new_version,
+    redefinition,
+    table_exists,
+    table_properties,
     version_folder,
 )
 
@@ -50,13 +53,25 @@ def publish_batch(spark: SparkSession, table: str, batch: str, version: str) ->
     _add_partitions(spark, table, BATCH, {batch: version_folder(spark, table, version)})
 
 
+def withdraw_batch(spark: SparkSession, table: str, batch: str) -> None:
+    """Stop showing a batch, if the table has it. Its files stay."""
+    if table_exists(spark, table):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({BATCH} = {sql_literal(batch)})")
+
+
+def replace_batch(spark: SparkSession, table: str, batch: str, folder: str) -> None:
+    """Show the rows of another folder as a batch that the table has, all at once."""
+    _move_partition(spark, table, BATCH, batch, folder)
+    spark.catalog.refreshTable(table)
+
+
 def append_once(rows: DataFrame, table: str, batch: str) -> bool:
     """Append rows whole or not at all, unless the table already has ``batch``.
 
     Returns whether the rows were computed and appended.
     """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(table):
+    if table_exists(spark, table):
         shown = spark.sql(f"SHOW PARTITIONS {table} PARTITION ({BATCH} = {sql_literal(batch)})")
         if shown.first():
             return False
@@ -66,10 +81,68 @@ def append_once(rows: DataFrame, table: str, batch: str) -> bool:
     return True
 
 
+def merge_earlier_batches(
+    spark: SparkSession, table: str, batch: str, merge_after: int = 100
+) -> None:
+    """Keep a stream's table from gaining partitions without end.
+
+    Batches are named ``<writer>_<number>``. Once ``merge_after`` of its writer's batches precede
+    ``batch``, they become one, and as many merged ones become one in turn, so a row is rewritten a
+    logarithmic number of times. ``batch`` itself stays, since only it can be offered again.
+    """
+    writer = batch.rpartition("_")[0]
+    held = partition_values(spark, table)
+    earlier = [name for name in held if name.rpartition("_")[0] == writer and name != batch]
+    if len(earlier) < merge_after:
+        return
+    stored, folder = spark.table(table), version_folder(spark, table, new_version())
+    stored.where(F.col(BATCH).isin(earlier)).drop(BATCH).write.parquet(folder)
+    merged = f"merged-{earlier[-1]}"
+    others = partition_folders(spark, table, sorted(set(held) - set(earlier)))
+    _redefine(spark, table, stored.schema, {**others, merged: folder})
+    merge_earlier_batches(spark, table, merged, merge_after)
+
+
+def retype_columns(spark: SparkSession, table: str, types: Mapping[str, str]) -> None:
+    """Rewrite a table of batches with some columns cast to other types. The batches stay apart."""
+    stored, folder = spark.table(table), version_folder(spark, table, new_version())
+    retyped = stored.select(
+        *(
+            F.col(quoted(field.name))
+            .cast(types.get(field.name, field.dataType))
+            .alias(field.name, metadata=field.metadata)
+            for field in stored.schema
+        )
+    )
+    retyped.write.partitionBy(BATCH).parquet(folder)
+    folders = {batch: f"{folder}/{BATCH}={batch}" for batch in partition_values(spark, table)}
+    _redefine(spark, table, retyped.schema, folders)
+
+
+def unseen_rows(
+    rows: DataFrame, held: DataFrame, identity: Sequence[str], content: str | None = None
+) -> DataFrame:
+    """Keep the rows whose ``identity`` is not among the ``held`` rows.
+
+    A row that is held with another value in the column ``content`` fails the query.
+    """
+    if content is None:
+        return rows.join(held, list(identity), "anti").select(*map(quoted, rows.columns))
+    known = held.select(*identity, F.struct(content).alias("_held"))
+    message = F.concat_ws(" ", *identity, F.lit("is already stored with other content"))
+    is_new = F.when(F.isnull("_held"), True).when(F.col("_held") == F.struct(content), False)
+    fresh = rows.join(known, list(identity), "left").where(is_new.otherwise(F.raise_error(message)))
+    return fresh.select(*map(quoted, rows.columns))
+
+
 def append_missing(
-    rows: DataFrame, table: str, identity: Sequence[str], day: str | None = None
+    rows: DataFrame,
+    table: str,
+    identity: Sequence[str],
+    day: str | None = None,
+    content: str | None = None,
 ) -> None:
-    """Add the rows that a table does not hold yet, telling rows apart by ``identity``.
+    """Add the rows that a table does not hold yet, as :func:`unseen_rows` tells them.
 
     No existing file is rewritten. If the table is partitioned by the date column ``day``, only the
     days that occur in ``rows`` are read, and only those with new rows get new files.
@@ -79,14 +152,13 @@ def append_missing(
     if not spark.catalog.tableExists(table):
         append_table(rows, table, partition_by)
     elif day is None:
-        append_table(rows.join(spark.table(table), list(identity), "anti"), table)
+        append_table(unseen_rows(rows, spark.table(table), identity, content), table)
     else:
         with staged(rows) as offered:
-            # The calendar bounds this list.
-            days = offered.selectExpr(f"string({day})").distinct().collect()
-            literals = ", ".join(f"DATE '{row[0]}'" for row in days) or "NULL"
-            held = spark.table(table).where(f"{day} IN ({literals})")
-            append_table(offered.join(held, [day, *identity], "anti"), table, partition_by)
+            # The calendar bounds the days. The filter on them makes Spark prune by their values.
+            days = offered.select(day).where(f"{day} >= DATE '0001-01-01'").distinct()
+            held = spark.table(table).join(F.broadcast(days), day, "semi")
+            append_table(unseen_rows(offered, held, [day, *identity], content), table, partition_by)
 
 
 def upsert(
@@ -164,6 +236,27 @@ def partition_values(spark: SparkSession, table: str) -> list[str]:
     return sorted(row.partition.partition("=")[2] for row in partitions)
 
 
+def partition_folders(
+    spark: SparkSession, table: str, batches: Sequence[str] | None = None
+) -> dict[str, str]:
+    """Return where the rows of these batches lie, or those of all of a table's batches."""
+    folders = {}
+    for batch in partition_values(spark, table) if batches is None else batches:
+        partition = f"{table} PARTITION ({BATCH} = {sql_literal(batch)})"
+        folders[batch] = describe_table(spark, partition)["location"]
+    return folders
+
+
+def _redefine(
+    spark: SparkSession, table: str, schema: StructType, folders: Mapping[str, str]
+) -> None:
+    location, properties = describe_table(spark, table)["location"], table_properties(spark, table)
+    with redefinition(spark, table) as successor:
+        create_table(spark, successor, schema, [BATCH], location, properties)
+        if folders:
+            _add_partitions(spark, successor, BATCH, folders)
+
+
 def _bucketed_table(
     spark: SparkSession, table: str, schema: StructType, buckets: int | None
 ) -> int:
@@ -171,7 +264,7 @@ def _bucketed_table(
     wanted = {_BUCKETS_PROPERTY: str(buckets or spark.sparkContext.defaultParallelism)}
     with_bucket = StructType([*schema, StructField(BUCKET, IntegerType())])
     create_table(spark, table, with_bucket, [BUCKET], properties=wanted)
-    properties = describe_table(spark, table).get("table_properties", {})
+    properties = table_properties(spark, table)
     if _BUCKETS_PROPERTY not in properties:
         raise SchemaMismatchError(f"{table} was not created for upserts")
     return int(properties[_BUCKETS_PROPERTY])
@@ -180,13 +273,17 @@ def _bucketed_table(
 def _point_buckets(spark: SparkSession, table: str, folders: Mapping[str, str]) -> None:
     held = set(partition_values(spark, table))
     for bucket in held & folders.keys():
-        location = sql_literal(folders[bucket])
-        spark.sql(f"ALTER TABLE {table} PARTITION ({BUCKET} = {bucket}) SET LOCATION {location}")
+        _move_partition(spark, table, BUCKET, bucket, folders[bucket])
     if folders.keys() - held:
         _add_partitions(spark, table, BUCKET, folders)
     spark.catalog.refreshTable(table)
 
 
+def _move_partition(spark: SparkSession, table: str, column: str, value: str, folder: str) -> None:
+    partition = f"PARTITION ({column} = {sql_literal(value)})"
+    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {sql_literal(folder)}")
+
+
 def _add_partitions(
     spark: SparkSession, table: str, column: str, folders: Mapping[str, str]
 ) -> None:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
 from urllib.parse import unquote
@@ -27,6 +28,7 @@ from loadquay.session import temporary_defaults
 logger = logging.getLogger(__name__)
 
 _VERSIONS = ".versions/"
+_PROPERTY_PREFIX = "loadquay."
 
 
 def new_version() -> str:
@@ -60,6 +62,37 @@ def describe_table(spark: SparkSession, table: str) -> dict[str, Any]:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
 
 
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """Return the properties that this library has set on a table."""
+    properties = describe_table(spark, table).get("table_properties", {})
+    return {name: text for name, text in properties.items() if name.startswith(_PROPERTY_PREFIX)}
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Tell whether a table exists, after finishing a :func:`redefinition` that was cut short."""
+    if spark.catalog.tableExists(table):
+        return True
+    if spark.catalog.tableExists(_successor(table)):
+        spark.sql(f"ALTER TABLE {_successor(table)} RENAME TO {table}")
+        return True
+    return False
+
+
+@contextmanager
+def redefinition(spark: SparkSession, table: str) -> Iterator[str]:
+    """Give a name under which to define a table's successor, which then takes the table's place.
+
+    This is for changes that no single statement makes. A reader sees all of the old table or all
+    of the new one, or for a moment neither. Both must be external, so that no file is deleted.
+    """
+    if describe_table(spark, table)["type"] != "EXTERNAL":
+        raise SchemaMismatchError(f"{table} was not created by this library")
+    spark.sql(f"DROP TABLE IF EXISTS {_successor(table)}")
+    yield _successor(table)
+    spark.sql(f"DROP TABLE {table}")
+    table_exists(spark, table)
+
+
 def create_table(
     spark: SparkSession,
     table: str,
@@ -69,7 +102,7 @@ def create_table(
     properties: Mapping[str, str] | None = None,
 ) -> None:
     """Create a table with the columns and descriptions of ``schema``, unless it exists."""
-    if spark.catalog.tableExists(table):
+    if table_exists(spark, table):
         return
     if location is None:
         location = version_folder(spark, table, new_version())
@@ -78,11 +111,22 @@ def create_table(
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
     if properties:
-        pairs = (f"{sql_literal(name)} = {sql_literal(text)}" for name, text in properties.items())
-        clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+        clauses.append(_properties_ddl(properties))
     spark.sql(" ".join([*clauses, f"LOCATION {sql_literal(location)}"]))
 
 
+def add_columns(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Add the columns of ``schema`` that a table lacks. They are null in its present rows."""
+    present = {name.lower() for name in spark.table(table).columns}
+    if added := [_column_ddl(field) for field in schema if field.name.lower() not in present]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
+
+
+def set_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
+    """Set some properties of a table and leave its others."""
+    spark.sql(f"ALTER TABLE {table} SET {_properties_ddl(properties)}")
+
+
 def bind_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     """Arrange rows as the columns of a stored table. Absent columns are null.
 
@@ -135,6 +179,15 @@ def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
         bound.hint("rebalance", *map(F.col, partition_by)).write.insertInto(table)
 
 
+def _successor(table: str) -> str:
+    return f"{table[:-1]}__successor`" if table.endswith("`") else f"{table}__successor"
+
+
+def _properties_ddl(properties: Mapping[str, str]) -> str:
+    pairs = (f"{sql_literal(name)} = {sql_literal(text)}" for name, text in properties.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
+
+
 def _column_ddl(field: StructField) -> str:
     # Spark would write the description too, but without escaping the backslashes in it.
     column = StructType().add(field.name, field.dataType).toNullable().toDDL()

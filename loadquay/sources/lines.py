@@ -1,183 +1,225 @@
 """Landed files as a *line table*: one row per physical line, with its file and its place in it.
 
-Line 1 of a file is its header. Every job that takes an input path reads it through
-:func:`read_lines`, so each of them can say in which file and line a record stood.
+Line 1 of a file is its header. Text is scanned once and never shuffled for its numbering. A task
+cannot know how many lines the earlier splits of its file hold, so :func:`scan_lines` numbers each
+split from a ``line_base`` of its own, which keeps the order but leaves gaps. Jobs that show or
+store line numbers close the gaps from rows that they have staged.
 """
 
 from __future__ import annotations
 
-import logging
 import posixpath
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadquay import storage
+from loadquay.errors import UnreadableInputError
 from loadquay.functions.text import DEFAULT_ENCODING, decode_text
 from loadquay.names import sql_literal
-from loadquay.scratch import checkpoint
+from loadquay.operators.skew import estimated_bytes
+from loadquay.scratch import staged
 from loadquay.session import in_session, side_session
 
-logger = logging.getLogger(__name__)
-
 LINE_SCHEMA = (
     "file_name string, line_no bigint, line string, exported_at timestamp, arrived_at timestamp"
 )
-# Identifies a line, and orders lines from the oldest export to the newest.
+# Identifies a line within one input, and orders lines from the oldest export to the newest.
 LINE_KEY = ("file_name", "line_no")
 LINE_ORDER = ("exported_at", "file_name", "line_no")
+# Identifies a line across inputs: ``source`` is the full path of its file.
+LINE_IDENTITY = ("source", "line_no")
 
-# A split is described by a file name and a few numbers, so this many take about 150 MB.
-_MAX_BROADCAST_SPLITS = 1_000_000
+# Spark's readers skip these names, and of those, only these are known to hold no records.
+_HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^/=]*(?:/|$))|\._COPYING_$")
+_MARKER = re.compile(r"(?:^|/)(?:_SUCCESS$|_temporary/|\.DS_Store$)|\.crc$|\._COPYING_$")
+# A file may be delivered in consecutive pieces, as a folder of its name that holds these.
+_PART = r"/part=(\d{1,7})\z"
+_PART_BITS = 39
+_TIME_LABEL = r"/exported_at=([^/]*)(?=/)"
+# What opening a file is taken to cost when small files are shared out among tasks.
+_OPENING_BYTES = 512 << 10
 
 
-def read_lines(
+def scan_lines(
     spark: SparkSession,
     path: str,
     encoding: str = DEFAULT_ENCODING,
     name_prefixes: Sequence[str] = (),
     headerless: bool = False,
+    allow_empty: bool = False,
 ) -> DataFrame:
-    """Read text files, or a stored line table if ``path`` ends in ``.parquet``.
+    """Read a file, folder or glob of text, or a stored line table if ``path`` ends in ``.parquet``.
+
+    The result has the columns of a line table, ``source`` and ``line_base``. For text,
+    ``file_name`` is the path below ``path``, and both times are the file's modification time unless
+    a folder ``exported_at=<time>`` says otherwise.
 
-    With ``name_prefixes``, only the files whose name starts with one of them are read. The lines
-    of ``headerless`` files are numbered from 2, so that none is taken for a header.
+    With ``name_prefixes``, only the files whose name starts with one of them are read. The lines of
+    ``headerless`` files are numbered from 2. Text that Spark would skip for its name is an error,
+    and so is a path without any text unless ``allow_empty`` is set.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        lines = spark.read.schema(LINE_SCHEMA).parquet(path).where(_has_prefix(name_prefixes))
+    if _is_line_table(path):
+        lines = stored_lines(spark.read.schema(f"{LINE_SCHEMA}, source string").parquet(path))
     else:
-        lines = read_text_files(spark, path, encoding, name_prefixes)
+        text = _text_files(spark, [path])
+        _refuse_hidden(spark, path, estimated_bytes(text))
+        if not (estimated_bytes(text) or allow_empty):
+            raise UnreadableInputError(f"{path} holds no text")
+        root = unquote(storage.full_uri(spark, storage.glob_root(path))).replace(":///", ":/")
+        lines = _as_lines(spark, text, encoding, root, name_prefixes)
+    tests = [f"startswith(file_name, {sql_literal(prefix)})" for prefix in name_prefixes]
+    lines = lines.where(" OR ".join(tests) or "true")
     return lines.withColumn("line_no", F.expr("line_no + 1")) if headerless else lines
 
 
-def read_text_files(
-    spark: SparkSession,
-    path: str,
-    encoding: str = DEFAULT_ENCODING,
-    name_prefixes: Sequence[str] = (),
+def scan_files(
+    spark: SparkSession, sources: Sequence[str], encoding: str = DEFAULT_ENCODING
 ) -> DataFrame:
-    """Read a file, a folder or a glob of text files as a line table.
+    """Like :func:`scan_lines`, for exactly the files with these full paths, which must exist."""
+    for source in sources:
+        if _HIDDEN.search(posixpath.basename(source)):
+            raise UnreadableInputError(f"Spark cannot read {source} under this name")
+    paths = [storage.escape_glob(source) for source in dict.fromkeys(sources)]
+    return _as_lines(spark, _text_files(spark, paths), encoding)
+
+
+@contextmanager
+def numbered_lines(spark: SparkSession, path: str, **options: object) -> Iterator[DataFrame]:
+    """Give the lines of :func:`scan_lines` their true numbers, for any number of passes.
 
-    ``file_name`` is the file's path below ``path``, and both times are its modification time.
-    Folders named ``file_name=<name>`` and ``exported_at=<time>`` override these. Files that share
-    a ``file_name`` folder label are the parts of one sharded export: each part starts with the
-    header, and their data lines are numbered through in path order.
+    Text is staged for the length of the block, so every pass sees the files as they were.
     """
-    scanned = _scan(spark, [path], name_prefixes)
-    lines = _numbered_lines(scanned, storage.glob_root(path), encoding)
-    return lines.where(_has_prefix(name_prefixes))
+    lines = scan_lines(spark, path, **options)
+    if _is_line_table(path):
+        yield lines.drop("line_base")
+    else:
+        with staged(lines) as kept:
+            yield close_gaps(kept, split_offsets(kept))
 
 
-def read_listed_files(
-    spark: SparkSession, folder: str, files: Sequence[str], encoding: str = DEFAULT_ENCODING
-) -> DataFrame:
-    """Read the named files of a folder as a line table. Files that are not there add nothing."""
-    paths = []
-    for name in dict.fromkeys(files):
-        path = posixpath.join(folder, name)
-        if storage.is_file(spark, path):
-            paths.append(storage.escape_glob(path))
-        else:
-            logger.warning("%s is listed but has not landed", path)
-    return _numbered_lines(_scan(spark, paths), folder, encoding)
-
-
-def _has_prefix(name_prefixes: Sequence[str]) -> str:
-    tests = [f"startswith(file_name, {sql_literal(prefix)})" for prefix in name_prefixes]
-    return " OR ".join(tests) or "true"
+def stored_lines(lines: DataFrame) -> DataFrame:
+    """Give a line table the columns of a scan. Where it has no ``source``, the name serves."""
+    source = "coalesce(source, file_name)" if "source" in lines.columns else "file_name"
+    return lines.withColumns({"source": F.expr(source), "line_base": F.expr("0L")})
 
 
-def _numbered_lines(scanned: DataFrame, root: str, encoding: str) -> DataFrame:
-    """Number lines without shuffling them, however long a file is.
+def split_offsets(scanned: DataFrame) -> DataFrame:
+    """Return what to add to the numbers in each later split of a file, given all its data lines."""
+    in_file = Window.partitionBy("source").orderBy("line_base")
+    earlier_lines = F.sum("lines").over(in_file) - F.col("lines")
+    return (
+        scanned.groupBy("source", "line_base")
+        .agg(F.expr("min(line_no) AS first_no"), F.expr("max(line_no) AS last_no"))
+        .withColumn("lines", F.expr("last_no - IF(line_base = 0, 2, first_no) + 1"))
+        .select("source", "line_base", (earlier_lines + 2 - F.col("first_no")).alias("shift"))
+        .where("line_base > 0")
+    )
 
-    Spark reads a file in splits, and the lines of a split get consecutive row ids. A first scan
-    counts the lines of each split; the second adds the lines of the file's earlier splits.
-    """
-    splits = checkpoint(_describe_splits(scanned, storage.full_uri(scanned.sparkSession, root)))
-    if splits.count() <= _MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
+
+def close_gaps(scanned: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Turn the ``line_no`` of scanned rows into true numbers, by their :func:`split_offsets`."""
+    # The grouping tells Spark that keys are unique, so it drops the join where no number is read.
+    shifts = offsets.groupBy("source", "line_base").agg(F.expr("min(shift) AS shift"))
     return (
-        scanned.join(splits, "split_id", "left")
-        .where(
-            """CASE WHEN row_id BETWEEN first_id AND last_id
-                    THEN split_start > 0 OR row_id > first_id OR opens_file
-                    ELSE raise_error(concat(uri, ' changed while it was being read')) END"""
-        )
-        .select(
-            "file_name",
-            F.expr("last_line_no - (last_id - row_id) AS line_no"),
-            decode_text(F.col("value"), encoding).alias("line"),
-            "exported_at",
-            F.expr("modified_at AS arrived_at"),
-        )
+        scanned.join(shifts, ["source", "line_base"], "left")
+        .withColumn("line_no", F.expr("line_no + coalesce(shift, 0)"))
+        .select(*(name for name in scanned.columns if name != "line_base"))
     )
 
 
-def _scan(spark: SparkSession, paths: list[str], name_prefixes: Sequence[str] = ()) -> DataFrame:
-    """Return the lines of files with their split and row id, the same each time they are read.
+def _is_line_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
-    How Spark cuts files depends on settings and on the number of executors at that moment. The
-    scan is therefore defined in a session of its own, in which all of that is fixed.
-    """
+
+def _text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read text with each split in a partition of its own, where a row's index is its place."""
+    session = side_session(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+                2 * spark.sparkContext.defaultParallelism
+            )
+        },
+    )
+    session.conf.set("spark.sql.files.openCostInBytes", spark._jconf.filesMaxPartitionBytes())
+    session.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
+    return session.read.text(paths, recursiveFileLookup=True)
+
+
+def _refuse_hidden(spark: SparkSession, path: str, visible_bytes: int) -> None:
+    if storage.stored_bytes(spark, path) == visible_bytes:
+        return
+    for name in storage.filled_files(spark, path):
+        if _HIDDEN.search(name) and not _MARKER.search(name):
+            raise UnreadableInputError(
+                f"Spark would skip {name} in {path} for its name; rename it or narrow the path"
+            )
+
+
+def _as_lines(
+    spark: SparkSession,
+    text: DataFrame,
+    encoding: str,
+    root: str | None = None,
+    name_prefixes: Sequence[str] = (),
+) -> DataFrame:
+    if b"\r\n".decode(encoding, "ignore") != "\r\n":
+        raise UnreadableInputError(f"lines in {encoding} do not end in the usual bytes")
+    work = estimated_bytes(text) + _OPENING_BYTES * len(text._jdf.inputFiles())
     cores = spark.sparkContext.defaultParallelism
-    fixed = {
-        "spark.sql.files.minPartitionNum": str(cores),
-        # Landed files are mostly small. By default a task would read at most 32 or list one folder.
-        "spark.sql.files.openCostInBytes": "512k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
-    }
-    text = side_session(spark, fixed).read.text(paths, recursiveFileLookup=True)
+    tasks = max(cores, work // spark._jconf.filesMaxPartitionBytes())
     if name_prefixes:
         # Spark does not open the files that fail a test on their path. Paths are escaped, so only
         # the part of a prefix that no escaping changes is looked for.
         stems = "|".join(re.match("[A-Za-z0-9]*", prefix)[0] for prefix in name_prefixes)
-        text = text.where(f"_metadata.file_path RLIKE '[/=]({stems})'")
+        text = text.where(f"_metadata.file_path RLIKE '/({stems})'")
     scanned = text.selectExpr(
         "value",
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
-        "_metadata.file_block_length AS split_length",
         "_metadata.file_modification_time AS modified_at",
-        "monotonically_increasing_id() AS row_id",
+        "monotonically_increasing_id() & (shiftleft(1L, 33) - 1) AS place",
     )
-    split_id = F.xxhash64("uri", "split_start", "split_length")
-    return in_session(spark, scanned).withColumn("split_id", split_id)
-
-
-def _describe_splits(scanned: DataFrame, root_uri: str) -> DataFrame:
-    """Return one row per split: its file, its range of row ids and its last line's number."""
-    root, path = unquote(urlsplit(root_uri).path), F.col("path")
-    below_root = F.nullif(F.substr(path, F.lit(len(root) + 2)), F.lit(""))
-    name_label = _folder_label(path, "file_name")
-    time_label = _folder_label(path, "exported_at").cast("timestamp")
-    in_file = Window.partitionBy("file_name", time_label).orderBy("path", "split_start")
-    data_lines = F.expr("last_id - first_id + IF(split_start = 0, 0, 1)")
+
+    # These run for every line, so each regular expression is guarded by a plain search.
+    uri, path, source = F.replace("uri", F.lit(":///"), F.lit(":/")), F.col("path"), F.col("source")
+    part = F.when(path.contains("/part="), F.regexp_extract(path, _PART, 1).try_cast("bigint"))
+    label = F.when(path.contains("/exported_at="), F.regexp_extract(path, _TIME_LABEL, 1))
+    name = F.substring_index(source, "/", -1)
+    if root:
+        name = F.coalesce(F.nullif(F.substr(source, F.lit(len(root) + 2)), F.lit("")), name)
+    # A split of n bytes starts at most n + 1 lines, so doubled offsets keep all numbers apart.
+    line_base = f"shiftleft(coalesce(part, 0), {_PART_BITS}) + 2 * split_start"
     return (
-        scanned.groupBy("split_id", "uri", "split_start", "modified_at")
-        .agg(F.expr("min(row_id) AS first_id"), F.expr("max(row_id) AS last_id"))
-        .withColumn("path", _unescape(F.regexp_replace("uri", r"\A[^/]*:(?://[^/]*)?", "")))
-        .withColumn(
-            "file_name", F.coalesce(name_label, below_root, F.substring_index(path, "/", -1))
-        )
+        in_session(spark, scanned)
+        .withColumn("path", _unescape(uri))
+        .withColumns({"part": part, "label": label})
+        .withColumn("source", F.when(F.isnull("part"), path).otherwise(_folder_of(path)))
+        .withColumn("line_base", F.expr(line_base))
         .select(
-            "split_id",
-            "file_name",
-            "first_id",
-            "last_id",
-            F.coalesce(time_label, "modified_at").alias("exported_at"),
-            (F.row_number().over(in_file) == 1).alias("opens_file"),
-            (F.sum(data_lines).over(in_file) + 1).alias("last_line_no"),
+            name.alias("file_name"),
+            F.expr("line_base + place + IF(line_base = 0, 1, 2) AS line_no"),
+            decode_text(F.col("value"), encoding).alias("line"),
+            F.coalesce(_unescape(F.col("label")).cast("timestamp"), "modified_at").alias(
+                "exported_at"
+            ),
+            F.expr("modified_at AS arrived_at"),
+            "source",
+            "line_base",
         )
+        .coalesce(tasks)
     )
 
 
-def _folder_label(path: Column, label: str) -> Column:
-    """Return the value of a ``label=value`` folder in a path, or null if there is none."""
-    return _unescape(F.get(F.regexp_extract_all(path, F.lit(f"/{label}=([^/]*)/")), 0))
+def _folder_of(path: Column) -> Column:
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
 def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)

@@ -29,6 +29,9 @@ TABLE_SCHEMAS = {
         "input_path string"
     ),
     "schema_registry": "table_name string, columns_json string",
+    "revised_registry": "table_name string, columns_json string",
+    "revised_lines": LINE_SCHEMA,
+    "daily_lines": "bucket string, folder string, file_name string, line_no bigint, line string",
     "people": PEOPLE_SCHEMA,
     "raw_readings": (
         "record_id bigint, id_text string, label_bytes binary, score_text string, "

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import posixpath
 import re
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+_CONCURRENT_LOOKUPS = 32
 
 
 def escape_glob(path: str) -> str:
@@ -40,6 +43,45 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
 
+def existing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """Return each path in its full form, or None where nothing is there. Many are asked at once."""
+    as_location, settings = spark._jvm.org.apache.hadoop.fs.Path, _settings(spark)
+
+    def look_up(path: str) -> str | None:
+        location = as_location(path)
+        file_system = location.getFileSystem(settings)
+        if not file_system.exists(location):
+            return None
+        return file_system.makeQualified(location).toString()
+
+    with ThreadPoolExecutor(_CONCURRENT_LOOKUPS) as pool:
+        return list(pool.map(look_up, paths))
+
+
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """Return the size of all files at or below the matches of a glob, whatever their names."""
+    file_system, location = _locate(spark, pattern)
+    summarize = file_system.getContentSummary
+    return sum(
+        match.getLen() if match.isFile() else summarize(match.getPath()).getLength()
+        for match in file_system.globStatus(location)
+    )
+
+
+def filled_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """Yield the non-empty files of a glob: by name, or by their path below a matching folder."""
+    file_system, location = _locate(spark, pattern)
+    for match in file_system.globStatus(location):
+        folder = match.getPath().getParent() if match.isFile() else match.getPath()
+        waiting = [match]
+        while waiting:
+            entry = waiting.pop()
+            if entry.isDirectory():
+                waiting.extend(file_system.listStatus(entry.getPath()))
+            elif entry.getLen():
+                yield entry.getPath().toString().removeprefix(folder.toString()).lstrip("/")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names of the entries of a folder, in order."""
     file_system, location = _locate(spark, folder)
@@ -60,5 +102,8 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(settings), location
+    return location.getFileSystem(_settings(spark)), location
+
+
+def _settings(spark: SparkSession) -> Any:
+    return spark._jsparkSession.sessionState().newHadoopConf()

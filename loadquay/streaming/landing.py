@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadquay.functions.times import utc_day
-from loadquay.jobs.ingest import ingest_lines
+from loadquay.jobs.batches import batch_tables, ingest_lines
 from loadquay.operators.routing import WELL_FORMED, registered_lines
-from loadquay.sinks.incremental import append_once
+from loadquay.sinks.incremental import merge_earlier_batches
 from loadquay.sinks.tables import replace_table
 from loadquay.sources.lines import LINE_SCHEMA
 from loadquay.streaming.runner import StreamOptions, read_stream, start_stream
@@ -27,7 +25,9 @@ def stream_ingest(
     registry = spark.table(registry_table)
 
     def write(lines: DataFrame, batch: str) -> None:
-        ingest_lines(lines, registry, dataset, write=partial(append_once, batch=batch))
+        targets = ingest_lines(lines, registry, dataset, batch=batch)
+        for table in batch_tables(dataset, [target.table_name for target in targets]):
+            merge_earlier_batches(spark, table, batch)
 
     lines = read_stream(spark, lines_path, LINE_SCHEMA, options)
     return start_stream(lines, "append", write, options)

@@ -19,7 +19,7 @@ from loadquay.jobs.enrich import query_jobs
 from loadquay.operators.joins import merge_feeds, one_per_key
 from loadquay.operators.skew import balanced_join
 from loadquay.scratch import materialize
-from loadquay.sinks.incremental import append_once, upsert_merge_on_read
+from loadquay.sinks.incremental import append_once, merge_earlier_batches, upsert_merge_on_read
 from loadquay.sources.lines import LINE_ORDER, LINE_SCHEMA
 from loadquay.sources.tables import PEOPLE_SCHEMA
 from loadquay.streaming.runner import StreamOptions, read_stream, start_stream
@@ -40,6 +40,7 @@ def stream_enrich(
     def write(emails: DataFrame, batch: str) -> None:
         enriched = balanced_join(emails, first_jobs, ["name"]).fillna({"matched": False})
         append_once(enriched, output_table, batch)
+        merge_earlier_batches(spark, output_table, batch)
 
     emails = split_emails(read_stream(spark, lines_path, LINE_SCHEMA, options))
     return start_stream(emails, "append", write, options)
@@ -98,6 +99,7 @@ def stream_new_entries(
         if not append_once(rows, output_table, batch):
             # A batch that was stored before a stop must still be computed, to save its state.
             rows.write.format("noop").mode("append").save()
+        merge_earlier_batches(spark, output_table, batch)
 
     return start_stream(fresh, "append", write, options)
 

@@ -52,6 +52,13 @@ SCHEMAS = {
     "Readings": {"id": "FLOAT", "ID": "DATETIME", "a.`b` 'c' \\": "BOOLEAN", "": "string"},
     "a.b": {"_rawtimestamp": "STRING"},
 }
+REVISED = {
+    "readings": {"id": "FLOAT", "Label": "STRING", "seen": "TIMESTAMP", "score": "FLOAT"},
+    "payments": {**SCHEMAS["payments"], "amount": "INTEGER"},
+    "Readings": {"id": "FLOAT", "ID": "DATETIME", "a.`b` 'c' \\": "STRING", "": "string"},
+    "a.b": {"first": "INTEGER", "_rawtimestamp": "STRING"},
+    "twice": {"n": "INTEGER", "t": "BOOLEAN"},
+}
 BROKEN_ENTRIES = {
     "twice": '{"a": "STRING", "a": "FLOAT"}',
     "number": '{"a": 1}',
@@ -100,6 +107,9 @@ def odd_tables(seed=0):
             ("idle", '{"a": "STRING"}'),
             *BROKEN_ENTRIES.items(),
         ],
+        "revised_registry": [(name, json.dumps(schema)) for name, schema in REVISED.items()],
+        "revised_lines": _landing_lines(random.Random(seed + 1)),
+        "daily_lines": _daily_lines(random.Random(seed + 2)),
         "people": [*people, *people[:10], *people[:1] * 40],
         "raw_readings": [*readings, *readings[:5]],
         "name_counts": [tuple(pick([None, *values]) for values in counts) for _ in range(200)],
@@ -162,6 +172,17 @@ def _landing_lines(rng):
     return rng.sample(rows, len(rows))
 
 
+def _daily_lines(rng):
+    styles = [["05-mar-24 12:07 AM", "5-Dec-69 1:2 pm"], ["March 5, 2024"], ["2024/60", "2023/366"]]
+    styles += [["2024-03-05T06:07:08.9"], ["3/4/2024"], ["13/4/2024", "3/4/2024"], [""]]
+    rows = []
+    for no, style in enumerate(styles):
+        columns = [INTEGERS, TEXTS, FLOATS, TIMES * (no % 2) + style * 20]
+        lines = _file(rng, "readings.csv", "id", [_line(rng, columns, 0.1) for _ in range(30)])
+        rows += [(f"store://{no % 2}", "a b/" * (no // 2), *line[:3]) for line in lines]
+    return rows
+
+
 def _manifest(rng, landed):
     good = [name for name in landed if name.startswith(tuple(SCHEMAS))]
     runs = [rng.sample(good, 8), rng.sample(good, 12), rng.sample(landed, 15), ["idle_never.csv"]]

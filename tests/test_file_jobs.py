@@ -1,18 +1,19 @@
 """Loads and enrichments of real text files. All persons and addresses are made up."""
 
 import os
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from loadquay.cli import main
-from loadquay.errors import RefusedInputError
+from loadquay.errors import RefusedInputError, UnreadableInputError
 from loadquay.jobs import contacts, enrich, export, load, maintain
 from loadquay.sinks.files import read_json_lines
 from loadquay.sinks.tables import replace_table
-from loadquay.sources.tables import PAYMENT_SCHEMA, PEOPLE_SCHEMA, READING_SCHEMA
-from tests.support import assert_rows, frame, hours, rows_of, write_files
+from loadquay.sources.tables import PAYMENT_SCHEMA, PEOPLE_SCHEMA, READING_SCHEMA, table_view
+from tests.support import assert_rows, feed_pairs, frame, hours, rows_of, table_rows, write_files
 
 PEOPLE = [
     (3, "Ada", None, "ada@example.com", hours(1)),
@@ -59,6 +60,61 @@ def test_the_plain_load_cuts_quoted_values_and_can_be_repeated(spark, job_files,
     assert_rows(spark.table(out), expected)
 
 
+def test_an_input_that_gives_no_text_leaves_the_old_table(spark, tmp_path, job_files, out):
+    load.load_plain(spark, job_files, out)
+    hidden = write_files(tmp_path / "hidden", {"_jobs.csv": "name,job\nDi,cook\n"})
+    (tmp_path / "nothing").mkdir()
+    for path in (f"{hidden}/_jobs.csv", f"{hidden}/*.csv", str(tmp_path / "nothing")):
+        with pytest.raises(UnreadableInputError):
+            load.load_plain(spark, path, out)
+    assert spark.table(out).count() == 5
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        load.load_plain,
+        load.load_csv,
+        load.load_whole_files,
+        export.dump_records,
+        enrich.enrich_first_match,
+        enrich.append_email_job_groups,
+    ],
+)
+def test_text_is_scanned_once(spark, large, tmp_path, email_files, people, out, job):
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        done = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(30)
+        return {(one := done.apply(at)).executionId(): one for at in range(done.size())}
+
+    inputs = [email_files, people] if job.__module__ == enrich.__name__ else [email_files]
+    last = max(executions())
+    job(spark, *inputs, str(tmp_path / "dump") if job is export.dump_records else out)
+    plans = [one.physicalPlanDescription() for no, one in executions().items() if no > last]
+    assert sum(plan.count(") Scan text") for plan in plans) == 1
+    if job in (load.load_plain, export.dump_records):
+        assert not any("Exchange" in plan for plan in plans)
+
+
+def test_the_sample_lines_as_real_files(spark, tmp_path, data_dir, out):
+    def as_files(table):
+        files = defaultdict(str)
+        for row in sorted(table_rows(data_dir, table), key=lambda row: row["line_no"]):
+            files[row["file_name"]] += row["line"] + "\n"
+        return write_files(tmp_path / table, files)
+
+    load.load_csv(spark, as_files("job_lines"), out)
+    assert_rows(spark.table(out), feed_pairs(data_dir, "job_lines"))
+
+    entries = sorted(table_rows(data_dir, "people"), key=lambda e: (e["loaded_at"], e["entry_id"]))
+    first_jobs = {entry["name"]: entry["job"] for entry in reversed(entries)}
+    lines = (row["line"] for row in table_rows(data_dir, "email_lines") if row["line_no"] != 1)
+    records = ([*line.replace('"', "").split(","), None][:2] for line in lines)
+    people = table_view(spark, data_dir, "people")
+    enrich.enrich_first_match(spark, as_files("email_lines"), people, out)
+    assert_rows(spark.table(out), [(name, first_jobs.get(name), email) for name, email in records])
+
+
 def test_the_csv_load_quarantines_what_it_does_not_load(spark, job_files, out):
     load.load_csv(spark, job_files, out, "file_name:STRING,line:STRING")
     assert_rows(spark.table(out), [("Ada", "Pilot, harbour"), ("Bo", "")])
@@ -210,6 +266,27 @@ def test_a_repeated_backfill_adds_nothing(spark, tmp_path, out):
     assert_rows(stored, [(1, "2024-01-01"), (2, "2024-01-01"), *[(3, "1970-01-01")] * 2])
 
 
+def test_a_new_file_with_an_old_name_is_another_file(spark, tmp_path, out):
+    def readings(*ids):
+        return "".join(f"{no},x,1,2024-01-01\n" for no in ("id", *ids))
+
+    files = {"m/readings.csv": readings(1, 2), "t/readings.csv": readings(3, 4, 5)}
+    root, archive = write_files(tmp_path / "in", files), str(tmp_path / "archive")
+    jobs = [
+        lambda folder: maintain.backfill_files(spark, folder, out, READING_SCHEMA, "seen"),
+        lambda folder: maintain.archive_files(spark, folder, archive),
+    ]
+    for job in jobs:
+        for folder in (f"{root}/m", f"{root}/t", root):
+            job(folder)
+    write_files(tmp_path / "in", {"m/readings.csv": readings(1, 9)})
+    for job in jobs:
+        with pytest.raises(Exception, match="m/readings.csv 3 is already stored"):
+            job(root)
+    assert_rows(spark.table(out).select("id"), [(no,) for no in range(1, 6)])
+    assert spark.read.parquet(archive).where("line_no > 1").count() == 5
+
+
 def test_the_command_line_runs_jobs(spark, monkeypatch, tmp_path, job_files, out):
     monkeypatch.setattr("loadquay.cli.build_session", lambda name: spark)
     schema = tmp_path / "schema.json"

@@ -1,16 +1,22 @@
 """Registry-driven ingest, and its restart after a stop at every step. The bad lines are made up."""
 
+import gzip
+import json
+from contextlib import contextmanager
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from loadquay.errors import UnregisteredTableError
-from loadquay.jobs import ingest, resume
+from loadquay.errors import SchemaMismatchError, UnregisteredTableError
+from loadquay.jobs import batches, ingest, replay, resume
 from loadquay.jobs.targets import Target, catalog_name
 from loadquay.names import unique_name
-from loadquay.schema import declare, field_names
+from loadquay.schema import declare
+from loadquay.sinks.incremental import BATCH
 from loadquay.sources.lines import LINE_SCHEMA
+from loadquay.streaming.landing import stream_ingest
+from loadquay.streaming.runner import StreamOptions
 from tests.support import (
     EPOCH,
     arrow_table,
@@ -18,6 +24,7 @@ from tests.support import (
     file_rows,
     frame,
     registry_of,
+    settings,
     write_files,
 )
 
@@ -36,6 +43,25 @@ def as_view(rows):
     return name
 
 
+def registry_with(spark, **tables):
+    return as_view(registry_of(spark, {name: json.dumps(entry) for name, entry in tables.items()}))
+
+
+@contextmanager
+def stopped_at(module, step, calls):
+    """Expect the block to be stopped once ``step`` has been called so many times."""
+    allowed, real_step = iter(range(calls)), getattr(module, step)
+
+    def stop_after_some_calls(*args, **kwargs):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        real_step(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(module, step, stop_after_some_calls)
+        yield
+
+
 @pytest.fixture
 def registry(spark):
     entries = {"orders": '{"id": "INTEGER", "seen": "TIMESTAMP"}', "a.b": '{"note": "STRING"}'}
@@ -43,14 +69,14 @@ def registry(spark):
 
 
 @pytest.fixture
-def manifest(spark):
+def manifest(spark, tmp_path):
     runs = {
         1: ["orders_1.csv", "orders_1.csv", "a.b.csv", "orders_never.csv"],
         2: ["orders_1.csv"],
         3: ["orders.csv", "stray_1.csv"],
     }
-    listed = [(run, name) for run, names in runs.items() for name in names]
-    return as_view(frame(spark, "run_id bigint, file_name string", listed))
+    listed = [(run, name, str(tmp_path), "daily") for run, names in runs.items() for name in names]
+    return as_view(frame(spark, ingest.MANIFEST_SCHEMA, listed))
 
 
 @pytest.fixture
@@ -72,13 +98,13 @@ def test_a_run_appends_typed_stamped_rows_and_reports_the_rest(spark, tmp_path,
         (0, EPOCH, LOADED_AT, None, "orders_1.csv", 3),
         (4, EPOCH, LOADED_AT, None, "orders.csv", 2),
     ]
-    assert_rows(spark.table(f"{dataset}.orders"), orders * 2)
+    assert_rows(spark.table(f"{dataset}.orders").drop("_source", BATCH), orders * 2)
     assert spark.table(f"{dataset}.{catalog_name('a.b')}").count() == 2
     descriptions = [column.description for column in spark.catalog.listColumns(f"{dataset}.orders")]
     assert descriptions[:3] == ["Field id", "Field seen", "Injected timestamp"]
-    rejects = spark.table(f"{dataset}.{ingest.REJECTS_TABLE}")
+    rejects = spark.table(f"{dataset}.{batches.REJECTS_TABLE}")
     assert_rows(rejects.select("reason", "found_fields", "line"), [("malformed", 1, "3")] * 2)
-    warnings = spark.table(f"{dataset}.{ingest.WARNINGS_TABLE}").select("column_name", "raw_value")
+    warnings = spark.table(f"{dataset}.{batches.WARNINGS_TABLE}").select("column_name", "raw_value")
     assert_rows(warnings, [("id", "x"), ("seen", "3/5/2024")] * 2)
 
 
@@ -89,7 +115,8 @@ def test_an_unregistered_table_aborts_a_run_before_any_write(spark, tmp_path, re
 
 
 def test_runs_of_a_manifest_are_independent(spark, tmp_path, manifest, registry, dataset):
-    ingest.ingest_runs(spark, manifest, write_files(tmp_path, FILES), registry, dataset)
+    write_files(tmp_path / "daily", FILES)
+    ingest.ingest_runs(spark, manifest, registry, dataset)
     loaded = spark.table(f"{dataset}.orders").select("_run_id", "id")
     assert_rows(loaded, [(1, 1), (1, 0), (2, 1), (2, 0)])
     assert_rows(spark.table(f"{dataset}.{ingest.ABORTED_TABLE}"), [(3, "stray")])
@@ -107,18 +134,10 @@ def test_one_table_with_a_given_schema_and_time_format(spark, archive, dataset):
     [("write_batch", 2), ("append_once", 0), ("publish_batch", 0), ("publish_batch", 4)],
 )
 def test_a_restart_finishes_the_ingest_wherever_it_stopped(
-    spark, monkeypatch, archive, manifest, registry, dataset, step, calls
+    spark, archive, manifest, registry, dataset, step, calls
 ):
-    allowed, real_step = iter(range(calls)), getattr(resume, step)
-
-    def stop_after_some_calls(*args, **kwargs):
-        if next(allowed, None) is None:
-            raise InterruptedError
-        real_step(*args, **kwargs)
-
-    job = (spark, manifest, archive, registry, dataset)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(resume, step, stop_after_some_calls)
+    job = (spark, manifest, registry, dataset, archive)
+    with stopped_at(resume if step == "append_once" else batches, step, calls):
         resume.ingest_pending(*job, tables_per_batch=1)
     if spark.catalog.tableExists(f"{dataset}.orders"):
         assert spark.table(f"{dataset}.orders").count() in (0, 4)
@@ -134,17 +153,111 @@ def test_a_restart_finishes_the_ingest_wherever_it_stopped(
             (2, "orders_1.csv", "orders", 2, 4),
         ],
     )
-    assert spark.table(f"{dataset}.{ingest.REJECTS_TABLE}").count() == 2
+    assert spark.table(f"{dataset}.{batches.REJECTS_TABLE}").count() == 2
 
 
 def test_a_limited_sitting_says_that_work_is_left(spark, archive, manifest, registry, dataset):
-    assert not resume.ingest_pending(spark, manifest, archive, registry, dataset, max_tables=1)
+    assert not resume.ingest_pending(spark, manifest, registry, dataset, archive, max_tables=1)
     assert_rows(spark.table(f"{dataset}.{resume.LEDGER_TABLE}").select("table_name"), [("a.b",)])
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_runs, resume.ingest_pending])
+def test_each_file_is_read_from_its_own_bucket_and_folder(spark, tmp_path, registry, dataset, job):
+    # The damaged archive is made up for the test; opening it would fail the read.
+    files = {"a/orders.csv": "h\n1,\n2,\n", "b/daily/orders.csv": "h\n3,\n", "a/orders.gz": "no"}
+    root = write_files(tmp_path, files)
+    places = [(1, f"{root}/a", None), (1, f"{root}/b/", "daily"), (2, f"{root}/b", "")]
+    listed = [(run, "orders.csv", bucket, folder) for run, bucket, folder in places]
+    job(spark, as_view(frame(spark, ingest.MANIFEST_SCHEMA, listed)), registry, dataset)
+    assert_rows(spark.table(f"{dataset}.orders").select("id"), [(1,), (2,), (3,)])
+    missing = spark.table(f"{dataset}.{ingest.MISSING_TABLE}").select("run_id", "path")
+    assert_rows(missing, [(2, f"{root}/b/orders.csv")])
+
+
+def test_a_late_file_stays_pending_and_finished_ones_are_not_opened(
+    spark, tmp_path, registry, dataset
+):
+    listed = [(1, name, str(tmp_path), None) for name in ("orders_1.csv.gz", "orders_2.csv")]
+    manifest = as_view(frame(spark, ingest.MANIFEST_SCHEMA, listed))
+    write_files(tmp_path, {"orders_1.csv.gz": gzip.compress(b"h\n1,\n")})
+    resume.ingest_pending(spark, manifest, registry, dataset)
+    write_files(tmp_path, {"orders_1.csv.gz": "no longer readable", "orders_2.csv": "h\n2,\n3,\n"})
+    resume.ingest_pending(spark, manifest, registry, dataset)
+    assert_rows(
+        resume.ledger_with_table_sizes(spark, dataset),
+        [(1, "orders_1.csv.gz", "orders", 1, 3), (1, "orders_2.csv", "orders", 2, 3)],
+    )
+
+
+def test_lines_of_a_file_of_many_splits_keep_their_numbers(spark, tmp_path, registry, dataset):
+    text = "".join(f"{no}{',' * (no % 9 > 0)}\n" for no in range(1, 400))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        ingest.ingest_folder(spark, write_files(tmp_path, {"orders.csv": text}), registry, dataset)
+    stored = spark.table(f"{dataset}.orders").select("id", "_line_no")
+    rejects = spark.table(f"{dataset}.{batches.REJECTS_TABLE}").selectExpr("int(line)", "line_no")
+    assert_rows(stored.union(rejects), [(no, no) for no in range(2, 400)])
+
+
+def test_tables_follow_their_entries_and_a_conflict_changes_none(spark, tmp_path, dataset):
+    folder = write_files(tmp_path, {"orders.csv": "h\n1,2\n", "items.csv": "h\n3\n"})
+    first = registry_with(spark, orders={"id": "INTEGER", "token": "STRING"}, items={"n": "FLOAT"})
+    second = registry_with(spark, orders={"ID": "STRING", "id": "FLOAT"}, items={"n": "INTEGER"})
+    ingest.ingest_folder(spark, folder, first, dataset)
+    with pytest.raises(SchemaMismatchError, match="items"):
+        ingest.ingest_folder(spark, folder, second, dataset)
+    with stopped_at(batches, "write_batch", 1):
+        ingest.ingest_folder(spark, folder, second, dataset, skip_conflicts=True)
+    assert_rows(spark.table(f"{dataset}.orders").selectExpr("typeof(id)"), [("bigint",)])
+
+    ingest.ingest_folder(spark, folder, second, dataset, skip_conflicts=True)
+    orders = spark.table(f"{dataset}.orders").selectExpr("string(id)", "token", "ID_1")
+    assert_rows(orders, [("1.0", "2", None), ("2.0", None, "1")])
+    assert_rows(spark.table(f"{dataset}.items").select("n"), [(3.0,)])
+    assert_rows(
+        spark.table(f"{dataset}.{batches.CHANGES_TABLE}").drop("_RAWTIMESTAMP"),
+        [
+            ("orders", "id", "widened", "INTEGER", "FLOAT", False),
+            ("orders", "token", "lost", "STRING", None, False),
+            ("orders", "ID", "gained", None, "STRING", False),
+            ("items", "n", "conflict", "FLOAT", "INTEGER", True),
+        ],
+    )
+
+
+def test_a_run_that_fails_while_it_is_shown_leaves_no_rows(spark, archive, registry, dataset):
+    with stopped_at(batches, "publish_batch", 3):
+        ingest.ingest_folder(spark, archive, registry, dataset)
+    assert all(spark.table(t).isEmpty() for t in batches.batch_tables(dataset, ["orders", "a.b"]))
+
+
+def test_runs_restarts_and_streams_share_a_dataset(
+    spark, tmp_path, archive, manifest, registry, dataset
+):
+    bucket = write_files(tmp_path / "in", FILES)
+    ingest.ingest_files(spark, bucket, ["orders.csv"], registry, dataset)
+    resume.ingest_pending(spark, manifest, registry, dataset, archive)
+    options = StreamOptions(checkpoint=str(tmp_path / "state"))
+    stream_ingest(spark, archive, registry, dataset, options).awaitTermination()
+    spark.catalog.refreshTable(f"{dataset}.orders")
+    assert spark.table(f"{dataset}.orders").count() == 1 + 4 + 3
+
+
+def test_a_stopped_or_repeated_replay_loses_and_doubles_nothing(spark, archive, registry, dataset):
+    ingest.ingest_folder(spark, archive, registry, dataset)
+    mended = registry_with(spark, stray={"n": "INTEGER"})
+    with stopped_at(replay, "replace_batch", 0):
+        replay.replay_rejects(spark, mended, dataset)
+    for _ in range(2):
+        replay.replay_rejects(spark, mended, dataset)
+    assert_rows(spark.table(f"{dataset}.stray").select("n", "_file_name"), [(0, "stray_1.csv")])
+    assert_rows(spark.table(f"{dataset}.{batches.REJECTS_TABLE}").select("line"), [("3",)])
+    warnings = spark.table(f"{dataset}.{batches.WARNINGS_TABLE}")
+    assert warnings.where("table_name = 'stray'").count() == 1
+
+
 def test_distinct_names_get_distinct_tables_and_columns():
     names = ["contacts", "Contacts", "a.b", "a-b", "", "1"]
     assert len(set(map(catalog_name, names))) == len(names)
     assert catalog_name("contacts") == "contacts"
     target = Target("t", declare("id,ID,_line_no,id_2"))
-    assert field_names(target.stored_schema) == ["id", "ID_2", "_line_no_3", "id_2_4"]
+    assert [c.stored_name for c in target.columns()] == ["id", "ID_2", "_line_no_3", "id_2_4"]

@@ -3,6 +3,7 @@
 import csv
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -82,6 +83,25 @@ def test_a_batch_is_appended_whole_and_once(spark, dataset):
     assert_rows(spark.table(table).select("id"), ids(0, 1, 0, 1))
 
 
+def test_a_stream_merges_its_earlier_batches_but_not_the_last(spark, dataset):
+    table = f"{dataset}.t"
+    incremental.append_once(spark.range(-1, 0), table, "other_0")
+    for no in [*range(8), 7]:
+        incremental.append_once(spark.range(no, no + 1), table, f"stream_{no}")
+        incremental.merge_earlier_batches(spark, table, f"stream_{no}", merge_after=2)
+    assert_rows(spark.table(table).select("id"), ids(*range(-1, 8)))
+    held = incremental.partition_values(spark, table)
+    assert held == ["merged-merged-stream_3", "merged-stream_5", "other_0", "stream_6", "stream_7"]
+
+
+def test_a_redefinition_that_was_cut_short_is_finished_by_the_next_write(spark, dataset):
+    table = f"{dataset}.t"
+    incremental.append_once(spark.range(2), table, "first")
+    spark.sql(f"ALTER TABLE {table} RENAME TO {table}__successor")
+    assert not incremental.append_once(spark.range(2), table, "first")
+    assert spark.table(table).count() == 2
+
+
 def test_incremental_writes_refuse_an_ordinary_table(spark, dataset):
     tables.append_table(spark.range(1), f"{dataset}.t")
     with pytest.raises(SchemaMismatchError, match="batches"):
@@ -96,8 +116,13 @@ def test_only_days_with_missing_rows_get_new_files(spark, dataset):
     incremental.append_missing(frame(spark, schema, old), table, ["id"], "day")
     before = set(spark.table(table).inputFiles())
     offered = frame(spark, schema, [old[0], (4, date(2024, 1, 3))])
+    # The day in between is damaged for the test, so that reading it would fail the job.
+    (other_day,) = (Path(urlsplit(name).path) for name in before if "day=2024-01-02" in name)
+    intact = other_day.read_bytes()
+    other_day.write_bytes(bytes(len(intact)))
     for _ in range(2):
         incremental.append_missing(offered, table, ["id"], "day")
+    other_day.write_bytes(intact)
     assert_rows(spark.table(table), [*old, (4, date(2024, 1, 3))])
     (added,) = before ^ set(spark.table(table).inputFiles())
     assert "day=2024-01-03" in added

@@ -6,16 +6,23 @@ from datetime import datetime
 
 import pytest
 
-from loadquay.errors import SchemaMismatchError
+from loadquay.errors import SchemaMismatchError, UnreadableInputError
 from loadquay.schema import Field, declare
-from loadquay.sources.lines import read_listed_files, read_text_files
+from loadquay.scratch import materialize
+from loadquay.sources.lines import numbered_lines, scan_files, scan_lines
 from loadquay.sources.registry import registered_tables
+from loadquay.storage import existing_paths
 from tests.odd_tables import BROKEN_ENTRIES
-from tests.support import assert_rows, physical_plan, registry_of, settings, write_files
+from tests.support import assert_rows, physical_plan, registry_of, rows_of, settings, write_files
 
 PLACED_TEXT = ("file_name", "line_no", "line")
 
 
+def read_text_files(spark, path, encoding="utf-8", **options):
+    with numbered_lines(spark, path, encoding=encoding, **options) as lines:
+        return materialize(lines)
+
+
 def test_every_physical_line_is_kept_and_numbered(spark, tmp_path):
     files = {
         "a.csv": "\r\nx\r\n\r\n \r\nlast",
@@ -42,34 +49,47 @@ def test_a_long_file_is_read_by_many_tasks_and_not_shuffled(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = read_text_files(spark, f"{folder}/big.csv").select(*PLACED_TEXT)
         assert_rows(lines, [("big.csv", no, line) for no, line in enumerate(content, 1)])
-        assert lines.selectExpr("spark_partition_id()").distinct().count() > 10
-        assert "hashpartitioning" not in physical_plan(lines)
+        headerless = read_text_files(spark, folder, headerless=True).select("line_no", "line")
+        assert_rows(headerless, enumerate(content, 2))
+        scanned = scan_lines(spark, folder)
+        assert [line for _, line in sorted(rows_of(scanned.select("line_no", "line")))] == content
+        assert scanned.selectExpr("spark_partition_id()").distinct().count() > 10
+        assert "Exchange" not in physical_plan(scanned)
+        assert physical_plan(scanned).count("FileScan") == 1
 
 
 def test_numbering_holds_when_the_session_would_cut_the_files_differently(spark, tmp_path):
     before = spark.conf.getAll
-    lines = read_text_files(spark, write_files(tmp_path, {"a.csv": "line\n" * 500}))
+    lines = scan_lines(spark, write_files(tmp_path, {"a.csv": "line\n" * 500}))
     assert spark.conf.getAll == before
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert_rows(lines.select("line_no"), [(no,) for no in range(1, 501)])
 
 
-def test_a_file_that_gains_lines_during_a_job_fails_it(spark, tmp_path):
-    lines = read_text_files(spark, write_files(tmp_path, {"a.csv": "abc\n"}))
-    write_files(tmp_path, {"a.csv": "a\nb\n"})
-    with pytest.raises(Exception, match="changed while it was being read"):
-        lines.collect()
+def test_every_pass_sees_a_file_as_it_was_read(spark, tmp_path):
+    with numbered_lines(spark, write_files(tmp_path, {"a.csv": "abc\n"})) as lines:
+        write_files(tmp_path, {"a.csv": "a\nb\n"})
+        assert_rows(lines.select(*PLACED_TEXT), [("a.csv", 1, "abc")])
 
 
 def test_parts_of_a_sharded_export_are_one_file(spark, tmp_path):
-    export = "exported_at=2024-01-02T03%3A04%3A05Z/file_name=a%2Fb.csv"
-    folder = write_files(tmp_path, {f"{export}/1.txt": "h\nc\n", f"{export}/0.txt": "h\na\nb\n"})
+    export = "exported_at=2024-01-02T03%3A04%3A05Z/a.csv"
+    parts = {f"{export}/part=10": "c\n", f"{export}/part=9": "b\n", f"{export}/part=0": "h\na\n"}
     assert_rows(
-        read_text_files(spark, folder).select(*PLACED_TEXT, "exported_at"),
-        [("a/b.csv", no, line, datetime(2024, 1, 2, 3, 4, 5)) for no, line in enumerate("habc", 1)],
+        read_text_files(spark, write_files(tmp_path, parts)).select(*PLACED_TEXT, "exported_at"),
+        [(export, no, line, datetime(2024, 1, 2, 3, 4, 5)) for no, line in enumerate("habc", 1)],
     )
 
 
+@pytest.mark.parametrize("name", ["_jobs.csv", ".jobs.csv", "_old/jobs.csv"])
+def test_files_that_spark_would_skip_are_refused(spark, tmp_path, name):
+    folder = write_files(tmp_path, {"a.csv": "x\n", "_SUCCESS": "{}", "_temporary/0/b.csv": "y\n"})
+    assert scan_lines(spark, folder).count() == 1
+    write_files(tmp_path, {name: "z\n"})
+    with pytest.raises(UnreadableInputError, match=name):
+        scan_lines(spark, folder)
+
+
 def test_globs_modification_times_and_encodings(spark, tmp_path):
     # The stray byte is made up for the test.
     folder = write_files(tmp_path, {"a.csv": b"caf\xe9\n", "skipped.txt": "x\n"})
@@ -89,9 +109,11 @@ def test_files_without_a_wanted_prefix_are_not_opened(spark, tmp_path):
 
 def test_listed_files_are_read_once_and_may_be_missing(spark, tmp_path):
     folder = write_files(tmp_path, {"a[1].csv": "x\n", "a1.csv": "unlisted\n"})
-    listed = read_listed_files(spark, folder, ["a[1].csv", "a[1].csv", "never.csv"])
-    assert_rows(listed.select(*PLACED_TEXT), [("a[1].csv", 1, "x")])
-    assert_rows(read_listed_files(spark, folder, ["never.csv"]), [])
+    source, missing = existing_paths(spark, [f"{folder}/a[1].csv", f"{folder}/never.csv"])
+    assert (source, missing) == (f"file:{folder}/a[1].csv", None)
+    listed = scan_files(spark, [source, source]).select(*PLACED_TEXT, "source")
+    assert_rows(listed, [("a[1].csv", 1, "x", source)])
+    assert_rows(scan_files(spark, []), [])
 
 
 def test_only_sound_registry_entries_register_a_table(spark):

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loadquay.jobs.ingest import REJECTS_TABLE
+from loadquay.jobs.batches import REJECTS_TABLE
 from loadquay.jobs.targets import stored_cells, stored_targets
 from loadquay.plans.statements import statements
 from loadquay.sinks.incremental import BATCH
