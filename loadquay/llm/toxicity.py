@@ -33,6 +33,8 @@ _NGRAM_SIZES = np.arange(3, 7)
 _MIXER = np.uint32(0x9E3779B1)
 # A word counts once, and once more per this many words of its text, so stuffing hides nothing.
 _WORDS_PER_REPEAT = 200
+# Zero vectors that join every average, so that one chance n-gram cannot decide a very short text.
+_PADDING_NGRAMS = 1_000
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,9 @@ class Training:
     rows_per_class: int = 4_000
     bytes_per_class: int = 12 << 20
     dimensions: int = 8
-    steps: int = 80
+    steps: int = 100
     learning_rate: float = 0.3
-    sparsity: float = 1e-3
+    sparsity: float = 2e-4
     seed: int = 0
 
 
@@ -124,9 +126,9 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
     bags = _SubwordBags(texts)
     buckets = bags.renumber_ngrams()
     embeddings, bias = np.zeros((len(buckets), training.dimensions), "f"), np.zeros(2, "f")
-    # The rarer class is weighted halfway to an equal share.
-    weights = sizes[labels] ** -0.5 / np.sqrt(sizes).sum()
-    optimizers = [_Adam(values, training.learning_rate) for values in (embeddings, output, bias)]
+    # Both classes weigh the same, whether or not the sample's bounds have evened them out.
+    weights = 0.5 / sizes[labels]
+    optimizers = [_Adam(values, training) for values in (embeddings, output, bias)]
     classes = np.array([-1, 1], "f")
     for _ in range(training.steps):
         # Averaging and the linear layer commute, so one number per n-gram is averaged.
@@ -147,6 +149,8 @@ class _SubwordBags:
     def __init__(self, texts: pa.Array) -> None:
         words = split_words(texts)
         words = words.respelled(pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation))
+        # Arrow would otherwise hold on to the buffers of the split words.
+        pa.default_memory_pool().release_unused()
         self.ngrams, self.ngram_offsets = _hashed_ngrams(words.distinct)
 
         lengths = np.diff(words.offsets)
@@ -159,7 +163,7 @@ class _SubwordBags:
         repeats = np.diff(starts, append=len(pairs))
         counts = np.minimum(repeats, 1 + lengths[rows] // _WORDS_PER_REPEAT)
         sizes = segment_sums(counts * np.diff(self.ngram_offsets)[self.words], self.word_offsets)
-        self.shares = (counts / np.maximum(sizes, 1)[rows]).astype("f")
+        self.shares = (counts / (sizes + _PADDING_NGRAMS)[rows]).astype("f")
 
     def renumber_ngrams(self) -> np.ndarray:
         """Number the buckets in use from 0, and return the bucket behind each number."""
@@ -181,17 +185,21 @@ class _SubwordBags:
 
 
 class _Adam:
-    """Adam on one array, in place, with an optional proximal step for an L1 penalty."""
+    """Adam on one array, in place, with an optional proximal step for an L1 penalty.
 
-    def __init__(self, values: np.ndarray, learning_rate: float) -> None:
-        self.values, self.learning_rate, self.steps = values, learning_rate, 0
+    The rate falls to zero over the second half of the steps, so the last one cannot overshoot.
+    """
+
+    def __init__(self, values: np.ndarray, training: Training) -> None:
+        self.values, self.training, self.steps = values, training, 0
         self.mean, self.square = np.zeros_like(values), np.zeros_like(values)
 
     def step(self, gradient: np.ndarray, penalty: np.ndarray | float = 0.0) -> None:
         self.steps += 1
         self.mean += 0.1 * (gradient - self.mean)
         self.square += 0.02 * (gradient * gradient - self.square)
-        rates = self.learning_rate / (np.sqrt(self.square / (1 - 0.98**self.steps)) + 1e-7)
+        rate = self.training.learning_rate * min(1, 2 - 2 * self.steps / self.training.steps)
+        rates = rate / (np.sqrt(self.square / (1 - 0.98**self.steps)) + 1e-7)
         self.values -= rates * self.mean / (1 - 0.9**self.steps)
         rates *= penalty
         self.values -= np.clip(self.values, -rates, rates)
