@@ -42,7 +42,7 @@ class Descent:
     """How hard the search works.
 
     A list holds ``neighbours`` vectors until it saturates, and a round follows ``pivots`` of them.
-    The audit searches all rows for ``audit_size`` vectors, which is all that the driver receives.
+    The audit searches all rows for ``audit_size`` vectors, which is all that is collected.
     """
 
     neighbours: int = 8

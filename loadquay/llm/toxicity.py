@@ -41,8 +41,8 @@ _PADDING_NGRAMS = 1_000
 class Training:
     """How the classifier is fitted.
 
-    The driver fits it on a sample of at most ``rows_per_class`` texts and ``bytes_per_class`` bytes
-    of each label. ``sparsity`` weighs an L1 penalty, which keeps chance n-grams at zero.
+    It is fitted on a collected sample of at most ``rows_per_class`` texts and ``bytes_per_class``
+    bytes of each label. ``sparsity`` weighs an L1 penalty, which keeps chance n-grams at zero.
     """
 
     rows_per_class: int = 4_000

@@ -40,7 +40,7 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 
 
 class _Vocabulary:
-    """A tokenizer file, read on the driver. Tasks build their tables from its text when needed."""
+    """A tokenizer file, read once. Tasks build their tables from its text when needed."""
 
     def __init__(self, path: str) -> None:
         self._json = Path(path).read_text(encoding="utf-8")
