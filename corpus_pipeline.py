@@ -3,10 +3,14 @@
 Toxic documents go first, then all but one of each group of near duplicates. Personal data in the
 rest is replaced by pseudonyms, and the texts are tokenized and packed. Each stage is written as
 Parquet to the shared scratch folder, and the next one reads it from there.
+
+    spark-submit corpus_pipeline.py <data folder> <output folder>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from loadquay.llm.pseudonyms import pseudonymize
 from loadquay.llm.tables import read_corpus
 from loadquay.llm.toxicity import fit_toxicity, score_toxicity
 from loadquay.scratch import Workspace
+from loadquay.session import build_session
 
 # A stage drops any other column. A null in these passes through unless the stage says otherwise.
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -75,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             work.release(*stored)
             stored = [docs]
         return work.result(docs)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
