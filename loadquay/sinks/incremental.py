@@ -6,7 +6,7 @@ Each table must have one writer at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,8 @@ def withdraw_batch(spark: SparkSession, table: str, batch: str) -> None:
 
 def replace_batch(spark: SparkSession, table: str, batch: str, folder: str) -> None:
     """Show the rows of another folder as a batch that the table has, all at once."""
-    _move_partition(spark, table, BATCH, batch, folder)
+    partition = f"PARTITION ({BATCH} = {sql_literal(batch)})"
+    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {sql_literal(folder)}")
     spark.catalog.refreshTable(table)
 
 
@@ -98,7 +99,7 @@ def merge_earlier_batches(
     stored, folder = spark.table(table), version_folder(spark, table, new_version())
     stored.where(F.col(BATCH).isin(earlier)).drop(BATCH).write.parquet(folder)
     merged = f"merged-{earlier[-1]}"
-    others = partition_folders(spark, table, sorted(set(held) - set(earlier)))
+    others = partition_folders(spark, table, without=earlier)
     _redefine(spark, table, stored.schema, {**others, merged: folder})
     merge_earlier_batches(spark, table, merged, merge_after)
 
@@ -173,7 +174,7 @@ def upsert(
     A change replaces the stored row unless that one is newer by ``newest_by``, so repeating an
     upsert, also one that was cut short, changes nothing further. The table is partitioned into
     ``buckets`` by a hash of the key, by default one per core of the cluster that creates it. Only
-    the buckets that have a change are read and written again.
+    the buckets that have a change are read and written again, and readers get them all at once.
     """
     spark = changes.sparkSession
     buckets = _bucketed_table(spark, table, changes.schema, buckets)
@@ -197,7 +198,9 @@ def upsert(
         )
         merged = one_per_key(candidates, ["_slice", *keys], [*newest_by, "_is_change"], last=True)
         merged.drop("_slice", "_is_change").write.partitionBy(BUCKET).parquet(folder)
-    _point_buckets(spark, table, {bucket: f"{folder}/{BUCKET}={bucket}" for bucket in touched})
+    folders = partition_folders(spark, table, BUCKET, without=touched)
+    folders |= {bucket: f"{folder}/{BUCKET}={bucket}" for bucket in touched}
+    _redefine(spark, table, stored.schema, folders)
 
 
 def upsert_merge_on_read(
@@ -237,24 +240,26 @@ def partition_values(spark: SparkSession, table: str) -> list[str]:
 
 
 def partition_folders(
-    spark: SparkSession, table: str, batches: Sequence[str] | None = None
+    spark: SparkSession, table: str, column: str = BATCH, without: Collection[str] = ()
 ) -> dict[str, str]:
-    """Return where the rows of these batches lie, or those of all of a table's batches."""
+    """Return where each partition of a table lies, except those with the values ``without``."""
     folders = {}
-    for batch in partition_values(spark, table) if batches is None else batches:
-        partition = f"{table} PARTITION ({BATCH} = {sql_literal(batch)})"
-        folders[batch] = describe_table(spark, partition)["location"]
+    for value in sorted(set(partition_values(spark, table)) - set(without)):
+        partition = f"{table} PARTITION ({column} = {sql_literal(value)})"
+        folders[value] = describe_table(spark, partition)["location"]
     return folders
 
 
 def _redefine(
     spark: SparkSession, table: str, schema: StructType, folders: Mapping[str, str]
 ) -> None:
+    """Give a table, which is partitioned by its last column, this schema and these partitions."""
+    column = schema.names[-1]
     location, properties = describe_table(spark, table)["location"], table_properties(spark, table)
     with redefinition(spark, table) as successor:
-        create_table(spark, successor, schema, [BATCH], location, properties)
+        create_table(spark, successor, schema, [column], location, properties)
         if folders:
-            _add_partitions(spark, successor, BATCH, folders)
+            _add_partitions(spark, successor, column, folders)
 
 
 def _bucketed_table(
@@ -270,20 +275,6 @@ def _bucketed_table(
     return int(properties[_BUCKETS_PROPERTY])
 
 
-def _point_buckets(spark: SparkSession, table: str, folders: Mapping[str, str]) -> None:
-    held = set(partition_values(spark, table))
-    for bucket in held & folders.keys():
-        _move_partition(spark, table, BUCKET, bucket, folders[bucket])
-    if folders.keys() - held:
-        _add_partitions(spark, table, BUCKET, folders)
-    spark.catalog.refreshTable(table)
-
-
-def _move_partition(spark: SparkSession, table: str, column: str, value: str, folder: str) -> None:
-    partition = f"PARTITION ({column} = {sql_literal(value)})"
-    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {sql_literal(folder)}")
-
-
 def _add_partitions(
     spark: SparkSession, table: str, column: str, folders: Mapping[str, str]
 ) -> None:
