@@ -153,7 +153,7 @@ def landed_loads(loads: DataFrame, dataset: str, archive: str | None = None) ->
         held = scan_lines(spark, archive).selectExpr("file_name", "file_name AS source").distinct()
         located = materialize(loads.join(held, "file_name", "left"))
     else:
-        # Spark plans a scan from a list of its files on the driver, so the paths have to go there.
+        # Spark plans a scan from a list of its files, so the paths have to be collected.
         listed = loads.collect()
         sources = storage.existing_paths(spark, [load.path for load in listed])
         rows = [(*load, source) for load, source in zip(listed, sources)]

@@ -61,7 +61,7 @@ def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """Return rows of the driver as a DataFrame of known size that needs no Python in its tasks."""
+    """Return a list of rows as a DataFrame of known size that needs no Python in its tasks."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)

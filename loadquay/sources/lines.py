@@ -67,7 +67,7 @@ def scan_lines(
         lines = stored_lines(spark.read.schema(f"{LINE_SCHEMA}, source string").parquet(path))
     else:
         text = _text_files(spark, [path])
-        _refuse_hidden(spark, path, estimated_bytes(text))
+        _refuse_hidden(spark, path, text)
         if not (estimated_bytes(text) or allow_empty):
             raise UnreadableInputError(f"{path} holds no text")
         root = unquote(storage.full_uri(spark, storage.glob_root(path))).replace(":///", ":/")
@@ -151,8 +151,10 @@ def _text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return session.read.text(paths, recursiveFileLookup=True)
 
 
-def _refuse_hidden(spark: SparkSession, path: str, visible_bytes: int) -> None:
-    if storage.stored_bytes(spark, path) == visible_bytes:
+def _refuse_hidden(spark: SparkSession, path: str, text: DataFrame) -> None:
+    """Go through the names only if Spark's listing lacks bytes or has some that it drops later."""
+    listing = spark._jvm.java.util.Arrays.toString(text._jdf.inputFiles())
+    if storage.stored_bytes(spark, path) == estimated_bytes(text) and "_metadata" not in listing:
         return
     for name in storage.filled_files(spark, path):
         if _HIDDEN.search(name) and not _MARKER.search(name):

@@ -81,7 +81,7 @@ def test_parts_of_a_sharded_export_are_one_file(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("name", ["_jobs.csv", ".jobs.csv", "_old/jobs.csv"])
+@pytest.mark.parametrize("name", ["_jobs.csv", ".jobs.csv", "_old/jobs.csv", "_metadata.csv"])
 def test_files_that_spark_would_skip_are_refused(spark, tmp_path, name):
     folder = write_files(tmp_path, {"a.csv": "x\n", "_SUCCESS": "{}", "_temporary/0/b.csv": "y\n"})
     assert scan_lines(spark, folder).count() == 1
