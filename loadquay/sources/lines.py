@@ -37,10 +37,10 @@ LINE_IDENTITY = ("source", "line_no")
 # Spark's readers skip these names, and of those, only these are known to hold no records.
 _HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^/=]*(?:/|$))|\._COPYING_$")
 _MARKER = re.compile(r"(?:^|/)(?:_SUCCESS$|_temporary/|\.DS_Store$)|\.crc$|\._COPYING_$")
-# A file may be delivered in consecutive pieces, as a folder of its name that holds these.
-_PART = r"/part=(\d{1,7})\z"
+# A file may be delivered in consecutive pieces, as a folder of its name with part=0, part=1 and on.
+_PART = "part="
 _PART_BITS = 39
-_TIME_LABEL = r"/exported_at=([^/]*)(?=/)"
+_TIME_LABEL = "/exported_at="
 # What opening a file is taken to cost when small files are shared out among tasks.
 _OPENING_BYTES = 512 << 10
 
@@ -153,7 +153,7 @@ def _text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def _refuse_hidden(spark: SparkSession, path: str, text: DataFrame) -> None:
     """Go through the names only if Spark's listing lacks bytes or has some that it drops later."""
-    listing = spark._jvm.java.util.Arrays.toString(text._jdf.inputFiles())
+    listing = spark._jvm.scala.Predef.genericWrapArray(text._jdf.inputFiles()).mkString()
     if storage.stored_bytes(spark, path) == estimated_bytes(text) and "_metadata" not in listing:
         return
     for name in storage.filled_files(spark, path):
@@ -183,45 +183,42 @@ def _as_lines(
     scanned = text.selectExpr(
         "value",
         "_metadata.file_path AS uri",
+        "_metadata.file_name AS leaf",
         "_metadata.file_block_start AS split_start",
         "_metadata.file_modification_time AS modified_at",
         "monotonically_increasing_id() & (shiftleft(1L, 33) - 1) AS place",
     )
+    return _describe_lines(in_session(spark, scanned).coalesce(tasks), encoding, root)
 
-    # These run for every line, so each regular expression is guarded by a plain search.
-    uri, path, source = F.replace("uri", F.lit(":///"), F.lit(":/")), F.col("path"), F.col("source")
-    part = F.when(path.contains("/part="), F.regexp_extract(path, _PART, 1).try_cast("bigint"))
-    label = F.when(path.contains("/exported_at="), F.regexp_extract(path, _TIME_LABEL, 1))
-    name = F.substring_index(source, "/", -1)
+
+def _describe_lines(scanned: DataFrame, encoding: str, root: str | None) -> DataFrame:
+    """Work out each line's file and number. This runs per line, so paths are only cut by bytes."""
+    part = f"IF(leaf LIKE '{_PART}%', try_cast(substr(leaf, {len(_PART) + 1}) AS long), NULL)"
+    folder = "string(substr(binary(uri), 1, octet_length(uri) - octet_length(leaf) - 1))"
+    name = "substring_index(source, '/', -1)"
     if root:
-        name = F.coalesce(F.nullif(F.substr(source, F.lit(len(root) + 2)), F.lit("")), name)
+        below_root = f"string(substr(binary(source), {len(root.encode()) + 2}))"
+        name = f"coalesce(nullif({below_root}, ''), {name})"
+    label = F.substring_index(F.substring_index("source", _TIME_LABEL, -1), "/", 1)
+    exported_at = F.when(F.col("uri").contains(_TIME_LABEL), _unescape(label).cast("timestamp"))
     # A split of n bytes starts at most n + 1 lines, so doubled offsets keep all numbers apart.
     line_base = f"shiftleft(coalesce(part, 0), {_PART_BITS}) + 2 * split_start"
     return (
-        in_session(spark, scanned)
-        .withColumn("path", _unescape(uri))
-        .withColumns({"part": part, "label": label})
-        .withColumn("source", F.when(F.isnull("part"), path).otherwise(_folder_of(path)))
-        .withColumn("line_base", F.expr(line_base))
+        scanned.selectExpr("*", f"{part} AS part")
+        .selectExpr("*", f"{line_base} AS line_base")
+        .withColumn("source", _unescape(F.expr(f"IF(part IS NULL, uri, {folder})")))
         .select(
-            name.alias("file_name"),
+            F.expr(f"{name} AS file_name"),
             F.expr("line_base + place + IF(line_base = 0, 1, 2) AS line_no"),
             decode_text(F.col("value"), encoding).alias("line"),
-            F.coalesce(_unescape(F.col("label")).cast("timestamp"), "modified_at").alias(
-                "exported_at"
-            ),
+            exported_at.otherwise(F.col("modified_at")).alias("exported_at"),
             F.expr("modified_at AS arrived_at"),
             "source",
             "line_base",
         )
-        .coalesce(tasks)
     )
 
 
-def _folder_of(path: Column) -> Column:
-    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
-
-
 def _unescape(text: Column) -> Column:
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.when(text.contains("%"), decoded).otherwise(text)
