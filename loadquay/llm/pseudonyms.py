@@ -27,7 +27,14 @@ from loadquay.llm.feistel import Feistel
 from loadquay.names import unique_name
 
 _DIGITS = string.digits
-_ALPHABETS = (_DIGITS, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# A character is replaced within its alphabet. One of any other script stays as it is.
+_ALPHABETS = (
+    _DIGITS,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
 _ALPHABET_OF = {letter: alphabet for alphabet in _ALPHABETS for letter in alphabet}
 _PERMUTED_CHARACTER = re.compile(f"[{''.join(_ALPHABETS)}{''.join(_ALPHABETS).upper()}]")
 _DIGIT = re.compile("[0-9]")

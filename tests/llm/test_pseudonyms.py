@@ -19,6 +19,7 @@ KEY = b"made up for the test"
 FORWARD, BACKWARD = Feistel(KEY), Feistel(KEY, inverse=True)
 VALUES = {
     "Zoé.Quill+7@mail.example.org": "email",
+    "Жук.Σοφια@example.org": "email",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
     "+1 (202) 555-0143": "phone",
@@ -40,7 +41,7 @@ def pseudonym(text):
 
 
 def layout(text):
-    return re.sub(r"\d", "9", re.sub("[A-Z]", "A", re.sub("[a-zà-þ]", "a", text)))
+    return re.sub(r"\d", "9", re.sub("[A-ZΑ-ΩЁА-Я]", "A", re.sub("[a-zà-þα-ωа-яё]", "a", text)))
 
 
 @pytest.mark.parametrize("bound", [2, 3, 10, 257, 1_000])
