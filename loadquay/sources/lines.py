@@ -43,6 +43,7 @@ _PART_BITS = 39
 _TIME_LABEL = "/exported_at="
 # What opening a file is taken to cost when small files are shared out among tasks.
 _OPENING_BYTES = 512 << 10
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def scan_lines(
@@ -138,14 +139,9 @@ def _is_line_table(path: str) -> bool:
 
 def _text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read text with each split in a partition of its own, where a row's index is its place."""
-    session = side_session(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                2 * spark.sparkContext.defaultParallelism
-            )
-        },
-    )
+    # By default, each of many small folders would be listed by a task of its own.
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    session = side_session(spark, {_LISTING_TASKS: tasks})
     session.conf.set("spark.sql.files.openCostInBytes", spark._jconf.filesMaxPartitionBytes())
     session.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
     return session.read.text(paths, recursiveFileLookup=True)
