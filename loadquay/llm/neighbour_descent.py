@@ -195,7 +195,10 @@ class _Search:
         """Count by brute force, a block of rows at a time, the links of the audited nodes."""
         threshold, width, block_size = self.threshold, self.width, self.descent.leaf_size
         by_chance = F.xxhash64("vector", F.lit(self.descent.seed))
-        sample = self.vectors.orderBy(by_chance).limit(self.descent.audit_size).toArrow()
+        # Thinned first, or every task would send a whole sample to the one that merges them.
+        thinning = max(self.count // (2 * self.descent.audit_size), 1)
+        drawn = self.vectors.where(by_chance % thinning == 0).orderBy(by_chance)
+        sample = drawn.limit(self.descent.audit_size).toArrow()
         audited = sample["node"].to_numpy()
         queries = _unit_rows(sample["vector"].combine_chunks(), width)
 
