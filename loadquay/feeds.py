@@ -5,12 +5,14 @@ The name is the only key that the feeds share with each other and with the ``peo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadquay.functions.delimited import first_field
 from loadquay.operators.parsing import Dialect, csv_records, data_lines, split_records
-from loadquay.sources.lines import LINE_ORDER
+from loadquay.sources.lines import LINE_KEY, LINE_ORDER
 
 
 def feed_records(lines: DataFrame, value: str) -> DataFrame:
@@ -18,10 +20,12 @@ def feed_records(lines: DataFrame, value: str) -> DataFrame:
     return csv_records(lines, ["name", value]).select("name", value, *LINE_ORDER)
 
 
-def split_emails(lines: DataFrame, dialect: Dialect = Dialect.PLAIN) -> DataFrame:
+def split_emails(
+    lines: DataFrame, dialect: Dialect = Dialect.PLAIN, place: Sequence[str] = LINE_KEY
+) -> DataFrame:
     """Return ``name`` and ``email`` of every data line, cut at commas, with its place."""
     records = split_records(lines, ["name", "email"], dialect)
-    return records.select("file_name", "line_no", "name", "email")
+    return records.select(*place, "name", "email")
 
 
 def line_names(lines: DataFrame) -> DataFrame:

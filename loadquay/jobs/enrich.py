@@ -19,7 +19,7 @@ from loadquay.operators.skew import fits_broadcast
 from loadquay.schema import Schema, declare
 from loadquay.scratch import cached, staged
 from loadquay.sinks.tables import append_table, replace_table
-from loadquay.sources.lines import numbered_lines, scan_lines
+from loadquay.sources.lines import SCAN_PLACE, scan_lines, staged_scan
 from loadquay.sources.tables import ENTRY_ORDER
 
 ENRICHED_SCHEMA = """[
@@ -65,12 +65,13 @@ def enrich_in_place(
     """
     jobs, order_by = query_jobs(spark, table)
     miss = F.expr("IF(found, NULL, format_string('no entry for the name \"%s\"', name))")
-    with numbered_lines(spark, input_path) as lines:
+    with staged_scan(spark, input_path) as (lines, renumber):
+        emails = split_emails(lines, place=SCAN_PLACE)
         looked_up = left_join_first(
-            split_emails(lines), jobs, "name", order_by, last=True, matched="found", values=["job"]
+            emails, jobs, "name", order_by, last=True, matched="found", values=["job"]
         )
         with cached(looked_up):
-            accepted = without_refused_files(looked_up, miss, table, strict)
+            accepted = without_refused_files(looked_up, miss, renumber, table, strict)
             replace_table(_as_declared(accepted, schema), table)
 
 
@@ -98,9 +99,9 @@ def append_email_job_groups(
     more elements than that continues on further rows.
     """
     jobs, _ = query_jobs(spark, jobs_table)
-    with numbered_lines(spark, input_path, headerless=headerless) as lines:
+    with staged_scan(spark, input_path, headerless=headerless) as (lines, renumber):
         split = split_lines(lines, Dialect.VERBATIM)
-        accepted = without_refused_files(split, width_problem(2), output_table, strict)
+        accepted = without_refused_files(split, width_problem(2), renumber, output_table, strict)
         emails = name_fields(accepted, ["name", "email"])
         append_table(email_job_groups(emails, jobs, page_size), output_table)
 

@@ -23,7 +23,7 @@ from loadquay.operators.joins import lookup
 from loadquay.operators.parsing import Dialect, split_lines, split_rejects, width_problem
 from loadquay.schema import Schema, declare
 from loadquay.sinks.tables import append_table, replace_table
-from loadquay.sources.lines import numbered_lines, scan_lines
+from loadquay.sources.lines import SCAN_PLACE, scan_lines, staged_scan
 
 JOB_SCHEMA = "name:STRING,job:STRING"
 STAFF_SCHEMA = "id:NUMERIC,name:STRING,job:STRING"
@@ -49,9 +49,9 @@ def load_csv(
     """
     binding = by_position(declare(schema))
     problem = F.coalesce(width_problem(len(binding)), value_problem(binding))
-    with numbered_lines(spark, input_path) as lines:
-        accepted, rejects = split_rejects(split_lines(lines), problem)
-        replace_table(rejects, f"{output_table}_quarantine")
+    with staged_scan(spark, input_path) as (lines, renumber):
+        accepted, rejects = split_rejects(split_lines(lines), problem, SCAN_PLACE)
+        replace_table(renumber(rejects).drop("source"), f"{output_table}_quarantine")
         replace_table(accepted.select(*typed_columns(binding)), output_table)
 
 
@@ -68,9 +68,9 @@ def load_whole_files(
     """
     binding = by_position(declare(schema))
     problem = F.coalesce(width_problem(len(binding)), value_problem(binding))
-    with numbered_lines(spark, input_path) as lines:
+    with staged_scan(spark, input_path) as (lines, renumber):
         split = split_lines(lines, Dialect.PLAIN)
-        accepted = without_refused_files(split, problem, output_table, strict)
+        accepted = without_refused_files(split, problem, renumber, output_table, strict)
         replace_table(accepted.select(*typed_columns(binding)), output_table)
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from loadquay.errors import RefusedInputError
 from loadquay.operators.skew import balanced_join
 from loadquay.sinks.tables import replace_table
+from loadquay.sources.lines import SCAN_PLACE, Renumber
 
 logger = logging.getLogger(__name__)
 
 
 def without_refused_files(
-    records: DataFrame, problem: Column, output_table: str, strict: bool
+    records: DataFrame, problem: Column, renumber: Renumber, output_table: str, strict: bool
 ) -> DataFrame:
     """Drop all records of the files in which ``problem`` is not null for some line.
 
@@ -23,7 +24,7 @@ def without_refused_files(
     the first of them. With ``strict``, any refused file raises instead.
     """
     report_table = f"{output_table}_refused"
-    bad_lines = records.select("file_name", "line_no", problem.alias("problem")).dropna()
+    bad_lines = renumber(records.select(*SCAN_PLACE, problem.alias("problem")).dropna())
     replace_table(
         bad_lines.groupBy("file_name").agg(
             F.expr("count(*) AS bad_lines"),

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,6 +34,9 @@ LINE_KEY = ("file_name", "line_no")
 LINE_ORDER = ("exported_at", "file_name", "line_no")
 # Identifies a line across inputs: ``source`` is the full path of its file.
 LINE_IDENTITY = ("source", "line_no")
+# Where a scanned line stands, and a function that turns that into its true ``line_no``.
+SCAN_PLACE = ("file_name", "line_no", "source", "line_base")
+Renumber = Callable[[DataFrame], DataFrame]
 
 # Spark's readers skip these names, and of those, only these are known to hold no records.
 _HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^/=]*(?:/|$))|\._COPYING_$")
@@ -90,17 +94,27 @@ def scan_files(
 
 
 @contextmanager
-def numbered_lines(spark: SparkSession, path: str, **options: object) -> Iterator[DataFrame]:
-    """Give the lines of :func:`scan_lines` their true numbers, for any number of passes.
+def staged_scan(
+    spark: SparkSession, path: str, **options: object
+) -> Iterator[tuple[DataFrame, Renumber]]:
+    """Give the lines of :func:`scan_lines` for several passes, and a function that numbers them.
 
-    Text is staged for the length of the block, so every pass sees the files as they were.
+    Text is staged for the length of the block, so every pass sees the files as they were. Numbering
+    is a join, so a job applies it only to the rows whose numbers it shows.
     """
     lines = scan_lines(spark, path, **options)
     if _is_line_table(path):
-        yield lines.drop("line_base")
+        yield lines, lambda rows: rows.drop("line_base")
     else:
         with staged(lines) as kept:
-            yield close_gaps(kept, split_offsets(kept))
+            yield kept, partial(close_gaps, offsets=split_offsets(kept))
+
+
+@contextmanager
+def numbered_lines(spark: SparkSession, path: str, **options: object) -> Iterator[DataFrame]:
+    """Like :func:`staged_scan`, with the true number on every line."""
+    with staged_scan(spark, path, **options) as (lines, renumber):
+        yield renumber(lines)
 
 
 def stored_lines(lines: DataFrame) -> DataFrame:
@@ -124,10 +138,8 @@ def split_offsets(scanned: DataFrame) -> DataFrame:
 
 def close_gaps(scanned: DataFrame, offsets: DataFrame) -> DataFrame:
     """Turn the ``line_no`` of scanned rows into true numbers, by their :func:`split_offsets`."""
-    # The grouping tells Spark that keys are unique, so it drops the join where no number is read.
-    shifts = offsets.groupBy("source", "line_base").agg(F.expr("min(shift) AS shift"))
     return (
-        scanned.join(shifts, ["source", "line_base"], "left")
+        scanned.join(offsets, ["source", "line_base"], "left")
         .withColumn("line_no", F.expr("line_no + coalesce(shift, 0)"))
         .select(*(name for name in scanned.columns if name != "line_base"))
     )
