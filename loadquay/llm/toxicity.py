@@ -35,6 +35,9 @@ _MIXER = np.uint32(0x9E3779B1)
 _WORDS_PER_REPEAT = 200
 # Zero vectors that join every average, so that one chance n-gram cannot decide a very short text.
 _PADDING_NGRAMS = 1_000
+# Words, embeddings and texts are worked through in blocks, which keeps temporary arrays small.
+_BLOCK = 30_000
+_TEXTS_PER_BLOCK = 500
 
 
 @dataclass(frozen=True)
@@ -151,37 +154,41 @@ class _SubwordBags:
         words = words.respelled(pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation))
         # Arrow would otherwise hold on to the buffers of the split words.
         pa.default_memory_pool().release_unused()
-        self.ngrams, self.ngram_offsets = _hashed_ngrams(words.distinct)
-
-        lengths = np.diff(words.offsets)
-        pairs = np.repeat(np.arange(len(texts)) << 32, lengths)
-        pairs |= words.codes
-        pairs.sort()
-        starts = run_starts(pairs)
-        rows, self.words = pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF
-        self.word_offsets = rows.searchsorted(np.arange(len(texts) + 1))
-        repeats = np.diff(starts, append=len(pairs))
-        counts = np.minimum(repeats, 1 + lengths[rows] // _WORDS_PER_REPEAT)
-        sizes = segment_sums(counts * np.diff(self.ngram_offsets)[self.words], self.word_offsets)
-        self.shares = (counts / (sizes + _PADDING_NGRAMS)[rows]).astype("f")
+        firsts = range(0, max(len(words.distinct), 1), _BLOCK)
+        self.blocks = {first: _hashed_ngrams(words.distinct[first:][:_BLOCK]) for first in firsts}
+        ngram_counts = np.concatenate([np.diff(offsets) for _, offsets in self.blocks.values()])
+
+        firsts = range(0, len(texts), _TEXTS_PER_BLOCK)
+        offsets = (words.offsets[first:][: _TEXTS_PER_BLOCK + 1] for first in firsts)
+        uses = (_word_shares(words.codes, own, ngram_counts) for own in offsets)
+        self.words, self.shares, per_text = map(np.concatenate, zip(*uses))
+        self.word_offsets = offsets_of(per_text)
 
     def renumber_ngrams(self) -> np.ndarray:
         """Number the buckets in use from 0, and return the bucket behind each number."""
         in_use = np.zeros(1 << _BUCKET_BITS, bool)
-        in_use[self.ngrams] = True
-        self.ngrams = (in_use.cumsum() - 1)[self.ngrams]
+        for ngrams, _ in self.blocks.values():
+            in_use[ngrams] = True
+        numbers = in_use.cumsum(dtype=np.int32) - 1
+        for ngrams, _ in self.blocks.values():
+            ngrams[:] = numbers[ngrams]
         return np.flatnonzero(in_use)
 
     def means(self, per_ngram: np.ndarray) -> np.ndarray:
         """Average a value over the n-grams of each text."""
-        per_word = segment_sums(per_ngram.take(self.ngrams), self.ngram_offsets)
+        sums = (segment_sums(per_ngram.take(own), offsets) for own, offsets in self.blocks.values())
+        per_word = np.concatenate(list(sums), dtype="f")
         return segment_sums(per_word.take(self.words) * self.shares, self.word_offsets)
 
     def spread(self, per_text: np.ndarray, n_buckets: int) -> np.ndarray:
         """Apply the transpose of :meth:`means`, which takes gradients back to the n-grams."""
-        per_use = np.repeat(per_text, np.diff(self.word_offsets)) * self.shares
-        per_word = np.bincount(self.words, per_use)
-        return np.bincount(self.ngrams, np.repeat(per_word, np.diff(self.ngram_offsets)), n_buckets)
+        per_use = np.repeat(per_text, np.diff(self.word_offsets))
+        per_use *= self.shares
+        per_word, per_ngram = np.bincount(self.words, per_use), np.zeros(n_buckets)
+        for first, (ngrams, offsets) in self.blocks.items():
+            per_entry = np.repeat(per_word[first:][:_BLOCK], np.diff(offsets))
+            per_ngram += np.bincount(ngrams, per_entry, n_buckets)
+        return per_ngram
 
 
 class _Adam:
@@ -196,13 +203,30 @@ class _Adam:
 
     def step(self, gradient: np.ndarray, penalty: np.ndarray | float = 0.0) -> None:
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.02 * (gradient * gradient - self.square)
         rate = self.training.learning_rate * min(1, 2 - 2 * self.steps / self.training.steps)
-        rates = rate / (np.sqrt(self.square / (1 - 0.98**self.steps)) + 1e-7)
-        self.values -= rates * self.mean / (1 - 0.9**self.steps)
-        rates *= penalty
-        self.values -= np.clip(self.values, -rates, rates)
+        arrays = self.values, self.mean, self.square, gradient
+        for first in range(0, len(gradient), _BLOCK):
+            values, mean, square, slope = (array[first:][:_BLOCK] for array in arrays)
+            mean += 0.1 * (slope - mean)
+            square += 0.02 * (slope * slope - square)
+            rates = rate / (np.sqrt(square / (1 - 0.98**self.steps)) + 1e-7)
+            values -= rates * mean / (1 - 0.9**self.steps)
+            values -= np.clip(values, -rates * penalty, rates * penalty)
+
+
+def _word_shares(
+    codes: np.ndarray, offsets: np.ndarray, ngram_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct words of each text, the weight of their n-grams, and their number."""
+    lengths = np.diff(offsets)
+    pairs = np.repeat(np.arange(len(lengths)) << 32, lengths) | codes[offsets[0] : offsets[-1]]
+    pairs.sort()
+    starts = run_starts(pairs)
+    rows, words = pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF
+    per_text = np.bincount(rows, minlength=len(lengths))
+    counts = np.minimum(np.diff(starts, append=len(pairs)), 1 + lengths[rows] // _WORDS_PER_REPEAT)
+    sizes = segment_sums(counts * ngram_counts[words], offsets_of(per_text))
+    return words, (counts / (sizes + _PADDING_NGRAMS)[rows]).astype("f"), per_text
 
 
 def _hashed_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
