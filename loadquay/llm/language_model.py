@@ -159,14 +159,28 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _lexicon(word_counts: DataFrame, size: int) -> Lexicon:
-    ranked = word_counts.orderBy(F.desc("count"), "word")
-    commonest = ranked.limit(max(size, _MAX_WORD_SYMBOLS)).toArrow()
+    wanted = max(size, _MAX_WORD_SYMBOLS)
+    frequent = word_counts.where(F.col("count") >= _count_reached_by(wanted, word_counts))
+    commonest = frequent.orderBy(F.desc("count"), "word").limit(wanted).toArrow()
     counts = commonest["count"].to_numpy()
     n_own = min(_MAX_WORD_SYMBOLS, int((counts >= _MIN_SYMBOL_COUNT).sum()))
     size = max(size, n_own)
     return Lexicon(commonest["word"][:size].combine_chunks(), counts[:size], n_own)
 
 
+def _count_reached_by(n_words: int, word_counts: DataFrame) -> int:
+    """Return the highest power of two that so many words' counts reach, or 1.
+
+    Without this floor, every task would send its own commonest words to the one that merges them.
+    """
+    by_bits = word_counts.groupBy(F.expr("length(bin(count)) AS bits")).count().collect()
+    for bits, words in sorted(by_bits, reverse=True):
+        n_words -= words
+        if n_words <= 0:
+            return 1 << bits - 1
+    return 1
+
+
 def _symbol_totals(
     word_counts: DataFrame, lexicon: Lexicon, n_texts: int
 ) -> tuple[np.ndarray, np.ndarray]:
