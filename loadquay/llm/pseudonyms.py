@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Callable, Collection, Iterable
+from contextlib import suppress
 from datetime import date
 from typing import NamedTuple
 
@@ -39,6 +40,31 @@ _ALPHABET_OF = {letter: alphabet for alphabet in _ALPHABETS for letter in alphab
 _PERMUTED_CHARACTER = re.compile(f"[{''.join(_ALPHABETS)}{''.join(_ALPHABETS).upper()}]")
 _DIGIT = re.compile("[0-9]")
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+# The notations of a date. One that fits several is read in the first of them.
+_DATE_NOTATIONS = (
+    "{y}-{m:02}-{d:02}",
+    "{y}/{m:02}/{d:02}",
+    "{m:02}/{d:02}/{y}",
+    "{d:02}/{m:02}/{y}",
+    "{d:02}.{m:02}.{y}",
+    "{m}/{d}/{y}",
+    "{d}/{m}/{y}",
+    "{d}.{m}.{y}",
+    "{month} {d}, {y}",
+    "{d} {month} {y}",
+)
+# The countries whose IBANs end in a full group of four, by their groups after the first. Only this
+# number tells such an IBAN from a code or an amount that follows it.
+_FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
 # The area, group and serial numbers that a US social security number can have.
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -82,13 +108,18 @@ def _ssn(value: str, cipher: Feistel) -> str | None:
 
 
 def _phone(value: str, cipher: Feistel) -> str | None:
-    """Permute the last ten digits, so that a number is linked with or without its country code."""
+    """Permute the last ten digits, so that a number is linked with or without its country code.
+
+    A North American area code or exchange never starts with 0 or 1, and neither does its image.
+    """
     digits = _DIGIT.findall(value)
     if not 8 <= len(digits) <= 15:
         return None
     kept, national = digits[:-10], digits[-10:]
-    permuted = cipher.permute_fields(national, [_DIGITS] * len(national), "phone")
-    return _refill(value, kept + permuted, _DIGIT)
+    domains = [_DIGITS] * len(national)
+    for place in (0, 3):
+        domains[place] = _DIGITS[:2] if national[place] < "2" else _DIGITS[2:]
+    return _refill(value, kept + cipher.permute_fields(national, domains, "phone"), _DIGIT)
 
 
 def _ipv4(value: str, cipher: Feistel) -> str | None:
@@ -100,17 +131,34 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    """Permute the days from 1900 to 2099, so that a day is linked in all three notations."""
-    separator = value[2] if value[2] in "/." else "-"
-    order = {"-": "ymd", "/": "mdy", ".": "dmy"}[separator]
-    fields = dict(zip(order, map(int, value.split(separator))))
-    try:
-        ordinal = date(fields["y"], fields["m"], fields["d"]).toordinal()
-    except ValueError:
-        return None
-    day = date.fromordinal(*cipher.permute_fields([ordinal], [_DAYS], "date"))
-    written = {"y": f"{day.year}", "m": f"{day.month:02}", "d": f"{day.day:02}"}
-    return separator.join(written[field] for field in order)
+    """Permute the days from 1900 to 2099, until the image has the same notation and length.
+
+    One step is enough where any day fits, so a day is linked across 1999-12-31, 1999/12/31,
+    12/31/1999 and 31.12.1999. Each of the other notations links its own equal values only.
+    """
+    day, notation = _read_date(value)
+    while notation:
+        day = date.fromordinal(*cipher.permute_fields([day.toordinal()], [_DAYS], "date"))
+        written = _write_date(day, notation)
+        if len(written) == len(value) and _read_date(written) == (day, notation):
+            return written
+    return None
+
+
+def _read_date(value: str) -> tuple[date, str] | tuple[None, None]:
+    words = re.findall(r"\w+", value)
+    numbers = [_MONTHS.index(word) + 1 if word in _MONTHS else int(word) for word in words]
+    for notation in _DATE_NOTATIONS:
+        fields = dict(zip(re.findall("{([ymd])", notation), numbers))
+        with suppress(ValueError):
+            day = date(fields["y"], fields["m"], fields["d"])
+            if _write_date(day, notation) == value:
+                return day, notation
+    return None, None
+
+
+def _write_date(day: date, notation: str) -> str:
+    return notation.format(y=day.year, m=day.month, d=day.day, month=_MONTHS[day.month - 1])
 
 
 def _permute_card(value: str, cipher: Feistel) -> str:
@@ -143,21 +191,30 @@ class _Format(NamedTuple):
 
 
 def _number(*notations: str) -> re.Pattern:
-    """Match a notation where it is no part of a longer word or of a dotted number."""
-    body = "|".join(notations)
-    return re.compile(rf"(?<![0-9A-Za-z])(?<!\d\.)(?:{body})(?![0-9A-Za-z]|\.\d)", re.ASCII)
+    """Match a notation that is no part of a longer word or dotted number; a time may follow it."""
+    start, end = r"(?<![0-9A-Za-z])(?<!\d\.)", r"(?:(?![0-9A-Za-z]|\.\d)|(?=T\d\d:))"
+    return re.compile(f"{start}(?:{'|'.join(notations)}){end}", re.ASCII)
 
 
 _YEAR = r"(?:19|20)\d\d"
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_IBAN_GROUP = "(?: ?[A-Z0-9]{4})"
 # Where the valid values of two formats overlap, the earlier format has the text.
 _FORMATS = {
     "email": _Format(
         re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}"), _email
     ),
-    "iban": _Format(_number(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), _iban),
+    "iban": _Format(
+        _number(
+            *(rf"(?:{codes})\d\d{_IBAN_GROUP}{{{n}}}" for n, codes in _FULL_IBAN_GROUPS.items()),
+            rf"[A-Z][A-Z]\d\d{_IBAN_GROUP}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?",
+        ),
+        _iban,
+    ),
     "phone": _Format(
         _number(
             r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}",
+            r"(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d )[2-9]\d\d \d{4}",
             r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
         ),
         _phone,
@@ -169,7 +226,15 @@ _FORMATS = {
     "ssn": _Format(_number(r"\d{3}-\d\d-\d{4}"), _ssn),
     "ipv4": _Format(_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     "date": _Format(
-        _number(rf"{_YEAR}-\d\d-\d\d", rf"\d\d/\d\d/{_YEAR}", rf"\d\d\.\d\d\.{_YEAR}"), _date
+        _number(
+            rf"{_YEAR}-\d\d-\d\d",
+            rf"{_YEAR}/\d\d/\d\d",
+            rf"\d\d?/\d\d?/{_YEAR}",
+            rf"\d\d?\.\d\d?\.{_YEAR}",
+            rf"{_MONTH} \d\d?, {_YEAR}",
+            rf"\d\d? {_MONTH} {_YEAR}",
+        ),
+        _date,
     ),
 }
 KINDS = tuple(_FORMATS)

@@ -24,6 +24,8 @@ VALUES = {
     "DE89370400440532013000": "iban",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
+    "202 555 0143": "phone",
+    "(202) 555 0143": "phone",
     "+44 20 7946 0958": "phone",
     "4111 1111 1111 1111": "card",
     "378282246310005": "card",
@@ -31,7 +33,9 @@ VALUES = {
     "219-09-9999": "ssn",
     "192.0.2.44": "ipv4",
     "2024-02-29": "date",
+    "2024/02/29": "date",
     "12/31/1999": "date",
+    "31/12/1999": "date",
     "01.02.2003": "date",
 }
 
@@ -76,11 +80,42 @@ def test_pseudonyms_pass_independent_validation():
 @settings(deadline=None, database=None)
 @given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
 def test_a_day_is_linked_across_its_notations(day):
-    forms = ("%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y")
+    forms = ("%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%d.%m.%Y")
     (image,) = {datetime.strptime(pseudonym(day.strftime(form)), form).date() for form in forms}
     assert image != day
 
 
+@settings(deadline=None, database=None)
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
+def test_dates_of_varying_width_keep_their_length_and_come_back(day):
+    y, m, d = day.year, day.month, day.day
+    numeric = [f"{m}/{d}/{y}", f"{d}/{m}/{y}", f"{d}.{m}.{y}", f"{day:%d/%m/%Y}"]
+    named = {f"{day:%B} {d}, {y}": "%B %d, %Y", f"{d} {day:%B} {y}": "%d %B %Y"}
+    for value in (*numeric, *named):
+        image = pseudonym(value)
+        assert image != value and len(image) == len(value)
+        assert rewrite_text(image, BACKWARD) == (value, [("date", 0, len(value))])
+    assert all(datetime.strptime(pseudonym(value), form) for value, form in named.items())
+
+
+@pytest.mark.parametrize(
+    ("value", "rest"),
+    [
+        ("1984-03-05", "T10:00:00Z"),
+        ("BE68 5390 0754 7034", " BIC"),
+        ("ES91 2100 0418 4502 0005 1332", " 2500 EUR"),
+    ],
+)
+def test_what_follows_a_value_does_not_hide_it(value, rest):
+    assert pseudonym(value + rest) == pseudonym(value) + rest != value + rest
+
+
+def test_a_north_american_number_stays_dialable():
+    images = {pseudonym(f"202-555-{line:04}") for line in range(100, 200)}
+    assert len(images) == 100
+    assert all(re.fullmatch(r"[2-9]\d\d-[2-9]\d\d-\d{4}", image) for image in images)
+
+
 def test_other_values_are_linked_across_their_notations():
     assert pseudonym("4111-1111-1111-1111").replace("-", "") == pseudonym("4111111111111111")
     assert pseudonym("+1 (202) 555-0143")[-8:] == pseudonym("202-555-0143")[-8:]
@@ -90,7 +125,8 @@ def test_other_values_are_linked_across_their_notations():
 def test_what_fails_validation_stays():
     text = (
         "2023-02-29 13/13/2020 256.1.1.1 01.2.3.4 1.2.3.4.5 666-12-3456 DE00370400440532013000 "
-        "1700000000001 3.14159265358979323 version 2.0 in 1999 for 1,250 a4111111111111111 @home"
+        "1700000000001 3.14159265358979323 version 2.0 in 1999 for 1,250 a4111111111111111 @home "
+        "February 30, 2020 in May 1999 sizes 100 150 2000"
     )
     assert rewrite_text(text, FORWARD) == (text, [])
 
