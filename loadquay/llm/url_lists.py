@@ -64,7 +64,8 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     These columns are returned with ``verdict``, ``n_active`` (the active entries that cover the
     URL), and the deciding entry's ``list_name``, ``pattern``, ``valid_from`` and ``valid_to``. The
     longest host decides, then the longest path, then a block, then the newest entry, then the last
-    list by name. Hosts ignore case, a port and a final dot; paths match by whole segments.
+    list by name. Hosts ignore case, a port and a final dot; paths match by whole segments. Percent
+    escapes and the segments ``.`` and ``..`` are resolved first, so they lead past no entry.
 
     The verdict is ``blocked``, ``allowed`` or ``unlisted``; it is ``invalid_url`` for a null, empty
     or unreadable URL, and else ``undated`` for a null time. A long URL is matched like any other.
@@ -119,13 +120,36 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 def url_host(url: Column | str) -> Column:
     """Return the host of a URL in lower case and without a final dot, or null if it has none."""
-    host = F.btrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit("."))
+    host = F.btrim(F.lower(_unescaped(F.regexp_extract(url, _URL, 1))), F.lit("."))
     return F.nullif(host, F.lit(""))
 
 
 def _segments(url: Column | str) -> Column:
-    path = F.rtrim(F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 2))
-    return F.array_remove(F.split(path, "/"), "")
+    """Return the segments of the path that a URL leads to, which is read from its end."""
+
+    def prepend(tail: Column, segment: Column) -> Column:
+        path, climbs = tail["path"], tail["climbs"]
+        return (
+            F.when(segment.isin("", "."), tail)
+            .when(segment == "..", _path_tail(path, climbs + 1))
+            .when(climbs > 0, _path_tail(path, climbs - 1))
+            .otherwise(_path_tail(F.concat_ws("/", segment, path), climbs))
+        )
+
+    written = F.split(F.rtrim(F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 2)), "/")
+    backwards = F.reverse(F.transform(written, _unescaped))
+    resolved = F.aggregate(backwards, _path_tail(F.lit(""), F.lit(0)), prepend)
+    return F.array_remove(F.split(resolved["path"], "/"), "")
+
+
+def _path_tail(path: Column, climbs: Column) -> Column:
+    return F.struct(path.alias("path"), climbs.alias("climbs"))
+
+
+def _unescaped(part: Column) -> Column:
+    """Decode percent escapes but those of a slash. A part with a broken escape stays as it is."""
+    guarded = F.replace(F.regexp_replace(part, "%2[Ff]", "%252F"), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.try_url_decode(guarded), part)
 
 
 def _covering_places(captures: DataFrame, places: DataFrame) -> DataFrame:

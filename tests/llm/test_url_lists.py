@@ -95,6 +95,28 @@ def test_random_logs_against_a_replay(spark, any_size):
     assert_rows(judged.select("page_id", "verdict", "n_active"), expected)
 
 
+def test_escapes_and_dot_segments_lead_past_no_entry(spark):
+    places = ("ok.test/a/bets", "ok.test/c++", "ok.test/caf%C3%A9", "ok.test/100%")
+    entries = LOG + [("abuse", place, "block", day(0)) for place in places]
+    verdicts = {
+        "http://%62ad%2Etest/": "blocked",
+        "http://bad.test/docs/../shop": "blocked",
+        "http://bad.test/docs/%2e%2E/shop": "blocked",
+        "http://bad.test/docs%2f..%2Fshop": "blocked",
+        "http://bad.test/../../docs/.": "allowed",
+        "http://ok.test/./a/x/y/../../%62ets/%zz": "blocked",
+        f"http://ok.test{'/x' * 5_000}{'/..' * 5_000}/a/bets": "blocked",
+        "http://ok.test/a/bets/..": "unlisted",
+        "http://ok.test/c%2B+": "blocked",
+        "http://ok.test/c%20%20": "unlisted",
+        "http://ok.test/café": "blocked",
+        "http://ok.test/100%25": "blocked",
+    }
+    captures = frame(spark, CAPTURES, [(1, url, hours(50)) for url in verdicts])
+    judged = evaluate_captures(captures, frame(spark, ENTRIES, entries))
+    assert_rows(judged.select("url", "verdict"), list(verdicts.items()))
+
+
 def test_empty_tables(spark):
     one = frame(spark, CAPTURES, [(1, "http://bad.test/a", hours(50))])
     without_entries = evaluate_captures(one, frame(spark, ENTRIES, []))
