@@ -99,8 +99,12 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to a new scratch folder, free their shuffle files and read them back."""
         folder = scratch_folder(self._spark, "work")
-        with temporary_defaults(self._spark, _FREE_SHUFFLES):
-            stored = _write_and_read(rows, folder)
+        try:
+            with temporary_defaults(self._spark, _FREE_SHUFFLES):
+                stored = _write_and_read(rows, folder)
+        except Exception:
+            remove_folder(self._spark, folder)
+            raise
         self._folders[stored] = folder
         return stored
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loadquay.errors import LoadError
-from loadquay.scratch import LOCAL_SCRATCH_VARIABLE, scratch_folder, scratch_root
+from loadquay.scratch import LOCAL_SCRATCH_VARIABLE, Workspace, scratch_folder, scratch_root
 from loadquay.session import build_session, run_together, side_session, temporary_defaults
 from tests.support import settings
 
@@ -40,6 +40,15 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_failed_job_leaves_no_scratch_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("loadquay.scratch.scratch_root", lambda _: str(tmp_path))
+    (tmp_path / "of another job").mkdir()
+    with pytest.raises(Exception, match="broken row"), Workspace(spark) as work:
+        stored = work.store(spark.range(1, numPartitions=1))
+        work.store(stored.selectExpr("IF(id = 0, raise_error('broken row'), id) AS id"))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["of another job"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master, monkeypatch):
     monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, "/local/disk")
