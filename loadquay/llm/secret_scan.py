@@ -31,34 +31,36 @@ _MASK_BITS = 64
 class Rule:
     """The secret is ``group`` of a match of ``pattern``, if it has ``min_length`` characters.
 
-    Matches are leftmost and do not overlap. Classes and case in the pattern are those of ASCII.
+    With ``measured_group``, it is that group which needs the length. Matches are leftmost and do
+    not overlap. Classes and case in the pattern are those of ASCII.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    measured_group: int | None = None
 
     def spans(self, text: str) -> Iterator[tuple[str, int, int]]:
         """Yield the ``(kind, start, end)`` of the rule's secrets in a text."""
+        measured = self.group if self.measured_group is None else self.measured_group
         for match in self._expression.finditer(text):
-            start, end = match.span(self.group)
-            if end - start >= self.min_length:
-                yield self.kind, start, end
+            if match.end(measured) - match.start(measured) >= self.min_length:
+                yield self.kind, *match.span(self.group)
 
     @cached_property
     def _expression(self) -> re.Pattern:
         return re.compile(self.pattern, re.ASCII)
 
 
-# Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
+# Telling names with their assigned values, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
     Rule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
         r"([A-Za-z0-9+/_.=-]+)",
-        group=2,
         min_length=6,
+        measured_group=2,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),

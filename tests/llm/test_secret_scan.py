@@ -86,7 +86,7 @@ def test_planted_secrets_and_odd_rows(spark, any_size):
     expected = [(no, scanned(RULES, text)) for no, text in rows]
     assert {span[0] for _, spans in expected for span in spans} == {rule.kind for rule in RULES}
     assert [spans for _, spans in expected[:3]] == [
-        [("assign", 13, 41), ("hex", 13, 41)],
+        [("assign", 2, 41), ("hex", 13, 41)],
         [],
         [("access", 20, 40)],
     ]
@@ -114,3 +114,19 @@ def test_the_sample_documents(spark, data_dir):
         expected.append((row["doc_id"], *counts, sha256(written.encode()).hexdigest(), written))
     assert any(row[1] for row in expected)
     assert_rows(scan_documents_for_secrets(spark, data_dir), expected)
+
+
+def test_an_assignment_is_reported_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    cases = [
+        ("é Token: 'abcdef'", (1, 0, 0), "assign:2:16"),
+        ("password   =   abcde", (0, 0, 0), ""),
+        (f"secret=AKIA{'X' * 16}", (1, 1, 0), "assign:0:27,access:7:27"),
+        (f"{'0' * 23}apikey={'f' * 24}", (1, 0, 2), "hex:0:24,assign:23:54,hex:30:54"),
+    ]
+    rows = [(no, text) for no, (text, _, _) in enumerate(cases)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (no, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for no, (_, counts, spans) in enumerate(cases)
+    ]
+    assert_rows(scan_documents_for_secrets(spark, str(tmp_path)), expected)
