@@ -113,11 +113,16 @@ def labelled_candidates(missed: DataFrame, entries: DataFrame) -> DataFrame:
     )
     known = skeletons.where("entry_count > 0").selectExpr("skeleton AS suggestion", "entry_count")
     pairs = near_pairs(
-        skeletons.selectExpr("skeleton AS name"), known.selectExpr("suggestion AS name"), swaps=True
+        skeletons.selectExpr("skeleton AS name"),
+        known.selectExpr("suggestion AS name"),
+        swaps=True,
+        own_replacements=False,
     )
     evidence = ", ".join(f"concat('{name}=', {value})" for name, value in _FEATURES.items())
+    # Spark would take the pairs to be as small as the names, and might broadcast them unmeasured.
     return (
-        pairs.withColumnRenamed("name", "skeleton")
+        materialize(pairs)
+        .withColumnRenamed("name", "skeleton")
         .join(skeletons.drop("entry_count"), "skeleton")
         .where("IF(edit = 'same', is_missed, skeleton != suggestion)")
         .join(known, "suggestion")

@@ -1,9 +1,12 @@
 """Finding the known names that are one typing error away from a name, without comparing pairs.
 
-Two texts are one edit apart only if deleting at most one character from each makes them equal.
-Each name is therefore listed under itself and under each of its deletions. Known names are
-counted per deletion and position before the join, so a family of similar names never produces
-all of its pairs, and no neighbour is missed.
+One edit leaves either the head or the tail of a name as it was. Names that share such a half form a
+block, and Spark shuffles them by their blocks: at most six rows per name, whatever its length.
+
+Two texts are one edit apart only if deleting at most one character from each makes them equal. A
+task therefore lists the names of its blocks under these variants, and looks them up. Only a block
+that is too large for that has its variants shuffled, so a family of similar names neither fills one
+task nor produces all of its pairs, and no neighbour is missed.
 
 A variant is known by a 128-bit hash that adds up one term per character and position. Running sums
 from both ends then give the hashes of all deletions in time that is linear in a name's length.
@@ -11,34 +14,38 @@ from both ends then give the hashes of all deletions in time that is linear in a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadquay.operators.joins import union_all
-from loadquay.operators.skew import shuffle_partitions
+from loadquay.operators.skew import balanced_join, shuffle_partitions
 from loadquay.scratch import materialize
 
-# ``place`` is the position of the deleted character, or 0 for the whole name.
-_SHORTENED = "IF(place = 0, name, overlay(name, '', place, 1))"
-_SWAPPED = "overlay(name, reverse(substr(name, place, 2)), place, 2)"
-# A digest stands in for a long name, so that the shuffle stays linear in its length.
-_NAME_KEY = "IF(octet_length(name) < 64, name, sha2(name, 256)) AS name_key"
-_VARIANT = ["high", "low"]
+# Tasks get the array helpers by value, so executors need not have the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Blocks are gathered into buckets of about this size, which a task works through one at a time.
+_CHARACTERS_PER_BUCKET = 200_000
+_CROWDED_BLOCK_CHARACTERS = 1_000_000
+_SAMPLED_NAMES_PER_CROWDED_BLOCK = 50
+_SIZE = "length(name) + 1"
+# A digest stands in for a long name, so that a shuffle of variants stays linear in its length.
+_NAME_KEY = "IF(octet_length(name) < 64, name, sha2(name, 256))"
+# Beyond Unicode: a blanked character, and then a label for each half.
+_BLANK = sys.maxunicode + 1
+_EDITS = ("same", "replaced", "dropped", "added", "swapped")
 _VARIANT_SCHEMA = (
-    "name_key string, high long, low long, place int, opens_run boolean, code_point int, "
-    "swapped boolean"
+    "high long, low long, is_known boolean, edit byte, place int, opens_run boolean, "
+    "code_point int, name_key string"
 )
-_CHARACTERS_PER_SLICE = 200_000
-
-# How the name differs from the known one, or null if the shared deletion means two edits.
-_EDIT = """CASE WHEN swapped THEN IF(known_place = 0, 'swapped', NULL)
-                WHEN place = known_place THEN IF(place = 0, 'same', 'replaced')
-                WHEN place = 0 AND known_opens_run THEN 'dropped'
-                WHEN known_place = 0 AND opens_run THEN 'added' END"""
+_NEIGHBOUR_SCHEMA = "name string, edit string, place int, candidates long, suggestion string"
 
 
 def near_neighbours(names: DataFrame, known: DataFrame, swaps: bool = False) -> DataFrame:
@@ -50,43 +57,62 @@ def near_neighbours(names: DataFrame, known: DataFrame, swaps: bool = False) ->
     them as ``suggestion``. A name that is known itself also has a group ``same``, and then counts
     among its own ``replaced`` candidates.
     """
-    return _neighbours(names, known, swaps, apart_by=[])
+    return _neighbours(names, known, swaps, grouped=True, own_replacements=True)
 
 
-def near_pairs(names: DataFrame, known: DataFrame, swaps: bool = False) -> DataFrame:
+def near_pairs(
+    names: DataFrame, known: DataFrame, swaps: bool = False, own_replacements: bool = True
+) -> DataFrame:
     """Like :func:`near_neighbours`, with every candidate as the ``suggestion`` of its own row.
 
-    A name has at most two rows per place and letter of the alphabet.
+    A name has at most two rows per place and letter of the alphabet. Without ``own_replacements``,
+    a known name is paired with itself only once, as ``same``.
     """
-    return _neighbours(names, known, swaps, apart_by=["code_point"]).drop("candidates")
+    pairs = _neighbours(names, known, swaps, grouped=False, own_replacements=own_replacements)
+    return pairs.drop("candidates")
 
 
-def _neighbours(names: DataFrame, known: DataFrame, swaps: bool, apart_by: list[str]) -> DataFrame:
+def _neighbours(
+    names: DataFrame, known: DataFrame, swaps: bool, grouped: bool, own_replacements: bool
+) -> DataFrame:
+    def match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = pa.concat_batches(list(batches))
+        variants = pa.concat_tables(_variants(bucket, swaps))
+        yield from _look_up(bucket["name"], variants, grouped, own_replacements)
+
+    def take_apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for variants in _variants(batch, swaps):
+                keyed = variants.append_column("name_key", batch["name_key"].take(variants["row"]))
+                yield from keyed.drop_columns("row").to_batches()
+
+    def match_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = pa.concat_batches(list(batches))
+        variants = pa.table(bucket).append_column("row", [np.arange(len(bucket))])
+        yield from _look_up(bucket["name_key"], variants, grouped, own_replacements)
+
     names, known = _within_reach(names, known)
-    # Spark would take the probes to be as small as the names, and might broadcast them unmeasured.
-    probes = materialize(_variants(names, swaps).drop("code_point"))
-    # Few variants occur on both sides. Dropping the others first keeps the aggregation small, and
-    # leaves its input partitioned as the join needs it.
-    groups = (
-        _variants(known, swaps=False)
-        .join(probes, _VARIANT, "semi")
-        .withColumnsRenamed({"place": "known_place", "opens_run": "known_opens_run"})
-        .groupBy(*_VARIANT, "known_place", "known_opens_run", *apart_by)
-        .agg(F.expr("count(*) AS candidates"), F.expr("min(code_point) AS least"))
+    rows = _in_blocks(names, is_known=False).union(_in_blocks(known, is_known=True))
+    crowded = materialize(_crowded_blocks(rows))
+    characters = rows.selectExpr(f"coalesce(sum({_SIZE}), 0)").first()[0]
+    crowded_characters = crowded.selectExpr("sum(characters)").first()[0]
+    if not crowded_characters:
+        return _by_bucket(rows, "block", characters, match_blocks)
+
+    ordinary, crowding = (balanced_join(rows, crowded, ["block"], how) for how in ("anti", "semi"))
+    variants = (
+        crowding.repartition(shuffle_partitions(names.sparkSession), "name")
+        .withColumn("name_key", F.expr(_NAME_KEY))
+        .mapInArrow(take_apart, _VARIANT_SCHEMA)
     )
-    hits = probes.join(groups, _VARIANT).selectExpr("*", f"{_EDIT} AS edit").dropna(subset="edit")
-
-    # A group differs in one character only, so its least name is rebuilt from that code point.
-    character = "decode(unhex(concat('0000FEFF', lpad(hex(least), 8, '0'))), 'UTF-32')"
-    return hits.join(names.selectExpr("name", _NAME_KEY), "name_key").selectExpr(
-        "name",
-        "edit",
-        "greatest(place, known_place) AS place",
-        "candidates",
-        f"""CASE WHEN swapped THEN {_SWAPPED}
-                 WHEN known_place = 0 THEN {_SHORTENED}
-                 ELSE overlay({_SHORTENED}, {character}, known_place, 0) END AS suggestion""",
+    hits = (
+        materialize(_by_bucket(variants, "low", crowded_characters, match_variants))
+        .withColumnsRenamed({"name": "name_key", "suggestion": "known_key"})
+        .join(names.selectExpr("name", f"{_NAME_KEY} AS name_key"), "name_key")
+        .join(known.selectExpr("name AS suggestion", f"{_NAME_KEY} AS known_key"), "known_key")
+        .drop("name_key", "known_key")
     )
+    return _by_bucket(ordinary, "block", characters, match_blocks).unionByName(hits)
 
 
 def _within_reach(names: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,54 +125,176 @@ def _within_reach(names: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFr
     return names.where(f"length(name) <= {reach}"), known.where(f"length(name) <= {reach}")
 
 
-def _variants(names: DataFrame, swaps: bool) -> DataFrame:
-    """List each name whole, with each character deleted and, if wanted, with each pair swapped."""
-
-    # The functions are local so that they are shipped by value.
-    def terms(points: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Mix each character with its position into two words, as SplitMix64 does."""
-        seeds = (places << 22 | points << 1 | np.arange(2)[:, None]).astype(np.uint64)
-        mixed = seeds * 0x9E3779B97F4A7C15
-        mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
-        mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
-        return (mixed ^ mixed >> 31).view(np.int64) * (places > 0)
-
-    def of_slice(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        # Each name is led by a placeholder at place 0, whose deletion leaves the name whole.
-        texts = [f" {name}" for name in batch["name"].to_pylist()]
-        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
-        sizes = np.array([len(text) for text in texts])
-        rows = np.repeat(np.arange(len(texts)), sizes)
-        last = (sizes.cumsum() - 1)[rows]
-        first = last - sizes[rows] + 1
-        places = np.arange(len(points)) - first
-        own = terms(points, places)
-        staying, moved_up = own.cumsum(axis=1), terms(points, places - 1).cumsum(axis=1)
-        # Deleting any character of a run of equal ones gives the same text; the first one counts.
-        opens_run = (places <= 1) | (points != np.roll(points, 1))
-
-        def listed(hashes: np.ndarray, swapped: bool) -> pa.RecordBatch:
-            numbers = places.astype(np.int32), opens_run, points.astype(np.int32)
-            columns = [batch["name_key"].take(rows), *hashes, *numbers, np.full(len(rows), swapped)]
-            return pa.record_batch(columns, [c.split()[0] for c in _VARIANT_SCHEMA.split(", ")])
-
-        whole = staying[:, last] - staying[:, first]
-        before, after = staying - own - staying[:, first], moved_up[:, last] - moved_up
-        yield listed(np.where(places == 0, whole, before + after), False)
-        if swaps:
-            following = np.roll(points, -1)
-            others = whole - own - np.roll(own, -1, axis=1)
-            exchanged = listed(others + terms(following, places) + terms(points, places + 1), True)
-            yield exchanged.filter((places > 0) & (places < last - first) & (points != following))
+def _in_blocks(names: DataFrame, is_known: bool) -> DataFrame:
+    """List each name per half that an edit may lie in, and per ``surplus`` over a known length.
 
-    def take_apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slices = batch["size"].to_numpy().cumsum() // _CHARACTERS_PER_SLICE
-            _, starts, counts = np.unique(slices, return_index=True, return_counts=True)
-            for start, count in zip(starts, counts):
-                yield from of_slice(batch.slice(start, count))
-
-    # Spark sizes tasks by their input, which here is a small fraction of what they produce.
-    spread = names.repartition(shuffle_partitions(names.sparkSession), "name")
-    keyed = spread.selectExpr("name", _NAME_KEY, "length(name) AS size")
-    return keyed.mapInArrow(take_apart, _VARIANT_SCHEMA)
+    The tail that stays starts one character late, because a swap may reach across the middle.
+    """
+    length = "(length(name) - surplus)"
+    intact = f"IF(in_tail, left(name, int({length} DIV 2)), right(name, int(({length} - 1) DIV 2)))"
+    return (
+        names.select("name", F.lit(is_known).alias("is_known"))
+        .withColumn("surplus", F.explode(F.lit([0] if is_known else [-1, 0, 1])))
+        .withColumn("in_tail", F.explode(F.lit([False, True])))
+        .withColumn("block", F.expr(f"xxhash64({length}, in_tail, {intact})"))
+    )
+
+
+def _crowded_blocks(rows: DataFrame) -> DataFrame:
+    """Return each ``block`` that is too large for a task, with about how many ``characters``.
+
+    The sample only steers where rows go: results are the same whichever blocks it reports.
+    """
+    step = _CROWDED_BLOCK_CHARACTERS // _SAMPLED_NAMES_PER_CROWDED_BLOCK
+    return (
+        rows.where(f"pmod(xxhash64(name), {step}) < {_SIZE}")
+        .groupBy("block")
+        .agg(F.expr(f"sum(greatest({_SIZE}, {step})) AS characters"))
+        .where(f"characters > {_CROWDED_BLOCK_CHARACTERS}")
+    )
+
+
+def _by_bucket(rows: DataFrame, key: str, characters: int, match: Callable) -> DataFrame:
+    """Deal rows into buckets by a hash column, and find the neighbours within each bucket."""
+    bucket = F.pmod(key, F.lit(characters // _CHARACTERS_PER_BUCKET + 1))
+    dealt = rows.withColumn("bucket", bucket).drop("block")
+    # Spark sizes tasks by their input, which here is a small fraction of what they work through.
+    spread = dealt.repartition(shuffle_partitions(rows.sparkSession), "bucket")
+    return spread.groupBy("bucket").applyInArrow(match, _NEIGHBOUR_SCHEMA)
+
+
+def _variants(rows: pa.RecordBatch, swaps: bool) -> Iterator[pa.Table]:
+    """List what names look for and what known names stand under, for the edits in their half."""
+    for part in _slices(_sizes(rows["name"])):
+        yield _variants_of_slice(rows[part], part.start, swaps)
+
+
+def _variants_of_slice(rows: pa.RecordBatch, first_row: int, swaps: bool) -> pa.Table:
+    # Each name is led by a placeholder at place 0, which stands for the whole name.
+    text = "".join(f" {name}" for name in rows["name"].to_pylist())
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    sizes = _sizes(rows["name"])
+    row = np.repeat(np.arange(len(rows)), sizes)
+    last = (sizes.cumsum() - 1)[row]
+    first = last - sizes[row] + 1
+    places = np.arange(len(points)) - first
+    own = _terms(points, places)
+    staying, moved_up = own.cumsum(axis=1), _terms(points, places - 1).cumsum(axis=1)
+    # Deleting any character of a run of equal ones gives the same text; the first one counts.
+    opens_run = (places <= 1) | (points != np.roll(points, 1))
+    is_known, surplus, in_tail = (
+        np.asarray(rows[column])[row] for column in ("is_known", "surplus", "in_tail")
+    )
+    in_half = (places > 0) & ((places > (last - first - surplus) // 2) == in_tail)
+
+    def whole(at: np.ndarray) -> np.ndarray:
+        return staying[:, last[at]] - staying[:, first[at]]
+
+    def shortened(at: np.ndarray) -> np.ndarray:
+        return staying[:, at - 1] - staying[:, first[at]] + moved_up[:, last[at]] - moved_up[:, at]
+
+    def blanked(at: np.ndarray) -> np.ndarray:
+        return whole(at) - own[:, at] + _terms(np.full(len(at), _BLANK), places[at])
+
+    def swapped(at: np.ndarray) -> np.ndarray:
+        exchanged = _terms(points[at + 1], places[at]) + _terms(points[at], places[at] + 1)
+        return whole(at) - own[:, at] - own[:, at + 1] + exchanged
+
+    def listed(edit: str, spelling: Callable, wanted: np.ndarray) -> pa.Table:
+        at = np.flatnonzero(wanted)
+        # One more term keeps apart the halves and known lengths that share a bucket.
+        label = _terms(_BLANK + 1 + in_tail[at], sizes[row[at]] - surplus[at])
+        high, low = spelling(at) + label
+        return pa.table(
+            {
+                "high": high,
+                "low": low,
+                "is_known": is_known[at],
+                "edit": np.full(len(at), _EDITS.index(edit), np.int8),
+                "place": places[at].astype(np.int32),
+                "opens_run": opens_run[at],
+                "code_point": points[at].astype(np.int32),
+                "row": first_row + row[at],
+            }
+        )
+
+    is_whole, as_long = places == 0, ~is_known & (surplus == 0)
+    can_swap = (places < last - first) & (points != np.roll(points, -1)) & swaps
+    probes = [
+        listed("same", whole, as_long & is_whole & ~in_tail),
+        listed("replaced", blanked, as_long & in_half),
+        listed("dropped", whole, (surplus == -1) & is_whole),
+        listed("added", shortened, (surplus == 1) & in_half & opens_run),
+        listed("swapped", swapped, as_long & in_half & can_swap),
+    ]
+    entries = [
+        listed("same", whole, is_known & is_whole),
+        listed("replaced", blanked, is_known & in_half),
+        listed("dropped", shortened, is_known & in_half & opens_run),
+    ]
+    return pa.concat_tables([*probes, *entries])
+
+
+def _least_of_groups(listed: pa.Table) -> pa.Table:
+    """Count the known names of each variant. They differ in one character, which orders them."""
+    keys = ["high", "low", "place", "opens_run"]
+    merges = {"row": "first", "code_point": "first", "candidates": "sum"}
+    groups = listed.sort_by("code_point").group_by(keys, use_threads=False)
+    merged = groups.aggregate(list(merges.items()))
+    return merged.rename_columns({f"{column}_{merge}": column for column, merge in merges.items()})
+
+
+def _look_up(
+    names: pa.Array, variants: pa.Table, grouped: bool, own_replacements: bool
+) -> Iterator[pa.RecordBatch]:
+    """Pair the variants of names with equal ones of known names, in batches of bounded size."""
+    probes = variants.filter(pc.invert(variants["is_known"]))
+    listed = variants.filter(variants["is_known"])
+    if not (len(probes) and len(listed)):
+        return
+    listed = listed.append_column("candidates", [np.ones(len(listed), np.int64)])
+    if grouped:
+        listed = _least_of_groups(listed)
+    probe, entry = (
+        {column: ordered[column].to_numpy() for column in ordered.column_names}
+        for ordered in (probes.sort_by("high"), listed.sort_by("high"))
+    )
+    ends = entry["high"].searchsorted(probe["high"], "right")
+    counts = ends - entry["high"].searchsorted(probe["high"], "left")
+    for part in _slices(counts * _sizes(names)[probe["row"]]):
+        left = np.repeat(np.arange(part.start, part.stop), counts[part])
+        right = np.arange(len(left)) + np.repeat(ends[part] - counts[part].cumsum(), counts[part])
+        hit = probe["low"][left] == entry["low"][right]
+        if not own_replacements:
+            differs = probe["code_point"][left] != entry["code_point"][right]
+            hit &= differs | (probe["edit"][left] != _EDITS.index("replaced"))
+        if hit.any():
+            left, right = left[hit], right[hit]
+            yield pa.record_batch(
+                {
+                    "name": names.take(probe["row"][left]),
+                    "edit": pa.array(_EDITS, names.type).take(probe["edit"][left]),
+                    "place": np.maximum(probe["place"][left], entry["place"][right]),
+                    "candidates": entry["candidates"][right],
+                    "suggestion": names.take(entry["row"][right]),
+                }
+            )
+
+
+def _terms(points: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Mix each character with its position into two words, as SplitMix64 does."""
+    seeds = (places << 22 | points << 1 | np.arange(2)[:, None]).astype(np.uint64)
+    mixed = seeds * 0x9E3779B97F4A7C15
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return (mixed ^ mixed >> 31).view(np.int64) * (places > 0)
+
+
+def _sizes(names: pa.Array) -> np.ndarray:
+    return pc.utf8_length(names).to_numpy().astype(np.int64) + 1
+
+
+def _slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut items of these numbers of characters into runs of about the size of a bucket."""
+    _, starts = np.unique(sizes.cumsum() // _CHARACTERS_PER_BUCKET, return_index=True)
+    return map(slice, starts.tolist(), [*starts[1:].tolist(), len(sizes)])

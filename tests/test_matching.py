@@ -6,12 +6,14 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadquay.operators import near_match
 from loadquay.operators.components import connected_components
 from loadquay.operators.near_match import near_neighbours, near_pairs
 from loadquay.plans.joining import link_contacts_transitively, suggest_near_names
 from loadquay.scratch import scratch_root
-from tests.support import assert_rows, feed_pairs, frame, rows_of, table_rows
+from tests.support import assert_rows, feed_pairs, frame, rows_of, settings, table_rows
 
 
 def one_edit_apart(a, b):
@@ -75,6 +77,52 @@ def test_pairs_list_all_candidates_that_differ_in_one_place(spark):
     assert_rows(found, [("Karin", 4), ("Karen", 4), ("Karun", 4)])
 
 
+def test_names_are_not_stored_or_shuffled_once_per_character(spark):
+    def shuffled_rows(node):
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rng = random.Random(0)
+    known = ["".join(rng.choices("abcdefgh", k=40)) for _ in range(1_000)]
+    names = [f"{name[:no % 40]}x{name[no % 40:]}" for no, name in enumerate(known)]
+    scratch = Path(scratch_root(spark))
+    before = set(scratch.iterdir())
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = near_pairs(name_frame(spark, names), name_frame(spark, known))
+        pairs = [(row.name, row.suggestion) for row in found.collect()]
+    assert sorted(pairs) == sorted(zip(names, known))
+    stored = [file for folder in set(scratch.iterdir()) - before for file in folder.iterdir()]
+    assert sum(file.stat().st_size for file in stored) < len("".join(names))
+    plan = found._jdf.queryExecution().executedPlan()
+    assert 0 < shuffled_rows(plan) <= 6 * len(names) + 2 * len(known)
+
+
+@pytest.mark.parametrize("crowded_from", [200, 1_000_000])
+def test_every_pair_is_found_once_in_any_block(spark, any_size, monkeypatch, crowded_from):
+    monkeypatch.setattr(near_match, "_CHARACTERS_PER_BUCKET", 500)
+    monkeypatch.setattr(near_match, "_CROWDED_BLOCK_CHARACTERS", crowded_from)
+    words = ["".join(w) for size in range(6) for w in itertools.product("a é", repeat=size)]
+    expected = [
+        (a, b)
+        for a in words
+        for swapped in [{a[:at] + a[at : at + 2][::-1] + a[at + 2 :] for at in range(len(a) + 1)}]
+        for b in words
+        if b in swapped or one_edit_apart(a, b)
+    ]
+    names = name_frame(spark, [*words, None])
+    found = near_pairs(names, names, swaps=True, own_replacements=False)
+    assert_rows(found.select("name", "suggestion"), expected)
+
+
+def test_a_crowd_of_names_with_one_head_loses_no_neighbour(spark):
+    head = "unknown guest " * 5
+    known = spark.range(30_000).selectExpr(f"concat('{head}', lpad(id, 5, '0')) AS name")
+    found = near_neighbours(name_frame(spark, [f"{head}1234x", f"{head}x2345"]), known)
+    totals = found.groupBy("name").agg(F.sum("candidates"), F.min("suggestion"))
+    assert_rows(totals, [(f"{head}1234x", 10, f"{head}12340"), (f"{head}x2345", 3, f"{head}02345")])
+
+
 def test_names_of_a_quarter_million_characters_are_compared_in_linear_time(spark):
     name = "".join(random.Random(0).choices("abc\N{GRINNING FACE}", k=250_000))
     found = near_neighbours(name_frame(spark, [f"{name}x"]), name_frame(spark, [f"{name}y"]))
