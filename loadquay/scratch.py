@@ -24,6 +24,8 @@ LOCAL_SCRATCH_VARIABLE = "LOADQUAY_LOCAL_SCRATCH"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Small row groups bound a writer's memory and let several tasks share a file of wide rows.
 _ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
+# With a file open per partition, a task need not hold and sort all of its rows before it writes.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -134,5 +136,6 @@ def _write_and_read(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
     writer = rows.write.options(**{**_ROW_GROUPS, **options})
-    writer.parquet(folder, partitionBy=list(partition_by) or None)
+    with temporary_defaults(rows.sparkSession, _OPEN_FILES if partition_by else {}):
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

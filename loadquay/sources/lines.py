@@ -8,6 +8,7 @@ store line numbers close the gaps from rows that they have staged.
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 from collections.abc import Callable, Iterator, Sequence
@@ -45,8 +46,8 @@ _MARKER = re.compile(r"(?:^|/)(?:_SUCCESS$|_temporary/|\.DS_Store$)|\.crc$|\._CO
 _PART = "part="
 _PART_BITS = 39
 _TIME_LABEL = "/exported_at="
-# What opening a file is taken to cost when small files are shared out among tasks.
-_OPENING_BYTES = 512 << 10
+# Reading a smaller split would cost less than opening its file.
+_MIN_SPLIT_BYTES = 512 << 10
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -150,15 +151,29 @@ def _is_line_table(path: str) -> bool:
 
 
 def _text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read text with each split in a partition of its own, where a row's index is its place."""
+    """Read text in a session of its own, in which :func:`_cut_into_splits` can size the splits."""
     # By default, each of many small folders would be listed by a task of its own.
     tasks = str(2 * spark.sparkContext.defaultParallelism)
     session = side_session(spark, {_LISTING_TASKS: tasks})
-    session.conf.set("spark.sql.files.openCostInBytes", spark._jconf.filesMaxPartitionBytes())
-    session.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
     return session.read.text(paths, recursiveFileLookup=True)
 
 
+def _cut_into_splits(spark: SparkSession, text: DataFrame) -> int:
+    """Give each split a partition, where a row's index is its place, and count the tasks needed.
+
+    Tasks get equal numbers of splits, and the first gets the largest. Splits are therefore kept
+    near the usual size of a file, and a task gets only as many as it could take if all were full.
+    """
+    task_bytes = spark._jconf.filesMaxPartitionBytes()
+    size, files = estimated_bytes(text), len(text._jdf.inputFiles())
+    split_bytes = min(task_bytes, max(_MIN_SPLIT_BYTES, 2 * size // max(files, 1)))
+    text.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    text.sparkSession.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    text.sparkSession.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
+    tasks = math.ceil((size // split_bytes + files) / (task_bytes // split_bytes))
+    return max(spark.sparkContext.defaultParallelism, tasks)
+
+
 def _refuse_hidden(spark: SparkSession, path: str, text: DataFrame) -> None:
     """Go through the names only if Spark's listing lacks bytes or has some that it drops later."""
     listing = spark._jvm.scala.Predef.genericWrapArray(text._jdf.inputFiles()).mkString()
@@ -180,9 +195,7 @@ def _as_lines(
 ) -> DataFrame:
     if b"\r\n".decode(encoding, "ignore") != "\r\n":
         raise UnreadableInputError(f"lines in {encoding} do not end in the usual bytes")
-    work = estimated_bytes(text) + _OPENING_BYTES * len(text._jdf.inputFiles())
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, work // spark._jconf.filesMaxPartitionBytes())
+    tasks = _cut_into_splits(spark, text)
     if name_prefixes:
         # Spark does not open the files that fail a test on their path. Paths are escaped, so only
         # the part of a prefix that no escaping changes is looked for.

@@ -198,6 +198,15 @@ def test_lines_of_a_file_of_many_splits_keep_their_numbers(spark, tmp_path, regi
     assert_rows(stored.union(rejects), [(no, no) for no in range(2, 400)])
 
 
+def test_lines_are_staged_by_table_without_a_sort(spark, tmp_path, registry, dataset):
+    ingest.ingest_folder(spark, write_files(tmp_path, FILES), registry, dataset)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    done = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (done.apply(at).physicalPlanDescription() for at in reversed(range(done.size())))
+    staging = next(plan for plan in plans if ") Scan text" in plan)
+    assert ") WriteFiles" in staging and ") Sort" not in staging
+
+
 def test_tables_follow_their_entries_and_a_conflict_changes_none(spark, tmp_path, dataset):
     folder = write_files(tmp_path, {"orders.csv": "h\n1,2\n", "items.csv": "h\n3\n"})
     first = registry_with(spark, orders={"id": "INTEGER", "token": "STRING"}, items={"n": "FLOAT"})

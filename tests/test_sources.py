@@ -58,6 +58,17 @@ def test_a_long_file_is_read_by_many_tasks_and_not_shuffled(spark, tmp_path):
         assert physical_plan(scanned).count("FileScan") == 1
 
 
+def test_large_files_among_small_ones_do_not_meet_in_one_task(spark, tmp_path):
+    files = {f"large_{no}.csv": f"{'x' * 999}\n" * 3_000 for no in range(6)}
+    files |= {f"small_{no}.csv": "x\n" for no in range(100)}
+    folder, task_bytes = write_files(tmp_path, files), 4 << 20
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(task_bytes)}):
+        sizes = scan_lines(spark, folder).selectExpr("spark_partition_id() task", "length(line) n")
+        assert max(size for _, size in rows_of(sizes.groupBy("task").sum("n"))) <= task_bytes
+        places = [(name, no + 1) for name, text in files.items() for no in range(text.count("\n"))]
+        assert_rows(read_text_files(spark, folder).select("file_name", "line_no"), places)
+
+
 def test_numbering_holds_when_the_session_would_cut_the_files_differently(spark, tmp_path):
     before = spark.conf.getAll
     lines = scan_lines(spark, write_files(tmp_path, {"a.csv": "line\n" * 500}))
